@@ -1,0 +1,123 @@
+"""How revenue responds to spend. Both models are fitted from sums, in one pass over the days."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_dollars
+from adtally.reports.standings import MARKET
+from adtally.sources.scratch import materialize
+from adtally.timeline.daily import with_effective_spend
+
+# The candidates of the media mix model: the part of spend's effect that each day passes on to the
+# next, and the power of effective spend with which revenue grows (1 means no saturation).
+RETENTIONS = (0.01, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+SATURATIONS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
+
+
+def spend_elasticity(master: DataFrame, daily_totals: DataFrame) -> DataFrame:
+    """Per channel, the percent by which daily revenue rises when daily spend rises one percent.
+
+    The slope of log revenue on log spend with an intercept per campaign, which is the campaigns'
+    own covariances over their own variances. Null if no campaign's daily spend ever varies.
+    """
+    x, y = F.log("spend_cents"), F.log("revenue_cents")
+    varies = F.min("spend_cents") < F.max("spend_cents")
+    return (
+        daily_totals.where("spend_cents > 0 AND revenue_cents > 0")
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("campaign_days"),
+            F.when(varies, F.regr_sxy(y, x)).alias("sxy"),
+            F.when(varies, F.regr_sxx(y, x)).alias("sxx"),
+        )
+        .join(master.select("campaign_id", "channel"), "campaign_id")
+        .groupBy("channel")
+        .agg(
+            F.count("*").alias("campaigns"),
+            *sums("campaign_days"),
+            ratio(F.sum("sxy"), F.sum("sxx")).alias("elasticity"),
+        )
+    )
+
+
+def _candidate_fits(series: DataFrame, retentions: Column, saturations: Column) -> DataFrame:
+    """Per market and candidate curve, the least-squares ``scale`` and how well it fits."""
+    carried = with_effective_spend(
+        series.withColumn("retention", F.explode(retentions)),
+        [*MARKET, "retention"],
+        F.col("retention"),
+    )
+    x, y = F.col("response"), F.col("revenue_cents") / 100
+    held_out = F.col("held_out")
+    scale = or_zero(ratio(sum_where(~held_out, x * y), sum_where(~held_out, x * x)))
+
+    def squared_error(days: Column) -> Column:
+        xx, xy, yy = (sum_where(days, product) for product in (x * x, x * y, y * y))
+        return F.greatest(yy - 2 * scale * xy + scale**2 * xx, F.lit(0.0))
+
+    return (
+        carried.withColumn("saturation", F.explode(saturations))
+        .withColumn("response", F.pow("effective_spend", "saturation"))
+        .groupBy(*MARKET, "retention", "saturation")
+        .agg(
+            F.count("*").alias("days"),
+            *sums("spend_cents", "revenue_cents"),
+            scale.alias("scale"),
+            (scale * F.sum(x)).alias("contribution"),
+            squared_error(~held_out).alias("training_error"),
+            F.sqrt(ratio(squared_error(held_out), sum_where(held_out, y * y))).alias(
+                "holdout_error"
+            ),
+        )
+    )
+
+
+def media_mix_model(
+    master: DataFrame,
+    daily_totals: DataFrame,
+    holdout_days: int = 28,
+    retentions: Sequence[float] = RETENTIONS,
+    saturations: Sequence[float] = SATURATIONS,
+) -> DataFrame:
+    """Fit ``revenue = scale * effective_spend ** saturation`` to each region and channel by day.
+
+    A channel takes the carry-over and saturation that fit all its regions best; the scale is the
+    market's own. ``contribution`` is the revenue that the curve explains, and ``marginal_roas`` what
+    one more dollar would earn if the market's spend were raised evenly: budget should move towards
+    the highest. ``holdout_error`` is the root squared error on the last ``holdout_days``, which
+    are not learned from, relative to the revenue of those days.
+    """
+    markets = master.dropna(subset=MARKET).select("campaign_id", *MARKET)
+    series = materialize(
+        daily_totals.join(markets, "campaign_id")
+        .groupBy(*MARKET, "date")
+        .agg(*sums("spend_cents", "revenue_cents"))
+    )
+    last_day = series.agg(F.max("date")).scalar()
+    series = series.withColumn("held_out", F.datediff(last_day, "date") < holdout_days)
+    fits = _candidate_fits(series, F.lit(list(retentions)), F.lit(list(saturations)))
+
+    curve = Window.partitionBy("channel", "retention", "saturation")
+    best = Window.partitionBy("channel").orderBy("error", F.desc("saturation"), "retention")
+    regional = F.sum("contribution").over(Window.partitionBy("region"))
+    spend = to_dollars("spend_cents")
+    return (
+        fits.withColumn("error", F.sum("training_error").over(curve))
+        .withColumn("place", F.rank().over(best))
+        .where("place = 1")
+        .select(
+            *MARKET,
+            "days",
+            spend.alias("spend"),
+            to_dollars("revenue_cents").alias("revenue"),
+            "retention",
+            "saturation",
+            "scale",
+            "contribution",
+            ratio("contribution", regional).alias("contribution_share"),
+            ratio(F.col("saturation") * F.col("contribution"), spend).alias("marginal_roas"),
+            "holdout_error",
+        )
+    )

@@ -1,0 +1,5 @@
+-- uses: roas_pivot
+PIVOT roas_pivot
+ON campaign_type IN ('Awareness', 'Conversion', 'Loyalty', 'Retargeting', 'Upsell')
+USING max(avg_roas)
+GROUP BY channel
