@@ -55,7 +55,7 @@ def late_arrival_profile(clean_ads: DataFrame, clean_conversions: DataFrame) ->
 
 
 def _order_value_cents() -> Column:
-    per_order = to_cents(ratio("revenue_usd", "conversions"))
+    per_order = to_cents("try_divide(double(revenue_usd), conversions)")
     return F.when(F.col("conversions") > 0, per_order).otherwise(0)
 
 

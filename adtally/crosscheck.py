@@ -9,19 +9,14 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
-
-def _statement_file(name: str) -> Path:
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return path
-    raise KeyError(f"there is no SQL statement named {name}")
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def _collect_used(statement: str, used: dict[str, str]) -> None:
     for names in _USES.findall(statement):
         for name in names.split(", "):
             if name not in used:
-                text = _statement_file(name).read_text(encoding="utf-8")
+                text = _FILES[name].read_text(encoding="utf-8")
                 _collect_used(text, used)
                 used[name] = text
 
@@ -36,6 +31,11 @@ def standalone(statement: str) -> str:
     return f"WITH {tables}\nSELECT * FROM (\n{statement}\n)"
 
 
+def has_sql(name: str) -> bool:
+    """Whether SQL states the result of the query with this name."""
+    return name in _FILES
+
+
 def sql_for(name: str) -> str:
     """The complete SQL of the query with this name."""
-    return standalone(_statement_file(name).read_text(encoding="utf-8"))
+    return standalone(_FILES[name].read_text(encoding="utf-8"))

@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adtally.functions import formulas
+
 MONEY = "decimal(12,2)"
 MONEY_TOTAL = "decimal(22,2)"
 
@@ -35,14 +37,9 @@ def exact_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     )
 
 
-def round_float(value: Column, places: int) -> Column:
-    """Round a double as NumPy does: scale, round half to even, scale back.
-
-    Spark's ``round`` and ``bround`` work on the decimal text of a double and disagree with that
-    near ties. Adding zero turns a negative zero into a plain one.
-    """
-    scale = 10.0**places
-    return F.rint(value * scale) / scale + 0.0
+def round_float(expression: str, places: int) -> Column:
+    """A column name or SQL expression, rounded as by ``formulas.rounded``."""
+    return F.expr(formulas.rounded(expression, places))
 
 
 def round_exact(value: Column | str, places: int = 0) -> Column:
@@ -50,14 +47,9 @@ def round_exact(value: Column | str, places: int = 0) -> Column:
     return F.round(value, places).cast("double" if places else "bigint")
 
 
-def to_units(value: Column | str, places: int) -> Column:
-    """A number of at most 15 digits, ``places`` of them decimals, as a count of its last digit."""
-    return F.rint(as_column(value) * 10.0**places).cast("bigint")
-
-
-def to_cents(amount: Column | str) -> Column:
-    """Dollars as whole cents."""
-    return to_units(amount, 2)
+def to_cents(amount: str) -> Column:
+    """A column name or SQL expression for dollars, as whole cents."""
+    return F.expr(formulas.cents(amount))
 
 
 def to_dollars(cents: Column | str) -> Column:
@@ -77,7 +69,7 @@ def sum_where(condition: Column, value: Column | str) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Aggregates: the sum of each column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:

@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,23 +25,30 @@ def _standardised(name: str, moments: Row) -> Column:
     return (F.col(name) - moments.mean) / moments.spread if moments.spread else F.lit(0.0)
 
 
-def _assign(points: DataFrame, rows: int, clusters: int, seed: int) -> DataFrame:
-    """Add ``cluster_no``, trying further seeds if a fit leaves a group empty without need."""
-    if not rows:
-        return points.withColumn("cluster_no", F.lit(1))
-    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+def _fit(vectors: DataFrame, rows: int, clusters: int, seed: int) -> KMeansModel:
+    """A model that uses every cluster; further seeds are tried if one is left empty."""
     # The seeded start samples rows by position, so their layout must follow from their ids alone.
-    widest = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = vectors.repartition(min(widest, ceil(rows / _ROWS_PER_TASK)), "campaign_id")
-    laid_out = laid_out.sortWithinPartitions("campaign_id")
+    widest = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(widest, ceil(rows / _ROWS_PER_TASK))
+    laid_out = vectors.repartition(tasks, "campaign_id").sortWithinPartitions("campaign_id")
+    # A step of the start may find only the farthest outlier, so there is one step per cluster.
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.005)
     for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + 2 * attempt)
-        model = kmeans.setMaxIter(100).setTol(0.005).fit(laid_out)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == clusters or used == points.select("point").distinct().count():
-            assigned = model.transform(vectors).withColumn("cluster_no", F.col("prediction") + 1)
-            return assigned.drop("features", "prediction")
-    raise RuntimeError(f"k-means left a group empty in each of {_ATTEMPTS} attempts")
+        model = kmeans.setSeed(seed + attempt).fit(laid_out)
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
+
+
+def _assign(points: DataFrame, rows: int, clusters: int, seed: int) -> DataFrame:
+    """Add ``cluster_no``. With no more distinct points than clusters, each is its own."""
+    few = points.select("point").distinct().limit(clusters + 1).collect()
+    if len(few) <= clusters:
+        known = F.lit(sorted(row.point for row in few))
+        return points.withColumn("cluster_no", F.array_position(known, F.col("point")).cast("int"))
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
+    predicted = _fit(vectors, rows, clusters, seed).transform(vectors)
+    return predicted.withColumn("cluster_no", F.col("prediction") + 1)
 
 
 def campaign_clusters(master: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:

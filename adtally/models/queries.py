@@ -23,9 +23,10 @@ from adtally.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The default first days of the periods on which the two predictive models are tried.
+# The default first days of the periods on which the predictive models are tried.
 WARNING_CUTOFF = date(2025, 3, 1)
 FORECAST_START = date(2025, 6, 1)
+MIX_HOLDOUT_START = date(2025, 6, 16)
 
 
 def channel_roas_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def channel_roas_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_optimizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's spend, redistributed for the most revenue."""
-    return allocation.budget_optimizer(Warehouse(spark, data_dir).master())
+    return allocation.budget_optimizer(Warehouse(spark, data_dir).stored_master())
 
 
 def roas_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +57,18 @@ def spend_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.spend_elasticity(warehouse.unflagged_master(), warehouse.daily_totals())
 
 
-def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def media_mix_model(
+    spark: SparkSession, data_dir: str, holdout_start: date = MIX_HOLDOUT_START
+) -> DataFrame:
     """Each channel's carry-over, saturation and contribution to each region's revenue."""
     warehouse = Warehouse(spark, data_dir)
-    return response.media_mix_model(warehouse.unflagged_master(), warehouse.daily_totals())
+    master, daily_totals = warehouse.unflagged_master(), warehouse.daily_totals()
+    return response.media_mix_model(master, daily_totals, holdout_start)
 
 
 def campaign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns grouped into five performance profiles."""
-    return clusters.campaign_clusters(Warehouse(spark, data_dir).master())
+    return clusters.campaign_clusters(Warehouse(spark, data_dir).stored_master())
 
 
 def underperformer_early_warning(
@@ -84,9 +88,8 @@ def channel_revenue_forecast(
 ) -> DataFrame:
     """Two weeks of daily revenue per channel from ``start``. Logs its error and the baseline's."""
     warehouse = Warehouse(spark, data_dir)
-    days = materialize(
-        forecast.channel_revenue_forecast(warehouse.master(), warehouse.daily_totals(), start)
-    )
+    master, daily_totals = warehouse.stored_master(), warehouse.daily_totals()
+    days = materialize(forecast.channel_revenue_forecast(master, daily_totals, start))
     log.info("revenue forecast: %s", forecast.forecast_errors(days))
     return days
 

@@ -1,20 +1,23 @@
 """How revenue responds to spend. Both models are fitted from sums, in one pass over the days."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.dates import by_calendar_day
 from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_dollars
 from adtally.reports.standings import MARKET
-from adtally.sources.scratch import materialize
-from adtally.timeline.daily import with_effective_spend
 
-# The candidates of the media mix model: the part of spend's effect that each day passes on to the
-# next, and the power of effective spend with which revenue grows (1 means no saturation).
-RETENTIONS = (0.01, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
+# The candidate curves of the media mix model. Retention is how strongly spend still works one day
+# later; saturation is the power of effective spend with which revenue grows, so 1 means none.
+RETENTIONS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7)
 SATURATIONS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
+# In that model spend works on its own day and on this many days after.
+CARRY_OVER_DAYS = 6
+
 
 def spend_elasticity(master: DataFrame, daily_totals: DataFrame) -> DataFrame:
     """Per channel, the percent by which daily revenue rises when daily spend rises one percent.
@@ -42,82 +45,108 @@ def spend_elasticity(master: DataFrame, daily_totals: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_fits(series: DataFrame, retentions: Column, saturations: Column) -> DataFrame:
-    """Per market and candidate curve, the least-squares ``scale`` and how well it fits."""
-    carried = with_effective_spend(
-        series.withColumn("retention", F.explode(retentions)),
-        [*MARKET, "retention"],
-        F.col("retention"),
-    )
-    x, y = F.col("response"), F.col("revenue_cents") / 100
-    held_out = F.col("held_out")
-    scale = or_zero(ratio(sum_where(~held_out, x * y), sum_where(~held_out, x * x)))
+def _with_effective_spend(days: DataFrame, retentions: Sequence[float]) -> DataFrame:
+    """Each campaign-day once per retention, with the weighted mean of its recent spend."""
+    calendar = by_calendar_day("campaign_id")
+    lags = range(CARRY_OVER_DAYS + 1)
+    recent = {
+        f"spend_{lag}": or_zero(F.sum("spend_cents").over(calendar.rangeBetween(-lag, -lag)))
+        for lag in lags
+    }
+
+    def candidate(retention: float) -> str:
+        total = sum(retention**lag for lag in lags)
+        mean = " + ".join(f"spend_{lag} * {retention**lag / total}D" for lag in lags)
+        return f"struct({retention}D AS retention, {mean} AS effective)"
+
+    candidates = ", ".join(map(candidate, retentions))
+    return days.withColumns(recent).selectExpr("*", f"inline(array({candidates}))")
+
 
-    def squared_error(days: Column) -> Column:
-        xx, xy, yy = (sum_where(days, product) for product in (x * x, x * y, y * y))
-        return F.greatest(yy - 2 * scale * xy + scale**2 * xx, F.lit(0.0))
+def _campaign_fits(days: DataFrame, saturations: Sequence[float]) -> DataFrame:
+    """Per campaign and candidate curve, the Poisson fit of the campaign's own scale.
+
+    That scale is its revenue over its response, so it needs no search, and what remains of the
+    log-likelihood can be added up over campaigns.
+    """
+    held_out, revenue, log_spend = F.col("held_out"), F.col("revenue_cents"), F.col("log_spend")
+    training = ~held_out & log_spend.isNotNull()
+
+    def responses(saturation: float) -> Column:
+        response = F.exp(log_spend * saturation)
+        return F.struct(
+            F.lit(saturation).alias("saturation"),
+            sum_where(training, response).alias("response"),
+            sum_where(held_out, response).alias("later_response"),
+        )
 
     return (
-        carried.withColumn("saturation", F.explode(saturations))
-        .withColumn("response", F.pow("effective_spend", "saturation"))
-        .groupBy(*MARKET, "retention", "saturation")
+        days.withColumn("log_spend", F.log("effective"))
+        .groupBy("campaign_id", "retention")
         .agg(
-            F.count("*").alias("days"),
             *sums("spend_cents", "revenue_cents"),
-            scale.alias("scale"),
-            (scale * F.sum(x)).alias("contribution"),
-            squared_error(~held_out).alias("training_error"),
-            F.sqrt(ratio(squared_error(held_out), sum_where(held_out, y * y))).alias(
-                "holdout_error"
-            ),
+            sum_where(training, revenue).alias("earned"),
+            sum_where(training, revenue * log_spend).alias("earned_log_spend"),
+            sum_where(held_out, revenue).alias("earned_later"),
+            F.array(*map(responses, saturations)).alias("responses"),
         )
+        .select("*", F.inline("responses"))
+        .withColumn("scale", ratio("earned", "response"))
+        .drop("responses")
     )
 
 
 def media_mix_model(
     master: DataFrame,
     daily_totals: DataFrame,
-    holdout_days: int = 28,
+    holdout_start: date,
     retentions: Sequence[float] = RETENTIONS,
     saturations: Sequence[float] = SATURATIONS,
 ) -> DataFrame:
-    """Fit ``revenue = scale * effective_spend ** saturation`` to each region and channel by day.
+    """Fit ``revenue = scale * effective_spend ** saturation`` and report it per region and channel.
+
+    Carry-over and saturation belong to the channel, the scale to each campaign. So the curve says
+    what happens when running campaigns get more money, not when more campaigns run.
 
-    A channel takes the carry-over and saturation that fit all its regions best; the scale is the
-    market's own. ``contribution`` is the revenue that the curve explains, and ``marginal_roas`` what
-    one more dollar would earn if the market's spend were raised evenly: budget should move towards
-    the highest. ``holdout_error`` is the root squared error on the last ``holdout_days``, which
-    are not learned from, relative to the revenue of those days.
+    ``contribution`` is the revenue that the curve explains, and ``contribution_share`` its part of
+    all the region's revenue. ``marginal_roas`` is what one more dollar would earn if the market's
+    spend were raised evenly: budget should move towards the highest. Days from ``holdout_start``
+    on are not learned from; ``holdout_error`` is the absolute error in the campaigns' revenue over
+    those days, as a fraction of it.
     """
-    markets = master.dropna(subset=MARKET).select("campaign_id", *MARKET)
-    series = materialize(
-        daily_totals.join(markets, "campaign_id")
-        .groupBy(*MARKET, "date")
-        .agg(*sums("spend_cents", "revenue_cents"))
+    days = daily_totals.withColumn("held_out", F.col("date") >= holdout_start)
+    fits = _campaign_fits(_with_effective_spend(days, retentions), saturations)
+    fitted = F.isnotnull("scale")
+    candidates = (
+        fits.join(master.dropna(subset=MARKET).select("campaign_id", *MARKET), "campaign_id")
+        .groupBy(*MARKET, "retention", "saturation")
+        .agg(
+            F.count("*").alias("campaigns"),
+            *sums("spend_cents", "revenue_cents"),
+            F.expr("sum(saturation * earned_log_spend - earned * ln(response)) AS likelihood"),
+            F.expr("sum(scale * (response + later_response)) AS explained"),
+            F.expr("sum(abs(scale * later_response - earned_later)) AS missed"),
+            sum_where(fitted, "earned_later").alias("tested"),
+            sum_where(fitted, "spend_cents").alias("fitted_spend"),
+        )
     )
-    last_day = series.agg(F.max("date")).scalar()
-    series = series.withColumn("held_out", F.datediff(last_day, "date") < holdout_days)
-    fits = _candidate_fits(series, F.lit(list(retentions)), F.lit(list(saturations)))
-
     curve = Window.partitionBy("channel", "retention", "saturation")
-    best = Window.partitionBy("channel").orderBy("error", F.desc("saturation"), "retention")
-    regional = F.sum("contribution").over(Window.partitionBy("region"))
-    spend = to_dollars("spend_cents")
+    best = Window.partitionBy("channel").orderBy(F.desc("fit"), F.desc("saturation"), "retention")
+    regional_revenue = F.sum("revenue_cents").over(Window.partitionBy("region"))
     return (
-        fits.withColumn("error", F.sum("training_error").over(curve))
+        candidates.withColumn("fit", F.round(F.sum("likelihood").over(curve)))
         .withColumn("place", F.rank().over(best))
         .where("place = 1")
         .select(
             *MARKET,
-            "days",
-            spend.alias("spend"),
+            "campaigns",
+            to_dollars("spend_cents").alias("spend"),
             to_dollars("revenue_cents").alias("revenue"),
             "retention",
             "saturation",
-            "scale",
-            "contribution",
-            ratio("contribution", regional).alias("contribution_share"),
-            ratio(F.col("saturation") * F.col("contribution"), spend).alias("marginal_roas"),
-            "holdout_error",
+            (F.col("explained") / 100).alias("contribution"),
+            ratio("explained", regional_revenue).alias("contribution_share"),
+            (F.col("saturation") * ratio("explained", "fitted_spend")).alias("marginal_roas"),
+            ratio("missed", "tested").alias("holdout_error"),
         )
     )

@@ -24,27 +24,23 @@ def rate_thresholds(
         .groupBy(*groups, "rate", "value")
         .count()
     )
-
-    def threshold(rate: str) -> Column:
-        value = F.when(F.col("rate") == rate, F.col("value"))
-        return F.percentile(value, quantile, F.col("count")).alias(f"{rate}_p25")
-
-    return histogram.groupBy(*groups).agg(*map(threshold, RATES))
+    thresholds = (
+        F.expr(f"percentile(value, {quantile}, count) FILTER (WHERE rate = '{rate}') AS {rate}_p25")
+        for rate in RATES
+    )
+    return histogram.groupBy(*groups).agg(*thresholds)
 
 
 def with_thresholds(kpis: DataFrame, quantile: float = rules.LOW_RATE_QUANTILE) -> DataFrame:
-    """Put the overall ``rate_thresholds`` on every row. Reads ``kpis`` twice."""
-    overall = rate_thresholds(kpis, quantile=quantile).select(F.struct("*")).scalar()
-    return kpis.withColumns({f"{rate}_p25": overall[f"{rate}_p25"] for rate in RATES})
+    """Work out the overall ``rate_thresholds`` now, and put them on every row as constants."""
+    overall = rate_thresholds(kpis, quantile=quantile).first().asDict()
+    return kpis.withColumns({name: F.lit(value).cast("double") for name, value in overall.items()})
 
 
 def flag_columns(min_roas: float = rules.MIN_ROAS) -> dict[str, Column]:
     """The three flags of a row that carries its thresholds. A missing rate is never low."""
-    limits = {"ctr": F.col("ctr_p25"), "cvr": F.col("cvr_p25"), "roas": min_roas}
-    return {
-        f"flag_low_{kpi}": F.coalesce(F.col(kpi) < limit, F.lit(False))
-        for kpi, limit in limits.items()
-    }
+    limits = {"ctr": "ctr_p25", "cvr": "cvr_p25", "roas": min_roas}
+    return {f"flag_low_{kpi}": F.expr(f"({kpi} < {limit}) IS TRUE") for kpi, limit in limits.items()}
 
 
 def count_flags(flags: dict[str, Column]) -> Column:

@@ -4,17 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally import rules
-from adtally.functions.numeric import or_zero, ratio, round_float
+from adtally.functions.numeric import or_zero, round_float
 
 
 def is_funded() -> Column:
     """Whether a campaign row has a budget above zero; null for a missing budget."""
-    return F.col("budget_usd") > 0
+    return F.expr("budget_usd > 0")
 
 
 def daily_ctr() -> Column:
     """The rounded click-through rate of one ad row."""
-    return round_float(ratio("clicks", "impressions"), rules.KPI_PLACES["ctr"])
+    return round_float("try_divide(clicks, impressions)", rules.KPI_PLACES["ctr"])
 
 
 def clean_campaigns(campaigns: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def clean_campaigns(campaigns: DataFrame) -> DataFrame:
 
 def clean_ads(ads: DataFrame, max_ctr: float = rules.MAX_DAILY_CTR) -> DataFrame:
     """Keep ad rows with impressions, spend and a plausible click-through rate, added as ``ctr``."""
-    delivered = ads.where("impressions > 0 AND spend_usd > 0")
-    return delivered.withColumn("ctr", daily_ctr()).where(F.col("ctr") <= max_ctr)
+    rated = ads.withColumn("ctr", daily_ctr())
+    return rated.where(f"impressions > 0 AND spend_usd > 0 AND ctr <= {max_ctr}")
 
 
 def ad_drop_reason(max_ctr: float = rules.MAX_DAILY_CTR) -> Column:
@@ -41,10 +41,9 @@ def ad_drop_reason(max_ctr: float = rules.MAX_DAILY_CTR) -> Column:
 
 def clean_conversions(conversions: DataFrame) -> DataFrame:
     """Floor refunds at zero revenue and default missing order values; missing revenue stays."""
-    revenue = F.col("revenue_usd")
     return conversions.withColumns(
         {
-            "revenue_usd": F.when(revenue < 0, 0).otherwise(revenue),
+            "revenue_usd": F.expr("if(revenue_usd < 0, 0, revenue_usd)"),
             "avg_order_value": or_zero("avg_order_value"),
         }
     )
@@ -55,11 +54,11 @@ def unambiguous_campaigns(campaigns: DataFrame) -> DataFrame:
 
     An aggregate rather than a window: copies of one id collapse before the shuffle.
     """
-    attributes = [F.first(name).alias(name) for name in campaigns.columns if name != "campaign_id"]
+    attributes = (name for name in campaigns.columns if name != "campaign_id")
     return (
         campaigns.where("campaign_id IS NOT NULL")
         .groupBy("campaign_id")
-        .agg(*attributes, F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), *(F.expr(f"first(`{n}`) AS `{n}`") for n in attributes))
         .where("copies = 1")
         .drop("copies")
     )

@@ -3,71 +3,67 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.numeric import exact_ratio, ratio, round_float, to_units
+from adtally.functions.formulas import units
+from adtally.functions.numeric import exact_ratio, round_float
 from adtally.rules import KPI_PLACES
 
+# The order of operations is part of each definition: it decides rounding ties.
+_FORMULAS = {
+    "ctr": "try_divide({clicks}, {impressions})",
+    "cvr": "try_divide({conversions}, {clicks})",
+    "cpc": "try_divide({spend}, {clicks})",
+    "cpa": "try_divide({spend}, {conversions})",
+    "roas": "try_divide({revenue}, {spend})",
+    "roi_pct": "try_divide({revenue} - {spend}, {spend}) * 100",
+    "cpm": "try_divide({spend}, {impressions}) * 1000",
+    "revenue_per_click": "try_divide({revenue}, {clicks})",
+}
 
-def _kpi_columns(
-    names: tuple[str, ...],
-    *,
-    impressions: Column,
-    clicks: Column,
-    spend: Column,
-    conversions: Column,
-    revenue: Column,
-) -> dict[str, Column]:
-    # The order of operations is part of each definition: it decides rounding ties.
-    unrounded = {
-        "ctr": F.try_divide(clicks, impressions),
-        "cvr": F.try_divide(conversions, clicks),
-        "cpc": F.try_divide(spend, clicks),
-        "cpa": F.try_divide(spend, conversions),
-        "roas": F.try_divide(revenue, spend),
-        "roi_pct": F.try_divide(revenue - spend, spend) * 100,
-        "cpm": F.try_divide(spend, impressions) * 1000,
-        "revenue_per_click": F.try_divide(revenue, clicks),
-    }
-    return {name: round_float(unrounded[name], KPI_PLACES[name]) for name in names or unrounded}
+
+def _with_kpis(frame: DataFrame, names: tuple[str, ...], **operands: str) -> DataFrame:
+    return frame.withColumns(
+        {
+            name: round_float(_FORMULAS[name].format(**operands), KPI_PLACES[name])
+            for name in names or _FORMULAS
+        }
+    )
 
 
 def with_kpis(totals: DataFrame, *names: str) -> DataFrame:
     """Add the named KPIs, or all eight, from the ``total_`` columns."""
-    return totals.withColumns(
-        _kpi_columns(
-            names,
-            impressions=F.col("total_impressions"),
-            clicks=F.col("total_clicks"),
-            spend=F.col("total_spend").cast("double"),
-            conversions=F.col("total_conversions"),
-            revenue=F.col("total_revenue").cast("double"),
-        )
+    return _with_kpis(
+        totals,
+        names,
+        impressions="total_impressions",
+        clicks="total_clicks",
+        spend="double(total_spend)",
+        conversions="total_conversions",
+        revenue="double(total_revenue)",
     )
 
 
 def with_period_kpis(figures: DataFrame, *names: str) -> DataFrame:
     """Add the named KPIs, or all eight, to activity that was summed per day, week or month."""
-    return figures.withColumns(
-        _kpi_columns(
-            names,
-            impressions=F.col("impressions"),
-            clicks=F.col("clicks"),
-            spend=F.col("spend_cents") / 100,
-            conversions=F.col("conversions"),
-            revenue=F.col("revenue_cents") / 100,
-        )
+    return _with_kpis(
+        figures,
+        names,
+        impressions="impressions",
+        clicks="clicks",
+        spend="(spend_cents / 100)",
+        conversions="conversions",
+        revenue="(revenue_cents / 100)",
     )
 
 
 def exact_mean(kpi: str, *, where: Column | None = None, times: int = 1) -> Column:
     """Aggregate: ``times`` the unweighted mean of a rounded KPI as a decimal, skipping nulls."""
-    places = KPI_PLACES[kpi]
-    units = to_units(kpi, places)
+    values = F.expr(units(kpi, KPI_PLACES[kpi]))
     if where is not None:
-        units = F.when(where, units)
-    return exact_ratio(F.sum(units) * times, F.count(units) * 10**places)
+        values = F.when(where, values)
+    return exact_ratio(F.sum(values) * times, F.count(values) * 10 ** KPI_PLACES[kpi])
 
 
-def float_mean(kpi: str) -> Column:
-    """Aggregate: the exact sum of a rounded KPI, as a double, over the count of its values."""
-    places = KPI_PLACES[kpi]
-    return ratio(F.sum(to_units(kpi, places)) / 10**places, F.count(kpi))
+def rounded_mean(kpi: str, places: int) -> Column:
+    """Aggregate: the exact sum of a rounded KPI over its count, divided and rounded in doubles."""
+    total = f"sum({units(kpi, KPI_PLACES[kpi])}) / 1e{KPI_PLACES[kpi]}"
+    return round_float(f"try_divide({total}, count({kpi}))", places)

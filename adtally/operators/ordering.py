@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.numeric import or_zero
-from adtally.operators.joins import join_null_safe
 from adtally.sources.scratch import materialize
 
 
@@ -36,23 +35,24 @@ def running_totals(
     ``<name>_overall``, the sum over its whole group. An amount of 1 numbers the rows. End the order
     with a unique column: rows that tie on all of it cannot be spread over several ranges.
     """
-    ranges = split_into_ranges(frame, *groups, *order)
-    keys = [*groups, "range_no"]
+    # As one struct, null groups match in the join, and the join and the window share a shuffle.
+    stretch = F.struct(*groups, "range_no")
+    ranges = split_into_ranges(frame, *groups, *order).withColumn("stretch", stretch)
     across = Window.partitionBy(*groups).orderBy("range_no")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        ranges.groupBy(keys)
+        ranges.groupBy(*groups, "range_no")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(
-            *keys,
+            stretch.alias("stretch"),
             *(or_zero(F.sum(name).over(earlier)).alias(name) for name in amounts),
             *(F.sum(name).over(whole).alias(f"{name}_overall") for name in amounts),
         )
     )
-    so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return join_null_safe(ranges, offsets, keys).withColumns(totals).drop("range_no")
+    return ranges.join(offsets, "stretch").withColumns(totals).drop("stretch", "range_no")
 
 
 def tile_of(position: Column, rows: Column, tiles: int) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -35,10 +36,15 @@ class ShapeMeter:
 
     def shapes(self) -> dict[str, Shape]:
         """The shape of each watched frame. Call it only after an action has run on all of them."""
-        return {
-            name: Shape(observation.get["rows"], len(frame.columns))
-            for name, (frame, observation) in self._watched.items()
-        }
+        return {name: _observed_shape(*watched) for name, watched in self._watched.items()}
+
+
+def _observed_shape(frame: DataFrame, observation: Observation) -> Shape:
+    try:
+        return Shape(observation.get["rows"], len(frame.columns))
+    except (Py4JJavaError, KeyError):
+        # Adaptive execution discards the counters of a plan branch that turns out to be empty.
+        return measure(frame)
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:

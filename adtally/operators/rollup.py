@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally import rules
-from adtally.functions.numeric import or_zero, ratio, sums, to_cents, to_dollars, to_units
+from adtally.functions.formulas import cents, units
+from adtally.functions.numeric import or_zero, ratio, sums, to_dollars
 
 # The additive columns of an activity frame. None is ever null.
 FIGURES = ("impressions", "clicks", "spend_cents", "conversions", "revenue_cents")
@@ -18,10 +19,9 @@ MEAN_PARTS = ("ad_rows", "ctr_units", "conversion_rows", "order_value_cents")
 _CTR_PLACES = rules.KPI_PLACES["ctr"]
 
 
-def _as_activity(rows: DataFrame, *kept: str, **measures: Column) -> DataFrame:
-    nothing = F.lit(0).cast("bigint")
-    columns = (measures.get(name, nothing).alias(name) for name in FIGURES + MEAN_PARTS)
-    return rows.where("campaign_id IS NOT NULL").select("campaign_id", "date", *kept, *columns)
+def _as_activity(rows: DataFrame, *kept: str, **measures: str) -> DataFrame:
+    columns = (f"bigint({measures.get(name, 0)}) AS {name}" for name in FIGURES + MEAN_PARTS)
+    return rows.where("campaign_id IS NOT NULL").selectExpr("campaign_id", "date", *kept, *columns)
 
 
 def ad_activity(clean_ads: DataFrame, *kept: str) -> DataFrame:
@@ -29,11 +29,11 @@ def ad_activity(clean_ads: DataFrame, *kept: str) -> DataFrame:
     return _as_activity(
         clean_ads,
         *kept,
-        impressions=F.col("impressions"),
-        clicks=F.col("clicks"),
-        spend_cents=to_cents("spend_usd"),
-        ad_rows=F.lit(1),
-        ctr_units=to_units("ctr", _CTR_PLACES),
+        impressions="impressions",
+        clicks="clicks",
+        spend_cents=cents("spend_usd"),
+        ad_rows="1",
+        ctr_units=units("ctr", _CTR_PLACES),
     )
 
 
@@ -41,10 +41,10 @@ def conversion_activity(clean_conversions: DataFrame) -> DataFrame:
     """The clean conversion rows that have a campaign id, as activity."""
     return _as_activity(
         clean_conversions,
-        conversions=or_zero("conversions"),
-        revenue_cents=or_zero(to_cents("revenue_usd")),
-        conversion_rows=F.lit(1),
-        order_value_cents=to_cents("avg_order_value"),
+        conversions="coalesce(conversions, 0)",
+        revenue_cents=cents("coalesce(revenue_usd, 0)"),
+        conversion_rows="1",
+        order_value_cents=cents("avg_order_value"),
     )
 
 
@@ -91,7 +91,7 @@ def partial_totals(activity: DataFrame) -> DataFrame:
     blocks = activity.withColumns(
         {
             "day_block": F.expr("shiftright(unix_date(date), 6)"),
-            "day_mask": F.expr("shiftleft(bigint(ad_rows), pmod(unix_date(date), 64))"),
+            "day_mask": F.expr("shiftleft(ad_rows, pmod(unix_date(date), 64))"),
         }
     )
     return merge_partials(blocks)
@@ -108,8 +108,8 @@ def finish_rollup(partials: DataFrame) -> DataFrame:
     """Turn merged partials into the eight lifetime measures of each campaign id that has ads."""
     active_days = or_zero(F.sum(F.bit_count("day_mask"))).cast("int")
     means = {
-        "avg_daily_ctr": ratio("ctr_units", F.col("ad_rows") * 10**_CTR_PLACES),
-        "avg_order_value": ratio("order_value_cents", F.col("conversion_rows") * 100),
+        "avg_daily_ctr": F.expr(f"ctr_units / (ad_rows * 1e{_CTR_PLACES})"),
+        "avg_order_value": F.expr("try_divide(order_value_cents, conversion_rows * 100)"),
     }
     return (
         partials.groupBy("campaign_id")

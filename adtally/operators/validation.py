@@ -19,7 +19,7 @@ class ValidationError(ValueError):
 
 def is_out_of_range(rate: str) -> Column:
     """Whether a rate lies outside 0 to 1; null for a missing rate, which is no fault."""
-    return ~F.col(rate).between(0, 1)
+    return F.expr(f"{rate} < 0 OR {rate} > 1")
 
 
 def _copies(frame: DataFrame, key: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from adtally.functions.numeric import or_zero
 from adtally.plans.publishing import read_master
 from adtally.plans.reporting_table import ReportingTable
 from adtally.reports import charts, executive, performance
+from adtally.session import run_concurrently
 from adtally.sources.scratch import materialize
 from adtally.sources.versioned import VersionedFolder
 
@@ -47,9 +46,6 @@ ANALYSIS_REPORTS: dict[Report, str | None] = {
     executive.recommendations: None,
 }
 
-# Most reports end in a handful of tasks, so several run at a time to keep the cluster busy.
-_CONCURRENT_REPORTS = 6
-
 
 def publish_reports(
     master: DataFrame, reports: Mapping[Report, str | None], output_dir: str
@@ -72,15 +68,8 @@ def publish_reports(
             total.cast("double").alias("control_total"),
         )
 
-    with (
-        VersionedFolder(spark, output_dir).new_version() as version,
-        ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool,
-    ):
-        saves = [
-            pool.submit(inheritable_thread_target(spark)(save), report, version)
-            for report in reports
-        ]
-        entries = [pending.result() for pending in saves]
+    with VersionedFolder(spark, output_dir).new_version() as version:
+        entries = run_concurrently(spark, partial(save, folder=version), reports)
     return reduce(DataFrame.unionByName, entries)
 
 

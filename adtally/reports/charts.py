@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from adtally import rules
 from adtally.functions.dates import month_label
-from adtally.functions.numeric import exact_ratio, or_zero, ratio, round_float, sum_money
+from adtally.functions.numeric import exact_ratio, or_zero, round_float, sum_money
 from adtally.operators.classification import is_underperformer
-from adtally.operators.kpis import float_mean
+from adtally.operators.kpis import rounded_mean
 
 # The area of a campaign's bubble per unit of return, in the spend against revenue chart.
 BUBBLE_SCALE = 40
@@ -23,7 +23,12 @@ GUIDE_LINES = {"break_even": rules.BREAK_EVEN_ROAS, "threshold": rules.MIN_ROAS}
 
 
 def _means(*kpis: str, places: int = 3) -> list[Column]:
-    return [round_float(float_mean(kpi), places).alias(f"avg_{kpi}") for kpi in kpis]
+    return [rounded_mean(kpi, places).alias(f"avg_{kpi}") for kpi in kpis]
+
+
+def _pooled_roas() -> Column:
+    pooled = "try_divide(double(sum(total_revenue)), double(sum(total_spend)))"
+    return round_float(pooled, rules.KPI_PLACES["roas"]).alias("roas")
 
 
 def master_preview(master: DataFrame, length: int = 5) -> DataFrame:
@@ -41,8 +46,8 @@ def channel_comparison(master: DataFrame) -> DataFrame:
             sum_money("total_spend").alias("total_spend"),
             sum_money("total_revenue").alias("total_rev"),
             *_means("ctr", "cvr", "roas"),
+            _pooled_roas(),
         )
-        .withColumn("roas", round_float(ratio("total_rev", "total_spend"), 2))
     )
 
 
@@ -154,7 +159,7 @@ def monthly_totals(master: DataFrame) -> DataFrame:
             sum_money("total_spend").alias("spend"),
             sum_money("total_revenue").alias("revenue"),
             F.count("*").alias("campaigns"),
+            _pooled_roas(),
         )
-        .withColumn("roas", round_float(ratio("revenue", "spend"), 2))
         .orderBy("month")
     )

@@ -33,7 +33,7 @@ def type_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's use of its budget, with its channel's running spend."""
-    return performance.budget_utilization(Warehouse(spark, data_dir).master())
+    return performance.budget_utilization(Warehouse(spark, data_dir).stored_master())
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def breakeven_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roas_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the channel by type heat map."""
-    return charts.roas_pivot(Warehouse(spark, data_dir).master())
+    return charts.roas_pivot(Warehouse(spark, data_dir).stored_master())
 
 
 def roas_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def channel_peer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_campaigns_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best campaigns of every region and channel."""
-    return standings.top_campaigns_per_market(Warehouse(spark, data_dir).master())
+    return standings.top_campaigns_per_market(Warehouse(spark, data_dir).stored_master())
 
 
 def kpi_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -175,4 +175,4 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competing_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rivals that each campaign had in its region and channel."""
-    return competition.competing_campaigns(Warehouse(spark, data_dir).master())
+    return competition.competing_campaigns(Warehouse(spark, data_dir).stored_master())

@@ -1,9 +1,15 @@
-"""A Spark session with settings that suit the library's jobs."""
+"""Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -26,3 +32,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def run_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
+) -> list[Result]:
+    """Run a job for each item, several at a time, so that small jobs do not leave cores idle.
+
+    The jobs keep the caller's job group and scheduler pool. All have ended when this returns or
+    raises the first error.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [run.result() for run in runs]

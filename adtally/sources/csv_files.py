@@ -35,20 +35,24 @@ class SourceError(ValueError):
     """A source is absent, or its header lacks a declared column."""
 
 
+def _is_typed(field: StructField) -> bool:
+    return not isinstance(field.dataType, StringType)
+
+
 def _parse(field: StructField, date_format: str | None) -> Column:
-    text = F.col(field.name)
-    if isinstance(field.dataType, StringType):
-        return text
+    """A column of text in its declared type; null if marked missing, an error if unreadable."""
+    text, declared = f"`{field.name}`", field.dataType.simpleString()
     if isinstance(field.dataType, DateType) and date_format:
         value = F.try_to_date(text, date_format)
     elif isinstance(field.dataType, IntegralType):
         # Tools without nullable integers write a count of seven as 7.0.
-        digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-        value = digits.try_cast(field.dataType)
+        digits = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
+        value = F.expr(f"try_cast({digits} AS {declared})")
     else:
-        value = text.try_cast(field.dataType)
-    refusal = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))
-    return F.when(~text.isin("", *MISSING_MARKS), F.coalesce(value, refusal)).alias(field.name)
+        value = F.expr(f"try_cast({text} AS {declared})")
+    present = F.expr(f"{text} NOT IN {('', *MISSING_MARKS)}")
+    refusal = F.expr(f"raise_error('unreadable {field.name}: ' || {text})")
+    return F.when(present, F.coalesce(value, refusal))
 
 
 def read_csv(
@@ -79,7 +83,8 @@ def read_csv(
         raise SourceError(f"{path} lacks the column(s) {', '.join(absent)}")
     as_text = schemas.record(**dict.fromkeys(header, schemas.TEXT))
     fields = spark.read.csv(path, schema=as_text, enforceSchema=False, mode="FAILFAST", **options)
-    return fields.select(*(_parse(field, date_format) for field in schema))
+    typed = {field.name: _parse(field, date_format) for field in schema if _is_typed(field)}
+    return fields.select(schema.names).withColumns(typed)
 
 
 def read_source(
@@ -105,9 +110,10 @@ def read_sources(
     }
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
+def write_csv(frame: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Write a new folder of headed CSV parts, from which ``read_csv`` recovers every value.
 
-    The parts of a sorted frame hold its rows in order when read by file name.
+    A part is read by one task, hence their limited length. The parts of a sorted frame hold its
+    rows in order when read by file name.
     """
-    frame.write.csv(path, **_DIALECT)
+    frame.write.option("maxRecordsPerFile", rows_per_file).csv(path, **_DIALECT)

@@ -8,8 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from adtally.sources import schemas
 from adtally.sources.versioned import VersionedFolder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, off the heap, and a batch uploads only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(
@@ -36,15 +41,16 @@ class StreamJob:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query, with its state off the heap unless the session chose a state store."""
-        writer = writer.option("checkpointLocation", self._checkpoint_dir).trigger(**self._trigger)
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        """Start the query. It keeps the state settings that the session had at this moment."""
+        conf = self.spark.conf
+        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+        for key in unset:
+            conf.set(key, _STATE_DEFAULTS[key])
         try:
-            return writer.start()
+            return writer.trigger(**self._trigger).start(checkpointLocation=self._checkpoint_dir)
         finally:
-            self.spark.conf.unset(_STATE_STORE)
+            for key in unset:
+                conf.unset(key)
 
     def _commit_each_batch(
         self, rows: DataFrame, target: VersionedFolder, commit: Callable[[DataFrame, str], None]

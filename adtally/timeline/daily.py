@@ -1,6 +1,7 @@
 """Each campaign's own daily series. Every function takes ``rollup.daily_totals``."""
 
 from collections.abc import Sequence
+from math import floor, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,38 +81,41 @@ def spend_anomalies(
     )
 
 
-def with_effective_spend(series: DataFrame, keys: Sequence[str], retention: Column) -> DataFrame:
-    """Add ``effective_spend``: the dollars that take effect on each day under geometric carry-over.
+def _with_effective_spend(daily_totals: DataFrame, retention: float) -> DataFrame:
+    """Add the dollars that take effect on each day, out of all spend up to it.
 
-    ``series`` has ``spend_cents`` once per keys and ``date``. Each day passes on the part
-    ``retention``, strictly between 0 and 1, of what has not taken effect yet. Discounting spend
-    back to a common day turns that recursion into an ordinary running sum.
+    Discounting spend back to the first day of a block turns the day-to-day recursion into an
+    ordinary running sum.
     """
-    span = F.floor(-_HALVINGS_PER_BLOCK / F.log2(retention))
+    span = floor(-_HALVINGS_PER_BLOCK / log2(retention))
     day = F.unix_date("date")
-    decay, block_decay = F.pow(retention, F.pmod(day, span)), F.pow(retention, span)
-    by_block = Window.partitionBy(*keys).orderBy("block")
-    in_block = Window.partitionBy(*keys, "block").orderBy("date")
+    decay, block_decay = F.pow(retention, F.pmod(day, span)), retention**span
+    by_block = Window.partitionBy("campaign_id").orderBy("block")
+    in_block = Window.partitionBy("campaign_id", "block").orderBy("date")
 
     def block_total(back: int) -> Column:
         return or_zero(F.sum("discounted").over(by_block.rangeBetween(-back, -back)))
 
     so_far = F.sum("discounted").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        series.withColumns(
+        daily_totals.withColumns(
             {"block": F.floor(day / span), "discounted": F.col("spend_cents") / 100 / decay}
         )
         .withColumn("carried", (block_total(2) * block_decay + block_total(1)) * block_decay)
         .withColumn("effective_spend", (F.col("carried") + so_far) * decay * (1 - retention))
-        .drop("block", "discounted", "carried")
     )
 
 
 def spend_carryover(daily_totals: DataFrame, retention: float = 0.5) -> DataFrame:
-    """Daily return measured against spend that keeps working on later days."""
+    """Daily return measured against spend that keeps working on later days, without end.
+
+    Each day passes on the part ``retention`` of the spend that has not taken effect yet.
+    """
+    if not 0 < retention < 1:
+        raise ValueError("retention must lie strictly between 0 and 1")
     effective = F.col("effective_spend")
     roas = F.when(effective >= MIN_EFFECTIVE_SPEND, F.col("revenue_cents") / 100 / effective)
-    return with_effective_spend(daily_totals, ["campaign_id"], F.lit(retention)).select(
+    return _with_effective_spend(daily_totals, retention).select(
         "campaign_id",
         "date",
         to_dollars("spend_cents").alias("spend"),

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import cleaning, rollup
-from adtally.operators.classification import with_tier
+from adtally.operators.classification import with_flags, with_tier
 from adtally.operators.master import classify, publishable_kpis
 from adtally.sources import schemas
 from adtally.sources.scratch import materialize
 
+# Filters still skip row groups by their statistics. Testing every dictionary entry as well never
+# skips one for range filters such as "spend above 0", and can take longer than the scan itself.
+_READ_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -23,7 +27,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A raw table with its declared schema."""
-        reader = self.spark.read.schema(schemas.TABLES[name])
+        reader = self.spark.read.schema(schemas.TABLES[name]).options(**_READ_OPTIONS)
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
     def clean_campaigns(self) -> DataFrame:
@@ -54,20 +58,22 @@ class Warehouse:
         """The clean ads alone, summed per campaign and day."""
         return rollup.daily_totals(rollup.ad_activity(self.clean_ads()))
 
-    def _kpis(self) -> DataFrame:
-        return publishable_kpis(self.clean_campaigns(), rollup.lifetime_totals(self.activity()))
-
     def unflagged_master(self) -> DataFrame:
         """``master`` without flags, as a lazy plan: the cheapest input for a single pass."""
-        return with_tier(self._kpis())
+        totals = rollup.lifetime_totals(self.activity())
+        return with_tier(publishable_kpis(self.clean_campaigns(), totals))
+
+    def stored_master(self) -> DataFrame:
+        """``unflagged_master``, computed now and stored, so that it is cheap to read many times."""
+        return materialize(self.unflagged_master())
 
     def master(self) -> DataFrame:
-        """The campaign master, computed now and stored, so that it is cheap to read many times.
+        """``stored_master`` with its flags.
 
         It lacks the three measures that no report reads and that cost a second shuffle:
         ``avg_daily_ctr``, ``active_days`` and ``avg_order_value``.
         """
-        return classify(materialize(self._kpis()))
+        return with_flags(self.stored_master())
 
     def full_master(self) -> DataFrame:
         """``master`` with all 30 columns, as it is published."""
