@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from adtally.operators.joins import lookup
 from adtally.sources import schemas
-from adtally.sources.csv_files import MISSING_MARKS
+from adtally.sources.csv_files import holds_value
 
 KINDS = {
     "campaigns": schemas.CAMPAIGNS,
@@ -24,9 +24,11 @@ KINDS = {
     "segments": schemas.SEGMENTS,
 }
 
-# An RFC 4180 field, quoted or bare. Possessive matching keeps long fields off the stack.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# RFC 4180 fields, quoted or bare. Possessive matching keeps long ones off the stack.
+_QUOTED_TEXT, _BARE_TEXT = '[^"]*+(?:""[^"]*+)*+', '[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_NEXT_TEXT = f',"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})'
 
 # What a date, a count and an amount must look like.
 _FORMATS = {
@@ -57,34 +59,28 @@ def _valid_headers(lines: DataFrame, kinds: Sequence[str], columns: Sequence[str
         .select(
             "file_name",
             F.coalesce(*matches).alias("header_kind"),
-            *((F.array_position("names", c) - 1).cast("int").alias(f"{c}_at") for c in columns),
+            *(F.expr(f"int(array_position(names, '{name}')) - 1 AS {name}_at") for name in columns),
         )
     )
 
 
 def _fields() -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
+    """The fields of a line without their enclosing quotes; null if its quoting is broken."""
     text = F.col("content")
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), quoted)
+    unquoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_TEXT))
+    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), unquoted)
 
 
 def _field_text(column: str) -> Column:
-    field = F.get("fields", F.col(f"{column}_at"))
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    marks = ["", *MISSING_MARKS]
-    return (
-        F.when(field.isin(*marks, *(f'"{mark}"' for mark in marks)), None)
-        .when(field.startswith('"'), inside)
-        .otherwise(field)
-    )
+    field = f"get(fields, {column}_at)"
+    return F.when(holds_value(field), F.expr(field))
 
 
 def _typed(column: str, kind: DataType) -> Column:
     """A field's value in its declared type; null if the text is not a valid one."""
     text = F.col(f"{column}_text")
     if kind not in _FORMATS:
-        return text
+        return F.replace(text, F.lit('""'), F.lit('"'))
     digits = F.substring_index(text, ".", 1) if kind == schemas.COUNT else text
     return F.when(text.rlike(_FORMATS[kind]), digits.try_cast(kind))
 

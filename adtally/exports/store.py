@@ -61,12 +61,12 @@ class ExportStore:
 
         The lines are parsed once, and a single write sorts them into a folder per table.
         """
-        fresh = lines.join(self.ledger(), "file_name", "left_anti")
-        routed = _route(parse_lines(fresh, kind))
+        ledger = self.ledger()
+        routed = _route(parse_lines(lines.join(ledger, "file_name", "left_anti"), kind))
         with self._loads.new_version("load") as path:
             routed.write.partitionBy("table").parquet(f"{path}/lines")
             written = self._spark.read.schema(routed.schema).parquet(f"{path}/lines")
-            _account(written).write.parquet(f"{path}/ledger")
+            ledger.unionByName(_account(written)).hint("rebalance").write.parquet(f"{path}/ledger")
 
     def _read(self, part: str, schema: StructType) -> DataFrame:
         return read_parquet(self._spark, schema, self._loads.parts(part))
@@ -81,4 +81,4 @@ class ExportStore:
 
     def ledger(self) -> DataFrame:
         """Per file: lines skipped, rejected and loaded, and the money and campaigns loaded."""
-        return self._read("ledger", _LEDGER)
+        return read_parquet(self._spark, _LEDGER, self._loads.parts("ledger", newest_only=True))

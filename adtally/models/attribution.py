@@ -4,62 +4,80 @@ This is expectation-maximisation. A pass splits each campaign's revenue over its
 proportion to share times rate, then sets each rate to the revenue received per dollar allocated.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.numeric import or_zero, ratio
+from adtally.functions.literals import constant_array
+from adtally.functions.numeric import or_zero, ratio, sums
 from adtally.sources.scratch import materialize
 
-# The passes that share one query plan. Planning time grows faster than the number of passes.
-_PASSES_PER_PLAN = 4
 
-
-def _one_pass(shares: DataFrame, rates: DataFrame, few_segments: bool) -> DataFrame:
-    weight = F.col("share") * F.col("attributed_roas")
-    if few_segments:
-        # A campaign has a row per segment, so the same bound limits the window's groups.
-        total = F.sum(weight).over(Window.partitionBy("campaign_id"))
-        weighted = shares.join(F.broadcast(rates), "segment").withColumn("all_weight", total)
-    else:
-        rated = shares.join(rates, "segment")
-        totals = rated.groupBy("campaign_id").agg(F.sum(weight).alias("all_weight"))
-        weighted = rated.join(totals, "campaign_id")
-    spend = F.sum("spend")
-    revenue = F.sum(or_zero(F.col("revenue") * F.try_divide(weight, "all_weight")))
-    return weighted.groupBy("segment").agg(
-        spend.alias("allocated_spend"),
-        revenue.alias("attributed_revenue"),
-        ratio(revenue, spend).alias("attributed_roas"),
+def _passes_with_rate_vector(shares: DataFrame, segments: list[str], passes: int) -> DataFrame:
+    """For few segments: the rates travel with the plan, and a pass shuffles only their sums."""
+    names = constant_array(segments, "string")
+    slot = (F.array_position(names, F.col("segment")) - 1).cast("int").alias("slot")
+    # A campaign has one part per segment at most, and the segments have been counted.
+    mixes = materialize(
+        shares.groupBy("campaign_id", "revenue").agg(
+            F.collect_list(F.struct(slot, "share", "allocated_spend")).alias("parts")
+        )
     )
+    per_weight = "try_divide(revenue, aggregate(parts, 0D, (t, p) -> t + p.share * rates[p.slot]))"
+    received = F.expr("coalesce(sum(per_weight * share * rates[slot]), 0) AS attributed_revenue")
+
+    def one_pass(rates: list[float]) -> DataFrame:
+        return (
+            mixes.withColumn("rates", constant_array(rates, "double"))
+            .selectExpr("rates", "parts", f"{per_weight} AS per_weight")
+            .selectExpr("rates", "per_weight", "inline(parts)")
+            .groupBy("slot")
+            .agg(*sums("allocated_spend"), received)
+        )
+
+    totals = one_pass([1.0] * len(segments))
+    for _ in range(passes - 1):
+        totals = one_pass([revenue / spend for _, spend, revenue in sorted(totals.collect())])
+    return totals.select(F.get(names, "slot").alias("segment"), *totals.columns[1:])
+
+
+def _passes_with_rate_table(shares: DataFrame, passes: int) -> DataFrame:
+    """For any number of segments: the rates are a stored table that each pass joins."""
+    totals = shares.groupBy("segment").agg(*sums("allocated_spend"))
+    totals = totals.withColumn("attributed_revenue", F.col("allocated_spend"))
+    weight = F.col("share") * F.col("rate")
+    received = or_zero(F.sum(F.col("revenue") * F.try_divide(weight, "all_weight")))
+    rate = ratio("attributed_revenue", "allocated_spend").alias("rate")
+    for _ in range(passes):
+        rated = shares.join(totals.select("segment", rate), "segment")
+        weights = rated.groupBy("campaign_id").agg(F.sum(weight).alias("all_weight"))
+        totals = materialize(
+            rated.join(weights, "campaign_id")
+            .groupBy("segment")
+            .agg(*sums("allocated_spend"), received.alias("attributed_revenue"))
+        )
+    return totals
 
 
 def segment_attribution(
-    segment_shares: DataFrame, passes: int = 20, max_broadcast_bytes: int = 10_000_000
+    segment_shares: DataFrame, passes: int = 20, max_vector_length: int = 2000
 ) -> DataFrame:
     """Per segment, the revenue and return attributed after ``passes`` passes from equal rates.
 
-    Takes ``breakdowns.segment_shares``. While the rates fit ``max_broadcast_bytes`` they are sent
-    to the shares, which stay partitioned by campaign, so a pass shuffles only sums per segment.
+    Takes ``breakdowns.segment_shares``. ``max_vector_length`` chooses between two ways to the same
+    result.
     """
     shares = materialize(
         segment_shares.select(
             "campaign_id",
             "segment",
             "share",
-            (F.col("share") * F.col("total_spend")).alias("spend"),
+            (F.col("share") * F.col("total_spend")).alias("allocated_spend"),
             F.col("total_revenue").cast("double").alias("revenue"),
         )
     )
-    rates = shares.groupBy("segment").agg(F.lit(1.0).alias("attributed_roas"))
-    row_bytes = F.octet_length("segment") + 64
-    few_segments = rates.agg(or_zero(F.sum(row_bytes))).first()[0] <= max_broadcast_bytes
-    if few_segments:
-        shares = shares.repartition("campaign_id").sortWithinPartitions("campaign_id").persist()
-    try:
-        for done in range(1, passes + 1):
-            rates = _one_pass(shares, rates, few_segments)
-            if not few_segments or done % _PASSES_PER_PLAN == 0 or done == passes:
-                rates = materialize(rates)
-    finally:
-        shares.unpersist()
-    return rates
+    found = shares.select("segment").distinct().limit(max_vector_length + 1).collect()
+    if 0 < len(found) <= max_vector_length:
+        totals = _passes_with_rate_vector(shares, [row.segment for row in found], passes)
+    else:
+        totals = _passes_with_rate_table(shares, passes if found else 0)
+    return totals.withColumn("attributed_roas", ratio("attributed_revenue", "allocated_spend"))

@@ -8,7 +8,7 @@ multinomial resample.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +19,9 @@ MIN_CAMPAIGNS = 30
 
 _SHARDS = 4
 
+# Resamples are drawn this many at a time, which bounds the memory of a task.
+_RESAMPLES_AT_ONCE = 100
+
 
 def _resampled_sums(histogram: DataFrame, resamples: int, seed: int) -> DataFrame:
     """Each shard's part of the summed returns, in cents, of every resample of its channel."""
@@ -34,27 +37,30 @@ def _resampled_sums(histogram: DataFrame, resamples: int, seed: int) -> DataFram
         }
     )
 
-    def resample(returns: pd.DataFrame) -> pd.DataFrame:
-        returns = returns.sort_values("cents")
-        shard = returns.iloc[0]
-        sizes, counts = shard["shard_sizes"], returns["count"].to_numpy()
-        cents = returns["cents"].to_numpy()
-        shared = np.random.default_rng(shard["seed"])
+    def resample(returns: pa.Table) -> pa.Table:
+        returns = returns.sort_by("cents")
+        (shard,) = returns.slice(0, 1).to_pylist()
+        cents, counts = returns["cents"].to_numpy(), returns["count"].to_numpy()
+        sizes, shared = np.array(shard["shard_sizes"]), np.random.default_rng(shard["seed"])
         draws = shared.multinomial(sizes.sum(), sizes / sizes.sum(), resamples)[:, shard["shard"]]
-        own, chances = shared.spawn(len(sizes))[shard["shard"]], counts / counts.sum()
-        return pd.DataFrame(
+        own = shared.spawn(len(sizes))[shard["shard"]]
+        drawn = [
+            own.multinomial(some, counts / counts.sum()) @ cents
+            for some in np.array_split(draws, 1 + resamples // _RESAMPLES_AT_ONCE)
+        ]
+        return pa.table(
             {
-                "channel": shard["channel"],
-                "resample": np.arange(resamples),
-                "campaigns": counts.sum(),
-                "observed": counts @ cents,
-                "drawn": [own.multinomial(size, chances) @ cents for size in draws],
+                "channel": [shard["channel"]],
+                "campaigns": [counts.sum()],
+                "observed": [counts @ cents],
+                "sums": [np.concatenate(drawn)],
             }
         )
 
-    return sharded.groupBy("channel", "shard").applyInPandas(
-        resample, "channel string, resample bigint, campaigns bigint, observed bigint, drawn bigint"
+    shards = sharded.groupBy("channel", "shard").applyInArrow(
+        resample, "channel string, campaigns bigint, observed bigint, sums array<bigint>"
     )
+    return shards.select("*", F.posexplode("sums").alias("resample", "drawn"))
 
 
 def channel_roas_interval(

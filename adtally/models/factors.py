@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import constant_array
 from adtally.functions.numeric import ratio, sum_money
 from adtally.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def _label_slots(cells: DataFrame, max_labels: int) -> tuple[dict[str, Column],
     found = sorted(labels.limit(max_labels + 1).collect())
     if not 0 < len(found) <= max_labels:
         return None
-    keys = F.lit([f"{dimension}:{label}" for dimension, label in found])
+    keys = constant_array((f"{dimension}:{label}" for dimension, label in found), "string")
     slots = {
         f"{name}_slot": (F.array_position(keys, F.concat(F.lit(f"{name}:"), name)) - 1).cast("int")
         for name in DIMENSIONS
@@ -48,9 +49,10 @@ def _least_squares(cells: DataFrame, size: int, weight: Column, residual: Column
     """The effects whose sums best fit ``residual / weight`` over the cells, under those weights."""
     pairs = [F.array(f"{a}_slot", f"{b}_slot") for a, b in combinations(DIMENSIONS, 2)]
     margins = (
-        cells.select(F.explode(F.array(pairs)).alias("pair"), weight.alias("w"), residual.alias("r"))
+        cells.withColumns({"weight": weight, "residual": residual})
+        .withColumn("pair", F.explode(F.array(pairs)))
         .groupBy("pair")
-        .sum("w", "r")
+        .sum("weight", "residual")
         .collect()
     )
     normal, target = np.zeros((size, size)), np.zeros(size)
@@ -69,7 +71,7 @@ def _fit_by_newton(cells: DataFrame, slots: dict[str, Column], size: int) -> Dat
     revenue = F.col("revenue").cast("double")
 
     def expected_roas(effects: np.ndarray) -> Column:
-        table = F.lit(effects)
+        table = constant_array(effects, "double")
         return F.exp(sum(F.get(table, slot) for slot in slots))
 
     effects = _least_squares(cells, size, revenue, revenue * F.log(ratio("revenue", "spend")))
@@ -103,7 +105,7 @@ def _fit_by_rescaling(cells: DataFrame) -> DataFrame:
 
 
 def roas_factor_fit(master: DataFrame, max_newton_labels: int = 1000) -> DataFrame:
-    """Per channel, type and region with revenue: the ``expected_roas``, and the ``lift`` over it."""
+    """Per channel, type and region with revenue: ``expected_roas`` and the ``lift`` over it."""
     cells = materialize(
         master.dropna(subset=DIMENSIONS)
         .groupBy(*DIMENSIONS)

@@ -40,7 +40,7 @@ def with_thresholds(kpis: DataFrame, quantile: float = rules.LOW_RATE_QUANTILE)
 def flag_columns(min_roas: float = rules.MIN_ROAS) -> dict[str, Column]:
     """The three flags of a row that carries its thresholds. A missing rate is never low."""
     limits = {"ctr": "ctr_p25", "cvr": "cvr_p25", "roas": min_roas}
-    return {f"flag_low_{kpi}": F.expr(f"({kpi} < {limit}) IS TRUE") for kpi, limit in limits.items()}
+    return {f"flag_low_{kpi}": F.expr(f"({kpi} < {limits[kpi]}) IS TRUE") for kpi in limits}
 
 
 def count_flags(flags: dict[str, Column]) -> Column:

@@ -9,6 +9,11 @@ from adtally.sources import schemas
 from adtally.sources.versioned import VersionedFolder, read_parquet
 
 _NARROWED = [field for field in schemas.REPORTING_TABLE if field != schemas.MASTER[field.name]]
+_COLUMNS = [f"{field.name} {field.dataType.simpleString()}" for field in schemas.REPORTING_TABLE]
+_CREATE_TABLE = f"""
+    CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({", ".join(_COLUMNS)})
+    USING parquet LOCATION :rows
+"""
 
 
 def _overflows(field: StructField) -> Column:
@@ -52,12 +57,9 @@ class ReportingTable:
         with self._snapshots.new_version("load") as path:
             fitting.write.parquet(f"{path}/rows")
             rejected.write.parquet(f"{path}/rejected")
-        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.REPORTING_TABLE)
-        for statement in (
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :rows",
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :rows",
-        ):
-            self._spark.sql(statement, args={"name": self.name, "rows": f"{path}/rows"})
+        target = {"name": self.name, "rows": f"{path}/rows"}
+        self._spark.sql(_CREATE_TABLE, args=target)
+        self._spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :rows", args=target)
 
     def read(self) -> DataFrame:
         """The loaded rows, as ``SELECT * FROM <name>`` gives them."""

@@ -7,8 +7,8 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructField, S
 
 from adtally.sources import schemas
 
-# Besides an empty field, these marks stand for a missing value.
-MISSING_MARKS = ("NA", "N/A", "NaN", "null", "NULL")
+# The marks that stand for a missing value.
+MISSING_MARKS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
 # Where each source lies in the source folder. A match may be a file or a folder of parts.
 SOURCE_PATTERNS = {
@@ -35,6 +35,12 @@ class SourceError(ValueError):
     """A source is absent, or its header lacks a declared column."""
 
 
+def holds_value(field: str) -> Column:
+    """Whether a text field, named or given in SQL, is something other than a missing-value mark."""
+    marks = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
+    return F.expr(f"NOT array_contains(array({marks}), {field})")
+
+
 def _is_typed(field: StructField) -> bool:
     return not isinstance(field.dataType, StringType)
 
@@ -50,9 +56,8 @@ def _parse(field: StructField, date_format: str | None) -> Column:
         value = F.expr(f"try_cast({digits} AS {declared})")
     else:
         value = F.expr(f"try_cast({text} AS {declared})")
-    present = F.expr(f"{text} NOT IN {('', *MISSING_MARKS)}")
     refusal = F.expr(f"raise_error('unreadable {field.name}: ' || {text})")
-    return F.when(present, F.coalesce(value, refusal))
+    return F.when(holds_value(text), F.coalesce(value, refusal))
 
 
 def read_csv(

@@ -3,6 +3,9 @@
 They go through Hadoop's file system layer, so they work on any storage that the session can reach.
 """
 
+from contextlib import closing
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -23,19 +26,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     storage, location = _locate(spark, folder)
     if not storage.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
+    # Joined in the JVM: fetching the entries one by one would cost several calls each.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location))
+    paths = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in paths.splitlines())
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
     storage, location = _locate(spark, path)
-    storage.create(location, False).close()
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends, failing if it exists."""
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small UTF-8 file, failing if it exists."""
     storage, location = _locate(spark, path)
-    if storage.exists(location):
-        raise FileExistsError(path)
-    storage.mkdirs(location)
-    storage.deleteOnExit(location)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+class TemporaryFolder:
+    """A newly made folder with a unique name, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._storage, self._location = _locate(spark, self.path)
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._storage.delete(self._location, True)
+        self._storage.cancelDeleteOnExit(self._location)

@@ -1,11 +1,15 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.sources.filesystem import create_temporary_folder
+from adtally.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -20,10 +24,25 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    path = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
-    create_temporary_folder(spark, path)
-    return path
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends.
+
+    For long-running applications. Frames that were built inside must not be used afterwards.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ empty marker file of the same name appears, which is atomic on object stores too
 Nothing is ever deleted or changed in place. Each root takes one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.functions.numeric import or_zero
-from adtally.sources.filesystem import create_marker, exists, list_names
+from adtally.sources.filesystem import create_file, exists, list_names, read_text
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
+_MONTH_INDEX = "_months.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -51,7 +53,7 @@ class VersionedFolder:
         return versions[-1]
 
     def parts(self, name: str, *, newest_only: bool = False) -> list[str]:
-        """The paths of one subfolder in all versions that have it, or in the newest if that does."""
+        """The paths of one entry in all versions that have it, or in the newest if that does."""
         versions = self.versions()[-1:] if newest_only else self.versions()
         paths = (f"{version}/{name}" for version in versions)
         return [path for path in paths if exists(self.spark, path)]
@@ -70,16 +72,18 @@ class VersionedFolder:
         yield f"{self.root}/{name}"
         if self._commits() != earlier:
             raise ConcurrentWriteError(f"{self.root} changed during the write")
-        create_marker(self.spark, f"{self.root}/_commits/{name}")
+        create_file(self.spark, f"{self.root}/_commits/{name}")
 
 
-class SnapshotTable(VersionedFolder):
-    """A Parquet table that each write replaces whole."""
-
+class _Table(VersionedFolder):
     def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
         super().__init__(spark, root)
         self.schema = schema
 
+
+class SnapshotTable(_Table):
+    """A Parquet table that each write replaces whole."""
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         return read_parquet(self.spark, self.schema, self.versions()[-1:])
@@ -97,32 +101,47 @@ def publish_snapshot(rows: DataFrame, root: str) -> DataFrame:
     return table.read()
 
 
-class MonthlyTable(VersionedFolder):
-    """A Parquet table of rows with a ``date``, in which a write replaces only the months it holds.
+class MonthlyTable(_Table):
+    """A Parquet table of rows with a ``date``, in which a write touches only the months it holds.
 
     Corrections and late rows concern recent days, so the bulk of the table is never rewritten.
+    Each version's ``_months.json`` names the folders, old and new, that make up each month.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType) -> None:
-        super().__init__(spark, root)
-        self.schema = schema
+    def _folders(self) -> dict[int, list[str]]:
+        index = self.parts(_MONTH_INDEX, newest_only=True)
+        folders = json.loads(read_text(self.spark, index[0])) if index else {}
+        return {int(month): names for month, names in folders.items()}
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows of all months, or of those given as by ``months_of``."""
-        newest = {
-            int(name.removeprefix("month=")): f"{version}/{name}"
-            for version in self.versions()
-            for name in list_names(self.spark, version)
-            if name.startswith("month=")
-        }
-        paths = [path for month, path in newest.items() if months is None or month in months]
+        paths = [
+            f"{self.root}/{name}"
+            for month, names in self._folders().items()
+            if months is None or month in months
+            for name in names
+        ]
         return read_parquet(self.spark, self.schema, paths)
 
     def replace_months(self, rows: DataFrame, label: str = "run") -> None:
         """Make ``rows`` the contents of every month that occurs in them."""
+        self._write(rows, label, keep_earlier=False)
+
+    def append(self, rows: DataFrame, label: str = "run") -> None:
+        """Add the rows to their months."""
+        self._write(rows, label, keep_earlier=True)
+
+    def _write(self, rows: DataFrame, label: str, *, keep_earlier: bool) -> None:
         by_month = rows.select(*self.schema.names, _month_number().alias("month"))
         with self.new_version(label) as path:
             by_month.write.partitionBy("month").parquet(path)
+            folders, version = self._folders(), path.removeprefix(f"{self.root}/")
+            for name in list_names(self.spark, path):
+                if name.startswith("month="):
+                    month = int(name.removeprefix("month="))
+                    earlier = folders.get(month, []) if keep_earlier else []
+                    folders[month] = [*earlier, f"{version}/{name}"]
+            create_file(self.spark, f"{path}/{_MONTH_INDEX}", json.dumps(folders))
 
 
 def _month_number() -> Column:

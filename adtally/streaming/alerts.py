@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adtally.functions.dates import week_start
 from adtally.functions.numeric import sums, to_cents, to_dollars
 from adtally.operators.cleaning import clean_ads
 from adtally.sources import schemas
@@ -16,6 +17,7 @@ from adtally.streaming.job import StreamJob
 # The percentages of the budget at which an alert is raised.
 ALERT_LEVELS = (80, 100)
 
+_WEEK = ["campaign_id", "week"]
 _SPEND = schemas.record(campaign_id=schemas.TEXT, received_at=schemas.MOMENT, cents=schemas.COUNT)
 _ALERTS = schemas.record(
     campaign_id=schemas.TEXT,
@@ -38,28 +40,29 @@ def budget_crossings(
 ) -> DataFrame:
     """The moment at which each campaign's spend reaches each level of its budget.
 
-    ``spend`` has ``cents`` once per campaign and ``received_at``; a null moment holds earlier spend
-    that raises no alert itself. The crossing is first narrowed down to an hour, so that no task has
-    to sort all the moments of a busy campaign. Reads ``spend`` twice.
+    ``spend`` has ``cents`` by campaign and ``received_at``; a null moment holds earlier spend that
+    raises no alert itself. The crossing is first narrowed down to a week, so that no task has to
+    sort all the moments of a busy campaign. Reads ``spend`` twice.
     """
-    hour = F.unix_date(F.col("received_at").cast("date")) * 24 + F.hour("received_at")
-    moments = spend.withColumn("hour", hour)
-    hour_by_hour = Window.partitionBy("campaign_id").orderBy("hour")
-    crossing_hours = (
-        moments.groupBy("campaign_id", "hour")
+    rows = spend.withColumn("week", week_start(F.col("received_at").cast("date")))
+    week_by_week = Window.partitionBy("campaign_id").orderBy("week")
+    crossing_weeks = materialize(
+        rows.groupBy(_WEEK)
         .agg(*sums("cents"))
-        .withColumn("spent", F.sum("cents").over(hour_by_hour))
+        .withColumn("spent", F.sum("cents").over(week_by_week))
         .join(campaigns.select("campaign_id", "budget_usd"), "campaign_id")
         .withColumn("level_pct", F.explode(F.lit(list(levels))))
-        .where(_crosses_level())
-        .selectExpr("campaign_id", "hour", "level_pct", "budget_usd", "spent - cents AS before")
+        .where(_crosses_level() & F.isnotnull("week"))
+        .selectExpr(*_WEEK, "level_pct", "budget_usd", "spent - cents AS before")
     )
-    within_hour = Window.partitionBy("campaign_id", "hour", "level_pct").orderBy("received_at")
+    within_week = Window.partitionBy("campaign_id", "level_pct").orderBy("alert_at")
     return (
-        moments.join(crossing_hours, ["campaign_id", "hour"])
-        .withColumn("spent", F.col("before") + F.sum("cents").over(within_hour))
+        rows.join(crossing_weeks, _WEEK)
+        .groupBy(*crossing_weeks.columns, F.col("received_at").alias("alert_at"))
+        .agg(*sums("cents"))
+        .withColumn("spent", F.col("before") + F.sum("cents").over(within_week))
         .where(_crosses_level())
-        .withColumns({"alert_at": F.col("received_at"), "spend_at_alert": to_dollars("spent")})
+        .withColumn("spend_at_alert", to_dollars("spent"))
         .select(_ALERTS.names)
     )
 
@@ -85,9 +88,10 @@ class BudgetAlerts(StreamJob):
 
     def _advance(self, batch: DataFrame, campaigns: DataFrame, label: str) -> None:
         earlier = read_parquet(self.spark, _SPEND, self._batches.parts("spend", newest_only=True))
-        moments = earlier.unionByName(batch).groupBy("campaign_id", "received_at")
-        spend = materialize(moments.agg(*sums("cents")))
-        newest = spend.agg(F.max("received_at")).scalar()
+        spend = earlier.unionByName(batch)
+        # As text, because a Python datetime would come back in the session's time zone.
+        (latest,) = spend.agg(F.max("received_at").cast("string")).first()
+        newest = F.lit(latest).cast(schemas.MOMENT)
         state = F.when(F.col("alert_at") < newest, "final").otherwise("open")
         alerts = budget_crossings(spend, campaigns).withColumn("state", state)
         so_far = (

@@ -1,12 +1,14 @@
 """Getting ad rows in as they arrive: raw exports typed, and repeated reports suppressed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.exports.store import ExportStore
 from adtally.exports.text_files import number_lines, scan_text
-from adtally.operators.cleaning import clean_ads
+from adtally.operators.cleaning import clean_ads, daily_ctr
 from adtally.sources import schemas
+from adtally.sources.versioned import MonthlyTable, months_of
 from adtally.streaming.job import StreamJob
 
 _DISTINCT_ADS = schemas.combine(schemas.ADS, schemas.record(ctr=schemas.RATE))
@@ -25,33 +27,43 @@ class ExportIngest(StreamJob):
 
     def start(self, lines: DataFrame, kind: str | None = None) -> StreamingQuery:
         """Ingest a stream of ``schemas.EXPORT_LINES`` in which each file arrives whole."""
-
-        def load(batch: DataFrame, _batch_id: int) -> None:
-            self.store.load(batch, kind)
-
-        return self._start(lines.writeStream.foreachBatch(load))
+        return self._for_each_batch(lines, lambda batch, _: self.store.load(batch, kind))
 
     def watch(self, folder: str, kind: str | None = None) -> StreamingQuery:
         """Ingest the raw CSV files that appear under a folder."""
-
-        def load(batch: DataFrame, _batch_id: int) -> None:
-            self.store.load(number_lines(batch), kind)
-
-        return self._start(scan_text(self.spark.readStream, folder).writeStream.foreachBatch(load))
+        return self._for_each_batch(
+            scan_text(self.spark.readStream, folder),
+            lambda batch, _: self.store.load(number_lines(batch), kind),
+        )
 
 
 class AdDeduplication(StreamJob):
     """Cleans the ad feed and passes each distinct report on once.
 
-    A copy is suppressed however late it comes, so there is no watermark: the state store holds
-    one key per distinct report, on disk, spread evenly by the whole row.
+    A copy is suppressed however late it comes, so a state store could never forget a row. Instead
+    each batch is compared with the output table, in just the months that the batch reports on.
     """
 
+    @property
+    def _table(self) -> MonthlyTable:
+        return MonthlyTable(self.spark, self.table_dir, _DISTINCT_ADS)
+
     def start(self, ads: DataFrame) -> StreamingQuery:
         """Deduplicate a stream of raw ad rows."""
-        reports = clean_ads(ads).select(_DISTINCT_ADS.names).dropDuplicates(schemas.ADS.names)
-        return self._start(reports.writeStream.format("parquet").option("path", self.table_dir))
+        reports = clean_ads(ads).select(schemas.ADS.names)
+        return self._commit_each_batch(reports, self._table, self._append_unseen)
+
+    def _append_unseen(self, batch: DataFrame, label: str) -> None:
+        passed_on = self._table.read(months_of(batch)).drop("ctr").withColumn("seen", F.lit(True))
+        # One aggregate instead of an anti join: a flood of copies collapses before the shuffle.
+        unseen = (
+            passed_on.unionByName(batch.withColumn("seen", F.lit(False)))
+            .groupBy(schemas.ADS.names)
+            .agg(F.bool_or("seen").alias("seen"))
+            .where("NOT seen")
+        )
+        self._table.append(unseen.withColumn("ctr", daily_ctr()), label)
 
     def read(self) -> DataFrame:
         """The distinct clean reports so far."""
-        return self.spark.read.schema(_DISTINCT_ADS).parquet(self.table_dir)
+        return self._table.read()

@@ -1,11 +1,13 @@
 """What the streaming jobs share: reading a feed, checkpoints and exactly-once output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from adtally.sources import schemas
+from adtally.sources.scratch import scratch_scope
 from adtally.sources.versioned import VersionedFolder
 
 # State lives in RocksDB, off the heap, and a batch uploads only its changes.
@@ -17,6 +19,21 @@ _STATE_DEFAULTS = {
 }
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def read_feed(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -30,27 +47,38 @@ def read_feed(
 class StreamJob:
     """A streaming job whose checkpoint and output lie together in ``output_dir``.
 
-    Starting a job again on the same folder resumes it. With an ``interval`` such as ``"1 minute"``
-    it runs until stopped; without one it works off what has arrived and then ends.
+    Starting a job again on the same folder resumes it.
+
+    Args:
+        interval: With one such as ``"1 minute"`` the job runs until it is stopped. Without, it
+            works off what has arrived and then ends.
+        partitions: The shuffle width, if not the session's. A job with a state store keeps the
+            width of its first start for good.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, interval: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        interval: str | None = None,
+        partitions: int | None = None,
+    ) -> None:
         self.spark = spark
         self.table_dir = f"{output_dir}/table"
         self._checkpoint_dir = f"{output_dir}/checkpoint"
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if partitions:
+            self._settings["spark.sql.shuffle.partitions"] = str(partitions)
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query. It keeps the state settings that the session had at this moment."""
-        conf = self.spark.conf
-        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, _STATE_DEFAULTS[key])
-        try:
-            return writer.trigger(**self._trigger).start(checkpointLocation=self._checkpoint_dir)
-        finally:
-            for key in unset:
-                conf.unset(key)
+    def _for_each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Start a query that hands over each batch and its id, and frees its scratch space."""
+        writer = rows.writeStream.foreachBatch(scratch_scope()(handle)).trigger(**self._trigger)
+        # A query copies the session's settings when it starts.
+        with _session_settings(self.spark, self._settings):
+            return writer.start(outputMode="update", checkpointLocation=self._checkpoint_dir)
 
     def _commit_each_batch(
         self, rows: DataFrame, target: VersionedFolder, commit: Callable[[DataFrame, str], None]
@@ -68,4 +96,4 @@ class StreamJob:
             else:
                 commit(batch, label)
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(commit_once))
+        return self._for_each_batch(rows, commit_once)

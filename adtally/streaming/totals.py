@@ -101,8 +101,12 @@ class ChannelWeeks(StreamJob):
 
     def start(self, ads: DataFrame, campaigns: DataFrame) -> StreamingQuery:
         """Follow the raw ad feed. ``campaigns`` has unique ids; other ids get a null channel."""
-        dated = clean_ads(ads).where("date IS NOT NULL").withColumn("week_start", week_start("date"))
-        rows = dated.withColumn("timely", _is_timely("week_start", DAYS_PER_WEEK))
+        rows = (
+            clean_ads(ads)
+            .where("date IS NOT NULL")
+            .withColumn("week_start", week_start("date"))
+            .withColumn("timely", _is_timely("week_start", DAYS_PER_WEEK))
+        )
         channels = campaigns.select("campaign_id", "channel")
         return self._commit_each_batch(
             rows, self._table, lambda batch, label: self._add(batch, channels, label)

@@ -66,7 +66,7 @@ def _judge(kind: str, header: list[str], text: str) -> str | tuple:
 def judge_lines(lines: list[tuple]) -> tuple[dict[str, list[tuple]], list[tuple]]:
     """The typed rows of each kind, and the rejected lines, of some ``export_lines`` rows."""
     headers = {
-        name: text.removeprefix("﻿").removesuffix("\r").split(",")
+        name: text.removeprefix("\ufeff").removesuffix("\r").split(",")
         for name, number, _, text in lines
         if number == 1 and text
     }

@@ -14,7 +14,7 @@ from tests.support.frames import export_file
 _FIRST_DAY = date(2025, 2, 10)
 _BUSY_ID = "CAMP_001"
 # The last two sort differently by code point than by UTF-16 unit.
-_ODD_IDS = ["", " camp_002", "CAMP_002 ", "CAMP_" + "9" * 19, "CAMP_～", "CAMP_\U0001f3af"]
+_ODD_IDS = ["", " camp_002", "CAMP_002 ", "CAMP_" + "9" * 19, "CAMP_\uff5e", "CAMP_\U0001f3af"]
 _NAMES = ["Sale", None, "", "NA", ' a, "b"\\ ', "two\nlines", "cr\r\nlf", "é" * 100, "x" * 101]
 _CHANNELS = ["Email"] * 5 + ["Display"] * 3 + ["Paid Search", "paid\t search", " Email", "", None]
 _TYPES = ["Upsell"] * 3 + ["Loyalty"] * 3 + ["upsell", None]
@@ -23,7 +23,7 @@ _REGIONS = ["North"] * 4 + ["South"] * 2 + ["NORTH", None]
 _FIELDS = {
     schemas.TEXT: ["A", "B", " b ", '"x, ""y"""', '"NA"', '""', "a\\b", "é", 'a"b', '"a"b'],
     schemas.DAY: ["2024-02-29"] * 9 + ['"2025-01-31"', "N/A", "2025-02-29", "2025-1-5", "20250105"],
-    schemas.COUNT: ["7", "7.0", "-3", '"12"'] * 3 + ["", "null", "7.00", "12k", "1" * 16, "٧"],
+    schemas.COUNT: ["7", "7.0", "-3", '"12"'] * 3 + ["", "null", "7.00", "12k", "1" * 16, "\u0667"],
     schemas.AMOUNT: ["1.005", "-2.675", "3", "0.1000000001"] * 3 + ["NaN", "$4", "5.", " 6", "1e3"],
 }
 
@@ -86,7 +86,7 @@ def _edits(random: Random, campaigns: list[dict]) -> list[dict]:
     for edit_id in range(150):
         row = random.choice([campaigns[0], random.choice(named), random.choice(named)])
         moment = datetime.combine(row["start_date"] or _FIRST_DAY, time())
-        moment += timedelta(days=random.randint(5, 20), microseconds=random.choice([0, 0, 1, 9**10]))
+        moment += timedelta(random.randint(5, 20), microseconds=random.choice([0, 0, 1, 9**10]))
         change = random.choice(
             [{}, {}, {"channel": "Display"}, {"region": None}, {"budget_usd": 0}]
             + [{"budget_usd": 700}] * 2
@@ -117,7 +117,7 @@ def _export_lines(random: Random) -> list[dict]:
         kind = list(KINDS)[number % len(KINDS)]
         fields = random.sample(KINDS[kind].fields, len(KINDS[kind]))
         header = ",".join(field.name for field in fields)
-        first = random.choice([header] * 9 + ["﻿" + header] * 2 + [header + ",x", "", None])
+        first = random.choice([header] * 9 + ["\ufeff" + header] * 2 + [header + ",x", "", None])
         records = [
             ",".join(random.choice(_FIELDS[field.dataType]) for field in fields) for _ in range(30)
         ]

@@ -34,7 +34,7 @@ def test_every_line_is_judged_as_by_a_plain_reading(spark, request, tmp_path, fo
     sizes, faults = Counter(row[0] for row in lines), Counter(row[0] for row in rejected)
     loaded = Counter(row[0] for rows in typed.values() for row in rows)
     assert_same_rows(
-        rows_of(ledger, "file_name", "line_count", "skipped_lines", "rejected_lines", "loaded_rows"),
+        rows_of(ledger.drop("source_kind", "loaded_usd", "campaigns")),
         [(f, n, n - faults[f] - loaded[f], faults[f], loaded[f]) for f, n in sizes.items()],
     )
 

@@ -78,7 +78,8 @@ def check_optimizer(campaigns):
         spend, revenue = np.array([(row.total_spend, row.total_revenue) for row in rows], float).T
         best = best_spends_by_bisection(spend, revenue)
         earned = revenue * np.sqrt(best / spend)
-        expected += zip((row.campaign_id for row in rows), best.tolist(), earned.tolist(), strict=True)
+        ids = [row.campaign_id for row in rows]
+        expected += zip(ids, best.tolist(), earned.tolist(), strict=True)
     plan = allocation.budget_optimizer(campaigns)
     assert_same_rows(rows_of(plan, "campaign_id", "new_spend", "projected_revenue"), expected)
 
@@ -140,8 +141,8 @@ def test_both_ways_of_fitting_the_factors_agree(make):
     assert_same_rows(rows_of(by_rescaling), rows_of(factors.roas_factor_fit(campaigns)))
 
 
-@pytest.mark.parametrize(("passes", "max_broadcast_bytes"), [(20, 10**6), (3, 0)])
-def test_attribution_matches_a_plain_loop(spark, odd_dir, odd_master, passes, max_broadcast_bytes):
+@pytest.mark.parametrize(("passes", "max_vector_length"), [(20, 100), (3, 0)])
+def test_attribution_matches_a_plain_loop(spark, odd_dir, odd_master, passes, max_vector_length):
     shares = segment_shares(Warehouse(spark, odd_dir).table("audience_segments"), odd_master)
     rows = shares.toArrow().to_pandas().astype({"total_spend": float, "total_revenue": float})
     spend = (rows["share"] * rows["total_spend"]).groupby(rows["segment"]).sum()
@@ -150,14 +151,14 @@ def test_attribution_matches_a_plain_loop(spark, odd_dir, odd_master, passes, ma
         weight = rows["share"] * rows["segment"].map(rates)
         part = (weight / weight.groupby(rows["campaign_id"]).transform("sum")).fillna(0)
         rates = (part * rows["total_revenue"]).groupby(rows["segment"]).sum() / spend
-    found = attribution.segment_attribution(shares, passes, max_broadcast_bytes)
+    found = attribution.segment_attribution(shares, passes, max_vector_length)
     assert_same_rows(rows_of(found), zip(spend.index, spend, rates * spend, rates, strict=True))
 
 
 def test_elasticity_ignores_each_campaigns_own_level(make):
     days = [
-        {"campaign_id": name, "date": day(n), "spend_cents": size * n**2, "revenue_cents": level * n}
-        for name, size, level in [("C000", 100, 900), ("C001", 5000, 20)]
+        {"campaign_id": name, "date": day(n), "spend_cents": size * n**2, "revenue_cents": gain * n}
+        for name, size, gain in [("C000", 100, 900), ("C001", 5000, 20)]
         for n in range(1, 6)
     ]
     steady = [{"campaign_id": "C002", "spend_cents": 70, "revenue_cents": n} for n in (1, 2, 3)]
@@ -258,7 +259,8 @@ def test_the_early_warning_sees_neither_later_outcomes_nor_later_days(spark, odd
 
 
 def test_the_early_warning_needs_no_history(make):
-    scored = early_warning.underperformer_early_warning(make.master({}), make.daily_totals(), day(1))
+    no_days = make.daily_totals()
+    scored = early_warning.underperformer_early_warning(make.master({}), no_days, day(1))
     assert rows_of(scored) == [("C000", 0, False, 0.5)]
 
 
@@ -309,7 +311,8 @@ def test_uplift_takes_out_the_growth_that_unchanged_campaigns_had_too(make):
     assert rows_of(found) == [
         ("raised", "Email", day(15), 1000, 3000, "raised", 30, 70, 420, 14, 280)
     ]
-    assert rows_of(uplift.budget_change_summary(found)) == [("Email", "raised", 1, 14, 280, None, 20)]
+    summary = uplift.budget_change_summary(found)
+    assert rows_of(summary) == [("Email", "raised", 1, 14, 280, None, 20)]
 
 
 def test_uplift_lists_each_change_in_odd_rows_once(spark, odd_dir):

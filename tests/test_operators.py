@@ -21,8 +21,8 @@ def totals_of(ads, conversions):
 
 
 def kpis_of(make, ads, conversions):
-    campaigns = cleaning.clean_campaigns(make.campaigns({}))
-    return master.campaign_kpis(campaigns, totals_of(make.ads(*ads), make.conversions(*conversions)))
+    totals = totals_of(make.ads(*ads), make.conversions(*conversions))
+    return master.campaign_kpis(cleaning.clean_campaigns(make.campaigns({})), totals)
 
 
 def test_only_funded_campaigns_stay_whatever_their_dates(make):

@@ -35,8 +35,8 @@ def check_quantiles(campaigns, ads):
     for row in found:
         values = np.sort(channels["none" if row.channel is None else row.channel][row.metric])
         rank, size = row.percentile_no / 100, len(values)
-        positions = np.clip([floor((rank - 0.001) * size), ceil((rank + 0.001) * size + 1)], 1, size)
-        lowest, highest = values[positions - 1]
+        positions = [floor((rank - 0.001) * size), ceil((rank + 0.001) * size + 1)]
+        lowest, highest = values[np.clip(positions, 1, size) - 1]
         assert row.ad_rows == size
         assert lowest - 1e-9 <= row.estimate <= highest + 1e-9
 

@@ -9,7 +9,8 @@ import pytest
 
 from adtally.sources import schemas
 from adtally.sources.csv_files import SourceError, read_csv, write_csv
-from adtally.sources.scratch import materialize, scratch_folder
+from adtally.sources.filesystem import exists
+from adtally.sources.scratch import materialize, scratch_folder, scratch_scope
 from adtally.sources.versioned import (
     ConcurrentWriteError,
     MonthlyTable,
@@ -37,7 +38,7 @@ def test_any_text_survives_a_round_trip(spark, make, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_bind_by_name_and_numbers_may_come_from_pandas(spark, tmp_path, multiline):
-    text = "﻿spend_usd,note,clicks,impressions,date,campaign_id\r\n7.110000001,x,7.0,NA,,A\r\n"
+    text = "\ufeffspend_usd,note,clicks,impressions,date,campaign_id\r\n7.110000001,x,7.0,NA,,A\r\n"
     rows = read_ads(spark, tmp_path, text, multiline=multiline)
     assert rows == [("A", None, None, 7, Decimal("7.11"))]
 
@@ -82,6 +83,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch_folder(spark, "kept")
+    with pytest.raises(LookupError), scratch_scope():
+        inside = scratch_folder(spark, "freed")
+        raise LookupError
+    assert (exists(spark, outside), exists(spark, inside)) == (True, False)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -120,3 +129,5 @@ def test_a_monthly_table_rewrites_only_the_months_given(spark, make, tmp_path):
     assert set(column_of(table.read(), "date")) == {date(2025, 1, 1), date(2025, 2, 9), None}
     assert column_of(table.read({202501}), "date") == [date(2025, 1, 1)]
     assert [path.name for path in Path(table.current()).glob("month=*")] == ["month=202502"]
+    table.append(make.ads({"date": "2025-02-09"}))
+    assert column_of(table.read({202502}), "date") == [date(2025, 2, 9)] * 2

@@ -154,4 +154,5 @@ def test_a_folder_of_raw_files_can_be_watched_continuously(spark, tmp_path, outp
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(rows_of(job.store.table("ads"), "campaign_id", "line_no"), [("A", 3), ("B", 3)])
+    loaded = rows_of(job.store.table("ads"), "campaign_id", "line_no")
+    assert_same_rows(loaded, [("A", 3), ("B", 3)])

@@ -36,8 +36,8 @@ def test_carry_over_never_ends_and_never_overflows(make, retention):
     cents = {n: 10**12 // (1 + n % 5) for n in [*range(1, 3000, 7), 3900, 4800]}
     carried = daily.spend_carryover(spending(make, cents), retention).orderBy("date")
     expected = [
-        sum(c / 100 * (1 - retention) * retention ** (now - n) for n, c in cents.items() if n <= now)
-        for now in cents
+        sum(c / 100 * (1 - retention) * retention ** (t - n) for n, c in cents.items() if n <= t)
+        for t in cents
     ]
     assert column_of(carried, "effective_spend") == pytest.approx(expected, rel=1e-9)
 
