@@ -20,6 +20,10 @@ class CampaignTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = SnapshotTable(spark, root, _STORED)
 
+    def exists(self) -> bool:
+        """Whether the table has been loaded."""
+        return bool(self._table.versions())
+
     def load(self, campaigns: DataFrame) -> None:
         """Start afresh from campaigns with unique ids."""
         unedited = {

@@ -18,10 +18,11 @@ def _states(warehouse: Warehouse) -> DataFrame:
 
 
 def campaign_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the campaign list, merge the edits into it and read it back."""
+    """Store the campaign list unless it is there, merge the edits into it and read it back."""
     warehouse = Warehouse(spark, data_dir)
     table = CampaignTable(spark, output_dir or scratch_folder(spark, "campaigns"))
-    table.load(warehouse.unambiguous_campaigns())
+    if not table.exists():
+        table.load(warehouse.unambiguous_campaigns())
     table.merge(warehouse.table("campaign_edits"))
     return table.read()
 
@@ -43,10 +44,11 @@ def spend_by_channel_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_restatement_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the raw ad rows, merge the restatements into them and read them back."""
+    """Store the raw ad rows unless they are there, merge the restatements and read them back."""
     warehouse = Warehouse(spark, data_dir)
     table = restatements.AdTable(spark, output_dir or scratch_folder(spark, "ads"))
-    table.load(warehouse.table("ad_performance"))
+    if not table.exists():
+        table.load(warehouse.table("ad_performance"))
     table.merge(warehouse.table("ad_restatements"))
     return table.read()
 

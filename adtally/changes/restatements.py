@@ -41,9 +41,13 @@ class AdTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = MonthlyTable(spark, root, _STORED)
 
+    def exists(self) -> bool:
+        """Whether the table has been loaded."""
+        return bool(self._table.versions())
+
     def load(self, ads: DataFrame) -> None:
         """Store the starting rows of a new table."""
-        if self._table.versions():
+        if self.exists():
             raise FileExistsError(f"{self._table.root} already holds a table")
         unrestated = ads.withColumn("restatement_id", F.lit(None).cast(schemas.COUNT))
         self._table.replace_months(unrestated, "load")

@@ -4,14 +4,14 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from adtally.catalog import QUERIES
 from adtally.operators.validation import ValidationError
 from adtally.plans.master_job import run_master_job
 from adtally.plans.publishing import read_master
 from adtally.plans.report_packs import run_analysis_pack, run_sql_pack
-from adtally.plans.reporting_table import ReportingTable
+from adtally.plans.reporting_table import ReportingTable, split_by_fit
 from adtally.session import build_session
 from adtally.sources.csv_files import SourceError
 from adtally.sources.scratch import materialize
@@ -41,6 +41,7 @@ def _master(spark: SparkSession, args: argparse.Namespace) -> None:
         args.master_dir,
         strict=args.strict,
         split_daily_files=args.split_daily_files,
+        date_format=args.date_format,
     )
     run.checks.show(truncate=False)
 
@@ -52,6 +53,13 @@ def _sql_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     run_sql_pack(master, table, args.output_dir).show(truncate=False)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL statement in which campaign_master is the published master, with exact types."""
+    typed, _ = split_by_fit(read_master(spark, args.master_dir))
+    typed.createOrReplaceTempView("campaign_master")
+    _deliver(spark.sql(args.statement), args.output)
+
+
 def _analysis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the thirteen analysis tables of the published master."""
     run_analysis_pack(spark, args.master_dir, args.output_dir).show(truncate=False)
@@ -78,9 +86,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a warehouse folder, and save the result or show its first rows."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output_dir: str | None) -> None:
+    if output_dir:
+        result.write.parquet(output_dir)
     else:
         result.show(truncate=False)
 
@@ -89,15 +100,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description="Marketing KPIs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for path in paths:
-            subparser.add_argument(path)
+        for argument in arguments:
+            subparser.add_argument(argument)
         return subparser
 
     master = command("master", _master, "source_dir", "master_dir")
     master.add_argument("--strict", action="store_true", help="fail instead of quarantining")
+    master.add_argument("--date-format", help="a Spark pattern for dates not in ISO form")
     master.add_argument(
         "--split-daily-files",
         action="store_true",
@@ -113,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
         streaming.add_argument("--interval", help="keep running and look this often: '1 minute'")
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    for asking in (query, command("sql", _sql, "master_dir", "statement")):
+        asking.add_argument("--output", help="a new folder for the result, as Parquet")
     commands.add_parser("list", help="Name and describe every query.")
     return parser
 

@@ -75,19 +75,14 @@ def build_and_publish(
 
 
 def run_master_job(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    *,
-    strict: bool = False,
-    split_daily_files: bool = False,
+    spark: SparkSession, source_dir: str, output_dir: str, *, strict: bool = False, **options
 ) -> MasterRun:
     """Build the master from the four CSV sources in one folder and publish it in another.
 
     A missing file, a missing column or an unreadable value stops the run before any output
-    changes. See ``build_and_publish`` for ``strict`` and ``read_sources`` for the last option.
+    changes. See ``build_and_publish`` for ``strict``, and ``read_sources`` for the ``options``.
     """
-    sources = read_sources(spark, source_dir, split_daily_files=split_daily_files)
+    sources = read_sources(spark, source_dir, **options)
     return build_and_publish(sources, VersionedFolder(spark, output_dir), strict=strict)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators.master import QUARANTINE_COLUMNS
 from adtally.operators.validation import require_valid
 from adtally.sources import schemas
-from adtally.sources.csv_files import read_csv, write_csv
+from adtally.sources.csv_files import read_written_csv, write_csv
 from adtally.sources.versioned import VersionedFolder
 
 MASTER_FOLDER = "campaign_master.csv"
@@ -38,10 +38,10 @@ def publish_master(
 def read_master(spark: SparkSession, output_dir: str) -> DataFrame:
     """The master that was published last, with its declared types."""
     current = VersionedFolder(spark, output_dir).current()
-    return read_csv(spark, f"{current}/{MASTER_FOLDER}", schemas.MASTER)
+    return read_written_csv(spark, f"{current}/{MASTER_FOLDER}", schemas.MASTER)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The campaigns that were set aside from that master, with their reasons."""
     current = VersionedFolder(spark, output_dir).current()
-    return read_csv(spark, f"{current}/{QUARANTINE_FOLDER}", _QUARANTINE)
+    return read_written_csv(spark, f"{current}/{QUARANTINE_FOLDER}", _QUARANTINE)

@@ -26,9 +26,12 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark keeps a quoted empty string apart from an empty field only if its null mark is not empty.
-# This one is a Unicode noncharacter.
-_UNUSED_NULL_MARK = "\uffff"
+# Spark keeps a quoted empty string apart from an empty field only if its null mark is not empty,
+# so the mark is set to a Unicode noncharacter.
+_READING = {**_DIALECT, "nullValue": "\uffff"}
+
+# Every file's header must match the schema, and every record must be well-formed.
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 
 
 class SourceError(ValueError):
@@ -78,7 +81,7 @@ def read_csv(
             so turn it off for very large single files that hold none.
         date_format: A Spark datetime pattern, for dates that are not in ISO form.
     """
-    options = {**_DIALECT, "multiLine": multiline, "nullValue": _UNUSED_NULL_MARK}
+    options = {**_READING, "multiLine": multiline}
     try:
         header = spark.read.csv(path, **options).columns
     except AnalysisException as error:
@@ -87,21 +90,23 @@ def read_csv(
     if absent:
         raise SourceError(f"{path} lacks the column(s) {', '.join(absent)}")
     as_text = schemas.record(**dict.fromkeys(header, schemas.TEXT))
-    fields = spark.read.csv(path, schema=as_text, enforceSchema=False, mode="FAILFAST", **options)
+    fields = spark.read.csv(path, schema=as_text, **options, **_STRICT)
     typed = {field.name: _parse(field, date_format) for field in schema if _is_typed(field)}
     return fields.select(schema.names).withColumns(typed)
 
 
-def read_source(
-    spark: SparkSession, source_dir: str, name: str, *, multiline: bool = True
-) -> DataFrame:
-    """Read one of the four sources, named as in ``schemas.SOURCES``, from the source folder."""
+def read_source(spark: SparkSession, source_dir: str, name: str, **options) -> DataFrame:
+    """Read one of ``schemas.SOURCES`` from the source folder, with the options of ``read_csv``."""
     path = f"{source_dir}/{SOURCE_PATTERNS[name]}"
-    return read_csv(spark, path, schemas.SOURCES[name], multiline=multiline)
+    return read_csv(spark, path, schemas.SOURCES[name], **options)
 
 
 def read_sources(
-    spark: SparkSession, source_dir: str, *, split_daily_files: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    split_daily_files: bool = False,
+    date_format: str | None = None,
 ) -> dict[str, DataFrame]:
     """Read all four sources.
 
@@ -110,15 +115,22 @@ def read_sources(
     """
     splittable = ("ad_performance", "daily_conversions") if split_daily_files else ()
     return {
-        name: read_source(spark, source_dir, name, multiline=name not in splittable)
+        name: read_source(
+            spark, source_dir, name, multiline=name not in splittable, date_format=date_format
+        )
         for name in schemas.SOURCES
     }
 
 
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
-    """Write a new folder of headed CSV parts, from which ``read_csv`` recovers every value.
+    """Write a new folder of headed CSV parts, from which every value can be recovered.
 
     A part is read by one task, hence their limited length. The parts of a sorted frame hold its
     rows in order when read by file name.
     """
     frame.write.option("maxRecordsPerFile", rows_per_file).csv(path, **_DIALECT)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what ``write_csv`` wrote: faster than ``read_csv``, but without its leniency."""
+    return spark.read.csv(path, schema=schema, multiLine=True, **_READING, **_STRICT)

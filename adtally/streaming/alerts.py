@@ -17,7 +17,7 @@ from adtally.streaming.job import StreamJob
 # The percentages of the budget at which an alert is raised.
 ALERT_LEVELS = (80, 100)
 
-_WEEK = ["campaign_id", "week"]
+_WATCH = ("level_pct", "budget_usd", "before")
 _SPEND = schemas.record(campaign_id=schemas.TEXT, received_at=schemas.MOMENT, cents=schemas.COUNT)
 _ALERTS = schemas.record(
     campaign_id=schemas.TEXT,
@@ -28,43 +28,56 @@ _ALERTS = schemas.record(
 )
 
 
-def _crosses_level() -> Column:
-    """Whether the row's ``cents`` took the running total ``spent`` up to the level."""
+def _per_slot(rows: DataFrame, slot: Column, *kept: str) -> DataFrame:
+    return rows.groupBy("campaign_id", *kept, slot.alias("slot")).agg(
+        *sums("cents"), F.count("*").alias("rows"), F.min("received_at").alias("alert_at")
+    )
+
+
+def _crossing_slots(slots: DataFrame) -> DataFrame:
+    """Keep the slot of time in which spend reaches the level, with the spend ``before`` it."""
+    in_order = Window.partitionBy("campaign_id", "level_pct").orderBy("slot")
     level = F.col("level_pct") * to_cents("budget_usd")
-    spent = F.col("spent")
-    return ((spent - F.col("cents")) * 100 < level) & (spent * 100 >= level)
+    return (
+        slots.withColumn("after", F.col("before") + F.sum("cents").over(in_order))
+        .withColumn("before", F.col("after") - F.col("cents"))
+        .where((F.col("before") * 100 < level) & (F.col("after") * 100 >= level))
+        .where("slot IS NOT NULL")
+    )
+
+
+def _narrow(spend: DataFrame, crossings: DataFrame, slot: Column, finer: Column) -> DataFrame:
+    """From the crossings by one kind of slot to those by a finer one."""
+    spans = crossings.select("campaign_id", "slot", *_WATCH)
+    inside = spend.withColumn("slot", slot).join(spans, ["campaign_id", "slot"])
+    return _crossing_slots(_per_slot(inside, finer, *_WATCH))
 
 
 def budget_crossings(
-    spend: DataFrame, campaigns: DataFrame, levels: Sequence[int] = ALERT_LEVELS
+    spend: DataFrame,
+    campaigns: DataFrame,
+    levels: Sequence[int] = ALERT_LEVELS,
+    crowded_rows: int = 100_000,
 ) -> DataFrame:
     """The moment at which each campaign's spend reaches each level of its budget.
 
     ``spend`` has ``cents`` by campaign and ``received_at``; a null moment holds earlier spend that
-    raises no alert itself. The crossing is first narrowed down to a week, so that no task has to
-    sort all the moments of a busy campaign. Reads ``spend`` twice.
+    raises no alert itself. So that no task has to sort all the moments of a busy campaign, a
+    crossing is first narrowed down to a week and, if that has over ``crowded_rows``, to a second.
     """
-    rows = spend.withColumn("week", week_start(F.col("received_at").cast("date")))
-    week_by_week = Window.partitionBy("campaign_id").orderBy("week")
-    crossing_weeks = materialize(
-        rows.groupBy(_WEEK)
-        .agg(*sums("cents"))
-        .withColumn("spent", F.sum("cents").over(week_by_week))
+    moment = F.col("received_at")
+    slot = week_start(moment.cast("date"))
+    weeks = (
+        _per_slot(spend, slot)
         .join(campaigns.select("campaign_id", "budget_usd"), "campaign_id")
-        .withColumn("level_pct", F.explode(F.lit(list(levels))))
-        .where(_crosses_level() & F.isnotnull("week"))
-        .selectExpr(*_WEEK, "level_pct", "budget_usd", "spent - cents AS before")
-    )
-    within_week = Window.partitionBy("campaign_id", "level_pct").orderBy("alert_at")
-    return (
-        rows.join(crossing_weeks, _WEEK)
-        .groupBy(*crossing_weeks.columns, F.col("received_at").alias("alert_at"))
-        .agg(*sums("cents"))
-        .withColumn("spent", F.col("before") + F.sum("cents").over(within_week))
-        .where(_crosses_level())
-        .withColumn("spend_at_alert", to_dollars("spent"))
-        .select(_ALERTS.names)
+        .withColumns({"level_pct": F.explode(F.lit(list(levels))), "before": F.lit(0)})
     )
+    crossings = materialize(_crossing_slots(weeks))
+    if not crossings.where(F.col("rows") > crowded_rows).isEmpty():
+        second = F.expr("bigint(received_at - TIMESTAMP_NTZ '1970-01-01')")
+        crossings, slot = materialize(_narrow(spend, crossings, slot, second)), second
+    alerts = _narrow(spend, crossings, slot, moment)
+    return alerts.withColumn("spend_at_alert", to_dollars("after")).select(_ALERTS.names)
 
 
 class BudgetAlerts(StreamJob):

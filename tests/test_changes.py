@@ -43,6 +43,14 @@ def test_restatements_may_come_in_any_merges_and_twice(spark, odd_dir, tmp_path)
         table.load(warehouse.table("ad_performance"))
 
 
+@pytest.mark.parametrize(
+    "job", [queries.campaign_upsert, queries.ad_restatement_merge, queries.campaign_history]
+)
+def test_running_a_job_again_on_its_own_output_changes_nothing(spark, odd_dir, tmp_path, job):
+    first = rows_of(job(spark, odd_dir, str(tmp_path)))
+    assert_same_rows(rows_of(job(spark, odd_dir, str(tmp_path))), first)
+
+
 def test_loads_add_up_to_the_whole_and_a_repeated_one_is_ignored(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, odd_dir)
     feeds = [warehouse.table(name) for name in ("ad_performance", "daily_conversions")]

@@ -9,7 +9,7 @@ from tests.support.csv_sources import NEVER_RAN, write_sources
 from tests.support.frames import write_table
 
 
-def test_from_sources_to_both_report_packs(spark, tmp_path):
+def test_from_sources_to_both_report_packs_and_ad_hoc_sql(spark, tmp_path, capsys):
     master, sql, analysis = (str(tmp_path / name) for name in ("master", "sql", "analysis"))
     assert main(["master", write_sources(tmp_path / "in"), master, "--strict"]) == 0
     assert main(["sql-reports", master, sql, "--table", "nightly_master"]) == 0
@@ -18,6 +18,8 @@ def test_from_sources_to_both_report_packs(spark, tmp_path):
     assert column_of(read_report(spark, sql, "kpi_summary"), "overall_roas") == [2.67]
     summary = read_report(spark, analysis, "executive_summary")
     assert rows_of(summary) == [("Email", "Display", "Upsell", 1, 100)]
+    assert main(["sql", master, "SELECT max(roas) FROM campaign_master"]) == 0
+    assert "|4.00 " in capsys.readouterr().out
 
 
 def test_a_failed_check_is_named_and_gives_a_failing_status(spark, tmp_path, caplog):

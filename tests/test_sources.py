@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from adtally.sources import schemas
-from adtally.sources.csv_files import SourceError, read_csv, write_csv
+from adtally.sources.csv_files import SourceError, read_csv, read_written_csv, write_csv
 from adtally.sources.filesystem import exists
 from adtally.sources.scratch import materialize, scratch_folder, scratch_scope
 from adtally.sources.versioned import (
@@ -27,12 +27,13 @@ def read_ads(spark, tmp_path, text, **options):
     return rows_of(read_csv(spark, str(tmp_path), schemas.ADS, **options))
 
 
-def test_any_text_survives_a_round_trip(spark, make, tmp_path):
+@pytest.mark.parametrize("reader", [read_csv, read_written_csv])
+def test_any_text_survives_a_round_trip(spark, make, tmp_path, reader):
     texts = [None, "", " ", " a ", "NA", '"', '""', "\\", 'a\\"', "a,b", "\n", "a\r\nb", "\r", "#"]
     texts += ["\U0001f3af", "\0", "x" * 50_000]
     rows = make.campaigns(*({"campaign_id": text, "region": text} for text in texts))
     write_csv(rows, str(tmp_path / "out"))
-    read = read_csv(spark, str(tmp_path / "out"), schemas.CAMPAIGNS)
+    read = reader(spark, str(tmp_path / "out"), schemas.CAMPAIGNS)
     assert_same_rows(rows_of(read), rows_of(rows))
 
 
@@ -43,6 +44,12 @@ def test_columns_bind_by_name_and_numbers_may_come_from_pandas(spark, tmp_path,
     assert rows == [("A", None, None, 7, Decimal("7.11"))]
 
 
+def test_a_master_that_pandas_wrote_can_be_read(spark, make, tmp_path):
+    master = make.master({"flag_low_ctr": True, "cpa": None}, {"total_clicks": None, "ctr": 1e-4})
+    master.toArrow().to_pandas().to_csv(tmp_path / "master.csv", index=False)
+    assert rows_of(read_csv(spark, str(tmp_path), schemas.MASTER)) == rows_of(master)
+
+
 def test_a_date_format_can_be_given(spark, tmp_path):
     rows = read_ads(spark, tmp_path, AD_HEADER + "A,31.01.2025,1,1,1", date_format="dd.MM.yyyy")
     assert rows == [("A", date(2025, 1, 31), 1, 1, 1)]

@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from adtally.streaming.alerts import BudgetAlerts
+from adtally.streaming.alerts import BudgetAlerts, budget_crossings
 from adtally.streaming.ingest import AdDeduplication, ExportIngest
 from adtally.streaming.job import read_feed
 from adtally.streaming.totals import ChannelWeeks, LiveCampaignKpis, SpendRevenueMatch
@@ -131,6 +131,20 @@ def test_each_alert_comes_once_even_if_a_moment_is_split(spark, make, ads, outpu
     ]
 
 
+@pytest.mark.parametrize("crowded_rows", [10, 10_000])
+def test_a_crossing_inside_a_burst_is_found_to_the_microsecond(spark, make, crowded_rows):
+    burst = spark.range(1, 3000).selectExpr(
+        "'A' AS campaign_id",
+        "TIMESTAMP_NTZ '2025-01-02' + id * INTERVAL 1001 MICROSECONDS AS received_at",
+        "50 AS cents",
+    )
+    alerts = budget_crossings(burst, make.campaigns({}), crowded_rows=crowded_rows)
+    assert rows_of(alerts.orderBy("level_pct"), "alert_at", "spend_at_alert") == [
+        (datetime(2025, 1, 2, 0, 0, 1, 601_600), 800),
+        (datetime(2025, 1, 2, 0, 0, 2, 2000), 1000),
+    ]
+
+
 def test_arriving_lines_are_typed_or_quarantined_once(spark, tmp_path, output_dir, crash_after):
     job, lines = ExportIngest(spark, output_dir), Feed(spark, tmp_path, "export_lines")
     # The second record is corrupted on purpose.
