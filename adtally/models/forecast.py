@@ -2,7 +2,7 @@
 
 A channel's revenue moves mostly because campaigns start and end, and those dates are planned. So
 every campaign gets a level, from its recent days or else from its budget, and earns that level on
-each planned day, shaped by the weekday and by the phase of its flight.
+each planned day, shaped by the weekday, the phase of its flight and how far its ads have worn off.
 """
 
 from datetime import date, timedelta
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from adtally.functions.dates import DAYS_PER_WEEK
-from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_dollars
+from adtally.functions.numeric import clamp, or_zero, ratio, sum_where, sums, to_dollars
 from adtally.operators.joins import join_null_safe
 from adtally.sources.scratch import materialize
 
@@ -23,9 +23,11 @@ _LAG_DAYS = 2
 # In a campaign's level, a day counts half as much as one this many days later.
 _HALF_LIFE_DAYS = 10
 
-# How many campaign-days of evidence a default is worth: for a campaign's level, and for a factor.
+# How many campaign-days of evidence the default of each estimate is worth.
 _LEVEL_PRIOR_DAYS = 0.5
+_PHASE_PRIOR_DAYS = 1
 _FACTOR_PRIOR_DAYS = 30
+_FATIGUE_PRIOR_DAYS = 300
 
 
 def _planned_days(campaigns: DataFrame, first: date, last: date) -> DataFrame:
@@ -40,6 +42,8 @@ def _planned_days(campaigns: DataFrame, first: date, last: date) -> DataFrame:
     age, overrun = F.datediff("date", "start_date"), F.datediff("date", end)
     # Negative while ramping up, 0 in mid-flight and positive after the end.
     phase = F.when(overrun >= 0, overrun + 1).when(age < _LAG_DAYS, age - _LAG_DAYS).otherwise(0)
+    # From -0.5 to 0.5 over the flight, on mid-flight days only.
+    progress = F.when(has_flight & (phase == 0), ratio(age + 0.5, "duration_days") - 0.5)
     return (
         campaigns.where(opens <= closes)
         .withColumn("date", F.explode(F.sequence(opens, closes)))
@@ -50,6 +54,7 @@ def _planned_days(campaigns: DataFrame, first: date, last: date) -> DataFrame:
             "campaign_type",
             F.when(has_flight, ratio("budget_usd", "duration_days")).alias("daily_budget"),
             phase.alias("phase"),
+            progress.alias("progress"),
             F.weekday("date").alias("weekday"),
         )
     )
@@ -72,17 +77,42 @@ def _shrunk_yield(group: WindowSpec, default: Column, prior_days: float) -> Colu
     return (observed * evidence + default * prior_days) / (evidence + prior_days)
 
 
+def _usual_yield_and_fatigue(days: DataFrame) -> tuple[float, float]:
+    """Overall revenue per budgeted dollar, and the change in log revenue over a whole flight.
+
+    The change is measured within each campaign, so it is not mixed up with which ones were running.
+    """
+    progress = F.col("progress")
+    daily_yield = or_zero(ratio("revenue", "daily_budget"))
+    spread = F.regr_sxx(daily_yield, progress) * F.regr_avgy(daily_yield, progress)
+    campaigns = (
+        days.where("is_past AND daily_budget IS NOT NULL")
+        .groupBy("campaign_id")
+        .agg(
+            *sums("revenue", "daily_budget"),
+            F.regr_sxy(daily_yield, progress).alias("trend"),
+            spread.alias("spread"),
+            F.count(progress).alias("evidence"),
+        )
+    )
+    trust = ratio(F.sum("evidence"), F.sum("evidence") + _FATIGUE_PRIOR_DAYS)
+    usual_yield, fatigue = campaigns.agg(
+        ratio(F.sum("revenue"), F.sum("daily_budget")),
+        clamp(or_zero(ratio(F.sum("trend"), F.sum("spread")) * trust), -1.0, 1.0),
+    ).first()
+    return usual_yield or 1.0, fatigue
+
+
 def _with_factors(days: DataFrame) -> DataFrame:
     """Add each day's ``shape``, about 1 on an ordinary day, and the ``prior`` level by budget."""
-    overall = _budgeted_sums(days).select(ratio("revenue", "budget")).first()[0] or 1.0
-    usual = F.lit(overall)
+    usual, fatigue = map(F.lit, _usual_yield_and_fatigue(days))
 
     def factor(key: str, prior_days: float = _FACTOR_PRIOR_DAYS) -> Column:
         return _shrunk_yield(Window.partitionBy(key), usual, prior_days) / usual
 
-    shape = factor("weekday") * factor("phase", prior_days=1)
-    shapes = _budgeted_sums(days, "phase", "weekday").select(
-        "phase", "weekday", shape.alias("shape")
+    rhythm = factor("weekday") * factor("phase", _PHASE_PRIOR_DAYS)
+    rhythms = _budgeted_sums(days, "phase", "weekday").select(
+        "phase", "weekday", rhythm.alias("rhythm")
     )
     yields = _budgeted_sums(days, "channel", "campaign_type").select(
         "channel",
@@ -90,9 +120,12 @@ def _with_factors(days: DataFrame) -> DataFrame:
         (usual * factor("channel") * factor("campaign_type")).alias("yield"),
     )
     # There are five phases and seven weekdays.
-    shaped = days.join(F.broadcast(shapes), ["phase", "weekday"])
-    return join_null_safe(shaped, yields, ["channel", "campaign_type"]).withColumn(
-        "prior", or_zero(F.col("daily_budget") * F.col("yield"))
+    rhythmic = days.join(F.broadcast(rhythms), ["phase", "weekday"])
+    return join_null_safe(rhythmic, yields, ["channel", "campaign_type"]).withColumns(
+        {
+            "shape": F.col("rhythm") * F.exp(fatigue * or_zero("progress")),
+            "prior": or_zero(F.col("daily_budget") * F.col("yield")),
+        }
     )
 
 

@@ -289,6 +289,20 @@ def test_the_forecast_follows_the_planned_end_of_a_flight(make):
     assert money[8:] == [(0, 100, 0)] * 6
 
 
+def test_the_forecast_expects_ads_to_keep_wearing_off(make):
+    flight = {"end_date": day(61), "duration_days": 60}
+    days = (
+        {"campaign_id": f"C{number:03d}", "date": day(n), "revenue_cents": round(1e4 * 0.993**n)}
+        for number in range(100)
+        for n in range(1, 61)
+    )
+    campaigns = make.master(*[flight] * 100)
+    found = forecast.channel_revenue_forecast(campaigns, make.daily_totals(*days), day(45))
+    for actual, baseline, predicted in rows_of(found.drop("channel", "date")):
+        assert predicted == pytest.approx(float(actual), rel=0.03)
+        assert float(baseline / actual) > 1.05
+
+
 def test_uplift_takes_out_the_growth_that_unchanged_campaigns_had_too(make):
     boosts = {"raised": 3, "control": 1, "renamed": 1, "too early": 9, "twice": 9}
     days = (
