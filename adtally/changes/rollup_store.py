@@ -15,7 +15,7 @@ _PARTIALS = schemas.record(
 
 
 class RollupStore:
-    """Stored ``rollup.partial_totals``. A load and the record of it are committed together."""
+    """Stored partial totals. A load and the record of it are committed together."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._table = SnapshotTable(spark, root, _PARTIALS)
@@ -29,7 +29,7 @@ class RollupStore:
         if load_name in self.applied_loads():
             return False
         activity = rollup.stack_activity(clean_ads(ads), clean_conversions(conversions))
-        partials = self._table.read().unionByName(rollup.partial_totals(activity))
+        partials = self._table.read().unionByName(rollup.as_partials(activity))
         self._table.replace(rollup.merge_partials(partials), load_name)
         return True
 

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.catalog import QUERIES
@@ -11,7 +12,7 @@ from adtally.operators.validation import ValidationError
 from adtally.plans.master_job import run_master_job
 from adtally.plans.publishing import read_master
 from adtally.plans.report_packs import run_analysis_pack, run_sql_pack
-from adtally.plans.reporting_table import ReportingTable, split_by_fit
+from adtally.plans.reporting_table import ReportingTable
 from adtally.session import build_session
 from adtally.sources.csv_files import SourceError
 from adtally.sources.scratch import materialize
@@ -54,9 +55,8 @@ def _sql_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement in which campaign_master is the published master, with exact types."""
-    typed, _ = split_by_fit(read_master(spark, args.master_dir))
-    typed.createOrReplaceTempView("campaign_master")
+    """Run a SQL statement in which campaign_master stands for the published master."""
+    read_master(spark, args.master_dir).createOrReplaceTempView("campaign_master")
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a source is unusable or a check fails."""
+    """Run one command. The exit status is 1 if an input is unusable or a check fails."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
@@ -142,7 +142,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (SourceError, ValidationError) as error:
+    except (FileNotFoundError, SourceError, SparkRuntimeException, ValidationError) as error:
         log.error("%s", error)
         return 1
     return 0

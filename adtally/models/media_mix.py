@@ -1,4 +1,9 @@
-"""How revenue responds to spend. Both models are fitted from sums, in one pass over the days."""
+"""A media mix model: ``revenue = scale * effective_spend ** saturation``, day by day.
+
+Carry-over and saturation belong to the channel, the scale to each campaign. So the curve says what
+happens when running campaigns get more money, not when more campaigns run. All candidate curves are
+scored from sums in a single pass over the days, and each channel takes its likeliest.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.dates import by_calendar_day
 from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_dollars
-from adtally.reports.standings import MARKET
+from adtally.sources.schemas import MARKET
 
 # The candidate curves of the media mix model. Retention is how strongly spend still works one day
 # later; saturation is the power of effective spend with which revenue grows, so 1 means none.
@@ -19,32 +24,6 @@ SATURATIONS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 CARRY_OVER_DAYS = 6
 
 
-def spend_elasticity(master: DataFrame, daily_totals: DataFrame) -> DataFrame:
-    """Per channel, the percent by which daily revenue rises when daily spend rises one percent.
-
-    The slope of log revenue on log spend with an intercept per campaign, which is the campaigns'
-    own covariances over their own variances. Null if no campaign's daily spend ever varies.
-    """
-    x, y = F.log("spend_cents"), F.log("revenue_cents")
-    varies = F.min("spend_cents") < F.max("spend_cents")
-    return (
-        daily_totals.where("spend_cents > 0 AND revenue_cents > 0")
-        .groupBy("campaign_id")
-        .agg(
-            F.count("*").alias("campaign_days"),
-            F.when(varies, F.regr_sxy(y, x)).alias("sxy"),
-            F.when(varies, F.regr_sxx(y, x)).alias("sxx"),
-        )
-        .join(master.select("campaign_id", "channel"), "campaign_id")
-        .groupBy("channel")
-        .agg(
-            F.count("*").alias("campaigns"),
-            *sums("campaign_days"),
-            ratio(F.sum("sxy"), F.sum("sxx")).alias("elasticity"),
-        )
-    )
-
-
 def _with_effective_spend(days: DataFrame, retentions: Sequence[float]) -> DataFrame:
     """Each campaign-day once per retention, with the weighted mean of its recent spend."""
     calendar = by_calendar_day("campaign_id")
@@ -96,28 +75,10 @@ def _campaign_fits(days: DataFrame, saturations: Sequence[float]) -> DataFrame:
     )
 
 
-def media_mix_model(
-    master: DataFrame,
-    daily_totals: DataFrame,
-    holdout_start: date,
-    retentions: Sequence[float] = RETENTIONS,
-    saturations: Sequence[float] = SATURATIONS,
-) -> DataFrame:
-    """Fit ``revenue = scale * effective_spend ** saturation`` and report it per region and channel.
-
-    Carry-over and saturation belong to the channel, the scale to each campaign. So the curve says
-    what happens when running campaigns get more money, not when more campaigns run.
-
-    ``contribution`` is the revenue that the curve explains, and ``contribution_share`` its part of
-    all the region's revenue. ``marginal_roas`` is what one more dollar would earn if the market's
-    spend were raised evenly: budget should move towards the highest. Days from ``holdout_start``
-    on are not learned from; ``holdout_error`` is the absolute error in the campaigns' revenue over
-    those days, as a fraction of it.
-    """
-    days = daily_totals.withColumn("held_out", F.col("date") >= holdout_start)
-    fits = _campaign_fits(_with_effective_spend(days, retentions), saturations)
+def _market_fits(fits: DataFrame, master: DataFrame) -> DataFrame:
+    """``_campaign_fits`` added up per region, channel and candidate curve."""
     fitted = F.isnotnull("scale")
-    candidates = (
+    return (
         fits.join(master.dropna(subset=MARKET).select("campaign_id", *MARKET), "campaign_id")
         .groupBy(*MARKET, "retention", "saturation")
         .agg(
@@ -130,23 +91,46 @@ def media_mix_model(
             sum_where(fitted, "spend_cents").alias("fitted_spend"),
         )
     )
+
+
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """Keep each channel's best curve; among equals, the least saturation and carry-over."""
     curve = Window.partitionBy("channel", "retention", "saturation")
     best = Window.partitionBy("channel").orderBy(F.desc("fit"), F.desc("saturation"), "retention")
-    regional_revenue = F.sum("revenue_cents").over(Window.partitionBy("region"))
     return (
         candidates.withColumn("fit", F.round(F.sum("likelihood").over(curve)))
         .withColumn("place", F.rank().over(best))
         .where("place = 1")
-        .select(
-            *MARKET,
-            "campaigns",
-            to_dollars("spend_cents").alias("spend"),
-            to_dollars("revenue_cents").alias("revenue"),
-            "retention",
-            "saturation",
-            (F.col("explained") / 100).alias("contribution"),
-            ratio("explained", regional_revenue).alias("contribution_share"),
-            (F.col("saturation") * ratio("explained", "fitted_spend")).alias("marginal_roas"),
-            ratio("missed", "tested").alias("holdout_error"),
-        )
+    )
+
+
+def media_mix_model(
+    master: DataFrame,
+    daily_totals: DataFrame,
+    holdout_start: date,
+    retentions: Sequence[float] = RETENTIONS,
+    saturations: Sequence[float] = SATURATIONS,
+) -> DataFrame:
+    """Each channel's curve, and what it means for each region.
+
+    ``contribution`` is the revenue that the curve explains, and ``contribution_share`` its part of
+    all the region's revenue. ``marginal_roas`` is what one more dollar would earn if the market's
+    spend were raised evenly: budget should move towards the highest. Days from ``holdout_start``
+    on are not learned from; ``holdout_error`` is the absolute error in the campaigns' revenue over
+    those days, as a fraction of it.
+    """
+    days = daily_totals.withColumn("held_out", F.col("date") >= holdout_start)
+    fits = _campaign_fits(_with_effective_spend(days, retentions), saturations)
+    regional_revenue = F.sum("revenue_cents").over(Window.partitionBy("region"))
+    return _likeliest(_market_fits(fits, master)).select(
+        *MARKET,
+        "campaigns",
+        to_dollars("spend_cents").alias("spend"),
+        to_dollars("revenue_cents").alias("revenue"),
+        "retention",
+        "saturation",
+        (F.col("explained") / 100).alias("contribution"),
+        ratio("explained", regional_revenue).alias("contribution_share"),
+        (F.col("saturation") * ratio("explained", "fitted_spend")).alias("marginal_roas"),
+        ratio("missed", "tested").alias("holdout_error"),
     )

@@ -12,9 +12,10 @@ from adtally.models import (
     bootstrap,
     clusters,
     early_warning,
+    elasticity,
     factors,
     forecast,
-    response,
+    media_mix,
     uplift,
 )
 from adtally.reports.breakdowns import segment_shares
@@ -54,7 +55,7 @@ def segment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly daily revenue follows daily spend, per channel."""
     warehouse = Warehouse(spark, data_dir)
-    return response.spend_elasticity(warehouse.unflagged_master(), warehouse.daily_totals())
+    return elasticity.spend_elasticity(warehouse.unflagged_master(), warehouse.daily_totals())
 
 
 def media_mix_model(
@@ -63,7 +64,7 @@ def media_mix_model(
     """Each channel's carry-over, saturation and contribution to each region's revenue."""
     warehouse = Warehouse(spark, data_dir)
     master, daily_totals = warehouse.unflagged_master(), warehouse.daily_totals()
-    return response.media_mix_model(master, daily_totals, holdout_start)
+    return media_mix.media_mix_model(master, daily_totals, holdout_start)
 
 
 def campaign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from adtally.changes.history import midnight_states
 from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_dollars
 from adtally.sources.scratch import materialize
 
+_CHANGE = ("campaign_id", "channel", "changed_on", "old_budget", "new_budget")
 _MEASURES = ("spend", "revenue")
 
 
@@ -44,6 +45,21 @@ def _before_and_after(prefix: str) -> list[Column]:
     ]
 
 
+def _changed_campaigns(campaigns: DataFrame, days: DataFrame, window_days: int) -> DataFrame:
+    """The changes that can be measured, with the campaign's own figures around each."""
+    undisturbed = F.datediff("changed_again_on", "changed_on") > window_days
+    measurable = campaigns.where(
+        F.expr("new_budget > 0 AND changed_on BETWEEN earliest_change AND latest_change")
+        & F.coalesce(undisturbed, F.lit(True))
+    )
+    return (
+        days.join(measurable, "campaign_id")
+        .where(F.abs(F.datediff("date", "changed_on")) <= window_days)
+        .groupBy(*_CHANGE)
+        .agg(*_before_and_after(""))
+    )
+
+
 def _control_pools(days: DataFrame, window_days: int) -> DataFrame:
     """Per channel and possible day of change, the unchanged campaigns in flight around it."""
     first = F.greatest("earliest_change", F.date_sub("date", window_days)).alias("first")
@@ -77,18 +93,7 @@ def budget_change_uplift(
         )
         .join(_first_budget_changes(states), "campaign_id", "left")
     )
-    undisturbed = F.datediff("changed_again_on", "changed_on") > window_days
-    changed = campaigns.where(
-        F.expr("new_budget > 0 AND changed_on BETWEEN earliest_change AND latest_change")
-        & F.coalesce(undisturbed, F.lit(True))
-    )
-    change = ["campaign_id", "channel", "changed_on", "old_budget", "new_budget"]
-    treated = (
-        daily_totals.join(changed, "campaign_id")
-        .where(F.abs(F.datediff("date", "changed_on")) <= window_days)
-        .groupBy(change)
-        .agg(*_before_and_after(""))
-    )
+    changes = _changed_campaigns(campaigns, daily_totals, window_days)
     unchanged = daily_totals.join(campaigns.where("changed_on IS NULL"), "campaign_id")
 
     def extra(measure: str) -> Column:
@@ -98,8 +103,8 @@ def budget_change_uplift(
 
     direction = F.when(F.col("new_budget") > F.col("old_budget"), "raised").otherwise("cut")
     pools = _control_pools(unchanged, window_days)
-    return treated.join(pools, ["channel", "changed_on"], "left").select(
-        *change,
+    return changes.join(pools, ["channel", "changed_on"], "left").select(
+        *_CHANGE,
         direction.alias("direction"),
         or_zero("control_days").alias("control_days"),
         to_dollars("revenue_before").alias("revenue_before"),

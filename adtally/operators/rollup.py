@@ -17,15 +17,16 @@ FIGURES = ("impressions", "clicks", "spend_cents", "conversions", "revenue_cents
 MEAN_PARTS = ("ad_rows", "ctr_units", "conversion_rows", "order_value_cents")
 
 _CTR_PLACES = rules.KPI_PLACES["ctr"]
+_ID_WITH_ADS = "campaign_id IS NOT NULL AND impressions > 0"
 
 
 def _as_activity(rows: DataFrame, *kept: str, **measures: str) -> DataFrame:
     columns = (f"bigint({measures.get(name, 0)}) AS {name}" for name in FIGURES + MEAN_PARTS)
-    return rows.where("campaign_id IS NOT NULL").selectExpr("campaign_id", "date", *kept, *columns)
+    return rows.selectExpr("campaign_id", "date", *kept, *columns)
 
 
 def ad_activity(clean_ads: DataFrame, *kept: str) -> DataFrame:
-    """The clean ad rows that have a campaign id, as activity, with any ``kept`` columns."""
+    """Clean ad rows as activity, with any ``kept`` columns."""
     return _as_activity(
         clean_ads,
         *kept,
@@ -38,7 +39,7 @@ def ad_activity(clean_ads: DataFrame, *kept: str) -> DataFrame:
 
 
 def conversion_activity(clean_conversions: DataFrame) -> DataFrame:
-    """The clean conversion rows that have a campaign id, as activity."""
+    """Clean conversion rows as activity."""
     return _as_activity(
         clean_conversions,
         conversions="coalesce(conversions, 0)",
@@ -54,12 +55,13 @@ def stack_activity(clean_ads: DataFrame, clean_conversions: DataFrame) -> DataFr
 
 
 def daily_totals(activity: DataFrame) -> DataFrame:
-    """``FIGURES`` per campaign and day, leaving out undated rows.
+    """``FIGURES`` per campaign and day, leaving out rows without an id or a date.
 
     However many rows a campaign reports, it has at most one here per calendar day, so windows and
     joins by campaign on this frame are free of skew.
     """
-    return activity.where("date IS NOT NULL").groupBy("campaign_id", "date").agg(*sums(*FIGURES))
+    placed = activity.where("campaign_id IS NOT NULL AND date IS NOT NULL")
+    return placed.groupBy("campaign_id", "date").agg(*sums(*FIGURES))
 
 
 def _total_columns() -> dict[str, Column]:
@@ -73,8 +75,8 @@ def _total_columns() -> dict[str, Column]:
 
 
 def as_lifetime_totals(figures: DataFrame) -> DataFrame:
-    """Give summed ``FIGURES`` the master's names and types, keeping the rows that have ads."""
-    return figures.where("impressions > 0").withColumns(_total_columns()).drop(*FIGURES)
+    """Give summed ``FIGURES`` the master's names and types, keeping the ids that have ads."""
+    return figures.where(_ID_WITH_ADS).withColumns(_total_columns()).drop(*FIGURES)
 
 
 def lifetime_totals(activity: DataFrame) -> DataFrame:
@@ -82,24 +84,23 @@ def lifetime_totals(activity: DataFrame) -> DataFrame:
     return as_lifetime_totals(activity.groupBy("campaign_id").agg(*sums(*FIGURES)))
 
 
-def partial_totals(activity: DataFrame) -> DataFrame:
-    """Mergeable totals per campaign and block of 64 days.
+def as_partials(activity: DataFrame) -> DataFrame:
+    """Activity as mergeable partial totals, each for a block of 64 days instead of a date.
 
     The days with ads are the bits of ``day_mask``, so distinct days are counted exactly without
     carrying a row per campaign-day, and partials of separate loads can be merged.
     """
-    blocks = activity.withColumns(
+    return activity.withColumns(
         {
             "day_block": F.expr("shiftright(unix_date(date), 6)"),
             "day_mask": F.expr("shiftleft(ad_rows, pmod(unix_date(date), 64))"),
         }
-    )
-    return merge_partials(blocks)
+    ).drop("date")
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine stacked ``partial_totals`` into one row per campaign and block."""
-    return partials.groupBy("campaign_id", "day_block").agg(
+def merge_partials(partials: DataFrame, *apart: str) -> DataFrame:
+    """Combine partials into one row per campaign, block and value of any ``apart`` columns."""
+    return partials.groupBy("campaign_id", "day_block", *apart).agg(
         F.bit_or("day_mask").alias("day_mask"), *sums(*FIGURES, *MEAN_PARTS)
     )
 
@@ -114,7 +115,7 @@ def finish_rollup(partials: DataFrame) -> DataFrame:
     return (
         partials.groupBy("campaign_id")
         .agg(*sums(*FIGURES, *MEAN_PARTS), active_days.alias("active_days"))
-        .where("ad_rows > 0")
+        .where(_ID_WITH_ADS)
         .withColumns(_total_columns() | means)
         .select(
             "campaign_id",
@@ -135,7 +136,7 @@ def campaign_rollup(activity: DataFrame) -> DataFrame:
 
     A campaign without conversion rows has zero conversions and revenue but no order value.
     """
-    return finish_rollup(partial_totals(activity))
+    return finish_rollup(merge_partials(as_partials(activity)))
 
 
 def ad_rollup(clean_ads: DataFrame) -> DataFrame:
@@ -149,6 +150,7 @@ def conversion_rollup(clean_conversions: DataFrame) -> DataFrame:
     order_value = ratio(F.sum("order_value_cents"), F.count("*") * 100)
     return (
         conversion_activity(clean_conversions)
+        .where("campaign_id IS NOT NULL")
         .groupBy("campaign_id")
         .agg(
             F.sum("conversions").alias("total_conversions"),

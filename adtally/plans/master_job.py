@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.numeric import or_zero, sum_where
 from adtally.operators import cleaning, master, rollup
 from adtally.operators.classification import is_underperformer
-from adtally.operators.profiling import Shape, ShapeMeter, measure
+from adtally.operators.profiling import Shape, measure
 from adtally.operators.validation import ValidationError
 from adtally.plans.publishing import publish_master
 from adtally.sources.csv_files import read_sources
@@ -18,13 +19,6 @@ from adtally.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-# The sources that the master is built from. The segments are only read and counted.
-_CLEANERS = {
-    "campaigns": cleaning.clean_campaigns,
-    "ad_performance": cleaning.clean_ads,
-    "daily_conversions": cleaning.clean_conversions,
-}
-
 
 @dataclass(frozen=True)
 class MasterRun:
@@ -41,26 +35,58 @@ class MasterRun:
     checks: DataFrame
 
 
+def _extract_campaigns(source: DataFrame) -> tuple[DataFrame, dict[str, Shape]]:
+    stored = materialize(source)
+    funded = cleaning.clean_campaigns(stored)
+    rows, funded_rows = stored.agg(F.count("*"), F.count_if(cleaning.is_funded())).first()
+    return funded, {
+        "campaigns": Shape(rows, len(source.columns)),
+        "clean_campaigns": Shape(funded_rows, len(funded.columns)),
+    }
+
+
+def _extract_totals(ads: DataFrame, conversions: DataFrame) -> tuple[DataFrame, dict[str, Shape]]:
+    """Roll the feeds up and count them, all in one pass.
+
+    The ad rows that cleaning drops are summed apart instead of being filtered out. So they are
+    counted, and an unreadable value among them still comes to light.
+    """
+    judged = ads.withColumns({"ctr": cleaning.daily_ctr(), "dropped": cleaning.ad_drop_reason()})
+    activity = rollup.ad_activity(judged, "dropped").unionByName(
+        rollup.conversion_activity(cleaning.clean_conversions(conversions)),
+        allowMissingColumns=True,
+    )
+    partials = materialize(rollup.merge_partials(rollup.as_partials(activity), "dropped"))
+    kept = F.isnull("dropped")
+    ad_rows, clean_ad_rows, conversion_rows = partials.agg(
+        or_zero(F.sum("ad_rows")), sum_where(kept, "ad_rows"), or_zero(F.sum("conversion_rows"))
+    ).first()
+    return rollup.finish_rollup(partials.where(kept)), {
+        "ad_performance": Shape(ad_rows, len(ads.columns)),
+        "clean_ads": Shape(clean_ad_rows, len(cleaning.clean_ads(ads).columns)),
+        "daily_conversions": Shape(conversion_rows, len(conversions.columns)),
+        "clean_conversions": Shape(conversion_rows, len(conversions.columns)),
+    }
+
+
 def build_and_publish(
     sources: Mapping[str, DataFrame], output: VersionedFolder, *, strict: bool = False
 ) -> MasterRun:
-    """Run the job on frames named as in ``schemas.SOURCES``. Each daily source is read once.
+    """Run the job on frames named as in ``schemas.SOURCES``, reading each of them once.
 
-    By default, campaigns that would fail a check are published in a quarantine list instead of the
-    master. With ``strict`` they raise ``ValidationError``, and the earlier master stays in place.
+    The segments are only counted, and may be left out. By default, campaigns that would fail a
+    check are published in a quarantine list instead of the master. With ``strict`` they raise
+    ``ValidationError``, and the earlier master stays in place.
     """
-    meter = ShapeMeter()
-    campaigns, ads, conversions = (
-        meter.watch(clean.__name__, clean(meter.watch(name, sources[name])))
-        for name, clean in _CLEANERS.items()
-    )
-    totals = rollup.campaign_rollup(rollup.stack_activity(ads, conversions))
-    screened = materialize(master.screen_campaigns(materialize(campaigns), totals))
-    unused = {name: measure(source) for name, source in sources.items() if name not in _CLEANERS}
-    shapes = meter.shapes() | unused
+    campaigns, shapes = _extract_campaigns(sources["campaigns"])
+    if "audience_segments" in sources:
+        shapes["audience_segments"] = measure(sources["audience_segments"])
+    totals, feed_shapes = _extract_totals(sources["ad_performance"], sources["daily_conversions"])
+    shapes |= feed_shapes
     for name, shape in shapes.items():
         log.info("%s: %d rows, %d columns", name, *shape)
 
+    screened = materialize(master.screen_campaigns(campaigns, totals))
     if strict:
         published, set_aside = master.classify(screened.drop("reason")), None
     else:

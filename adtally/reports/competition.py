@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.numeric import sum_where, to_cents, to_dollars
 from adtally.operators.joins import lookup
-from adtally.reports.standings import MARKET
+from adtally.sources.schemas import MARKET
 
 _FLIGHT = [*MARKET, "start_date", "end_date"]
 

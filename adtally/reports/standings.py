@@ -13,8 +13,7 @@ from adtally.operators.classification import (
 )
 from adtally.operators.joins import join_null_safe
 from adtally.operators.ordering import running_totals, tile_of
-
-MARKET = ["region", "channel"]
+from adtally.sources.schemas import MARKET
 
 
 def roas_quartiles(master: DataFrame, tiles: int = 4) -> DataFrame:

@@ -5,17 +5,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
+from adtally.session import run_concurrently
 from adtally.sources import schemas
+from adtally.sources.filesystem import list_names
 
 # The marks that stand for a missing value.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
-# Where each source lies in the source folder. A match may be a file or a folder of parts.
-SOURCE_PATTERNS = {
-    "campaigns": "*campaigns.csv",
-    "ad_performance": "*ad_performance.csv",
-    "daily_conversions": "*conversions.csv",
-    "audience_segments": "*segments.csv",
+# How the names of each source's files end. A name may also be a folder of parts.
+SOURCE_ENDINGS = {
+    "campaigns": "campaigns.csv",
+    "ad_performance": "ad_performance.csv",
+    "daily_conversions": "conversions.csv",
+    "audience_segments": "segments.csv",
 }
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces are data.
@@ -65,7 +67,7 @@ def _parse(field: StructField, date_format: str | None) -> Column:
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType,
     *,
     multiline: bool = True,
@@ -97,8 +99,11 @@ def read_csv(
 
 def read_source(spark: SparkSession, source_dir: str, name: str, **options) -> DataFrame:
     """Read one of ``schemas.SOURCES`` from the source folder, with the options of ``read_csv``."""
-    path = f"{source_dir}/{SOURCE_PATTERNS[name]}"
-    return read_csv(spark, path, schemas.SOURCES[name], **options)
+    ending, entries = SOURCE_ENDINGS[name], list_names(spark, source_dir)
+    paths = [f"{source_dir}/{entry}" for entry in entries if entry.endswith(ending)]
+    if not paths:
+        raise SourceError(f"{source_dir} holds no *{ending}")
+    return read_csv(spark, paths, schemas.SOURCES[name], **options)
 
 
 def read_sources(
@@ -114,12 +119,12 @@ def read_sources(
     lets many tasks share one large file.
     """
     splittable = ("ad_performance", "daily_conversions") if split_daily_files else ()
-    return {
-        name: read_source(
-            spark, source_dir, name, multiline=name not in splittable, date_format=date_format
-        )
-        for name in schemas.SOURCES
-    }
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        options = {"multiline": name not in splittable, "date_format": date_format}
+        return name, read_source(spark, source_dir, name, **options)
+
+    return dict(run_concurrently(spark, read, schemas.SOURCES))
 
 
 def write_csv(frame: DataFrame, path: str, rows_per_file: int = 500_000) -> None:

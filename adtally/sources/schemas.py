@@ -55,6 +55,9 @@ SEGMENTS = record(campaign_id=TEXT, segment=TEXT, audience_size=COUNT, targeted_
 # What describes a campaign, besides its id.
 CAMPAIGN_ATTRIBUTES = tuple(CAMPAIGNS.names[1:])
 
+# A market is a channel in a region.
+MARKET = ["region", "channel"]
+
 # The four CSV sources of the master job.
 SOURCES = {
     "campaigns": CAMPAIGNS,

@@ -19,7 +19,7 @@ def test_from_sources_to_both_report_packs_and_ad_hoc_sql(spark, tmp_path, capsy
     summary = read_report(spark, analysis, "executive_summary")
     assert rows_of(summary) == [("Email", "Display", "Upsell", 1, 100)]
     assert main(["sql", master, "SELECT max(roas) FROM campaign_master"]) == 0
-    assert "|4.00 " in capsys.readouterr().out
+    assert "|4.0 " in capsys.readouterr().out
 
 
 def test_a_failed_check_is_named_and_gives_a_failing_status(spark, tmp_path, caplog):

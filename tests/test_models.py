@@ -14,10 +14,11 @@ from adtally.models import (
     bootstrap,
     clusters,
     early_warning,
+    elasticity,
     factors,
     forecast,
+    media_mix,
     queries,
-    response,
     uplift,
 )
 from adtally.reports.breakdowns import segment_shares
@@ -163,7 +164,7 @@ def test_elasticity_ignores_each_campaigns_own_level(make):
     ]
     steady = [{"campaign_id": "C002", "spend_cents": 70, "revenue_cents": n} for n in (1, 2, 3)]
     campaigns = make.master({}, {}, {"channel": None})
-    found = response.spend_elasticity(campaigns, make.daily_totals(*days, *steady))
+    found = elasticity.spend_elasticity(campaigns, make.daily_totals(*days, *steady))
     assert_same_rows(rows_of(found), [("Email", 2, 10, 0.5), (None, 1, 3, None)])
 
 
@@ -176,7 +177,7 @@ def test_the_media_mix_model_recovers_planted_curves(make):
     random, days = np.random.default_rng(1), []
     for number, (_, _, retention, saturation, scale) in enumerate(planted):
         spends = random.integers(0, 900, 90) * (random.random(90) > 0.2)
-        weights = retention ** np.arange(response.CARRY_OVER_DAYS + 1)
+        weights = retention ** np.arange(media_mix.CARRY_OVER_DAYS + 1)
         revenues = scale * np.convolve(spends, weights / weights.sum()) ** saturation
         days += [
             {"campaign_id": f"C{number:03d}", "date": day(n)}
@@ -185,7 +186,7 @@ def test_the_media_mix_model_recovers_planted_curves(make):
             if spend or n % 2
         ]
     campaigns = make.master(*({"region": row[0], "channel": row[1]} for row in planted))
-    fit = response.media_mix_model(campaigns, make.daily_totals(*days), day(70)).collect()
+    fit = media_mix.media_mix_model(campaigns, make.daily_totals(*days), day(70)).collect()
     curves = {(row.region, row.channel, row.retention, row.saturation) for row in fit}
     assert curves == {row[:4] for row in planted}
     assert all(row.holdout_error < 1e-4 for row in fit)
