@@ -47,7 +47,7 @@ def _is_record() -> Column:
     return (F.col("line_no") != 1) & F.isnotnull("line_text") & ~F.col("line_text").isin("", "\r")
 
 
-def _valid_headers(lines: DataFrame, kinds: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _headers(lines: DataFrame, kinds: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per file, the kind that its header declares and the position of each column in it."""
     names = F.split(F.regexp_replace(_content(), "\\A\ufeff", ""), ",")
     matches = (
@@ -115,7 +115,7 @@ def parse_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
     kinds = [kind] if kind else list(KINDS)
     types = {field.name: field.dataType for name in kinds for field in KINDS[name]}
     wanted = lines.where(F.col("source_kind") == kind) if kind else lines
-    rows = lookup(wanted, _valid_headers(lines, kinds, list(types)), "file_name")
+    rows = lookup(wanted, _headers(lines, kinds, list(types)), "file_name")
     rows = rows.withColumns({"is_record": _is_record(), "content": _content()})
     rows = _computed_once(rows, {"fields": _fields()})
     rows = _computed_once(rows, {f"{name}_text": _field_text(name) for name in types})

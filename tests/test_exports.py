@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -54,6 +55,15 @@ def test_the_first_fault_is_named(make):
     assert dict(rows_of(rejects, "line_text", "reason")) == reasons
 
 
+def test_every_short_arrangement_of_quotes_and_commas_is_read_correctly(make):
+    starts = ("".join(chars) for size in range(8) for chars in product('",a', repeat=size))
+    header = "campaign_id,segment,audience_size,targeted_spend"
+    lines = make.lines(*export_file("f", "segments", header, *(f"{text},1,2" for text in starts)))
+    typed, rejected = judge_lines(rows_of(lines))
+    assert_same_rows(rows_of(parsing.typed_rows(lines, "segments")), typed["segments"])
+    assert_same_rows(rows_of(parsing.rejected_lines(lines)), rejected)
+
+
 def test_a_very_long_quoted_field_is_read_whole(make):
     line = '"' + 'a,""' * 100_000 + '",2025-01-01,7.0,"NA",999999999.995\r'
     rows = parsing.typed_rows(make.lines(*export_file("f", "ads", AD_HEADER, line)), "ads")
