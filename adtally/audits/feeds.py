@@ -11,15 +11,12 @@ from adtally.sources import schemas
 ORDER_VALUE_TOLERANCE_CENTS = 1
 
 
-def repeated_fact_rows(ads: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Per feed and campaign, the surplus from raw rows that differ only in when they arrived."""
-    content = dict.fromkeys(schemas.ADS.names + schemas.CONVERSIONS.names)
-    copies, cents = F.col("count"), F.col("cents")
+def _surplus(feed: DataFrame, name: str, content: list[str], money: str) -> DataFrame:
+    copies, cents = F.col("count"), to_cents(money)
     return (
-        stack_money(ads, conversions)
-        .groupBy("source_name", *content, "cents")
+        feed.groupBy(content)
         .count()
-        .groupBy("source_name", "campaign_id")
+        .groupBy(F.lit(name).alias("source_name"), "campaign_id")
         .agg(
             F.sum(copies).alias("row_count"),
             F.sum(copies - 1).alias("surplus_rows"),
@@ -30,6 +27,13 @@ def repeated_fact_rows(ads: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
+def repeated_fact_rows(ads: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per feed and campaign, the surplus from raw rows that differ only in when they arrived."""
+    return _surplus(ads, "ads", schemas.ADS.names, "spend_usd").unionByName(
+        _surplus(conversions, "conversions", schemas.CONVERSIONS.names, "revenue_usd")
+    )
+
+
 def late_arrival_profile(clean_ads: DataFrame, clean_conversions: DataFrame) -> DataFrame:
     """Rows and money per feed and days of delay, with the share that has arrived by then."""
     delay = F.datediff(F.col("received_at").cast("date"), "date")

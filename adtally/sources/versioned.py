@@ -68,7 +68,8 @@ class VersionedFolder:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         earlier = self._commits()
-        name = f"{len(earlier) + 1:08d}-{uuid4().hex[:12]}-{label}"
+        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
+        name = f"{number:08d}-{uuid4().hex[:12]}-{label}"
         yield f"{self.root}/{name}"
         if self._commits() != earlier:
             raise ConcurrentWriteError(f"{self.root} changed during the write")
