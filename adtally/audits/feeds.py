@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.audits.money import stack_money
-from adtally.functions.numeric import MONEY, ratio, to_cents, to_dollars
+from adtally.functions.numeric import MONEY, or_zero, ratio, to_cents, to_dollars
 from adtally.sources import schemas
 
 # A reported order value may differ from the computed one by this much.
@@ -12,7 +12,7 @@ ORDER_VALUE_TOLERANCE_CENTS = 1
 
 
 def _surplus(feed: DataFrame, name: str, content: list[str], money: str) -> DataFrame:
-    copies, cents = F.col("count"), to_cents(money)
+    copies, cents = F.col("count"), or_zero(to_cents(money))
     return (
         feed.groupBy(content)
         .count()

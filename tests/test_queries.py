@@ -1,5 +1,7 @@
 """Every query against its SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from adtally.catalog import QUERIES
@@ -9,22 +11,38 @@ from tests.support.compare import assert_matches_sql
 WITH_SQL = [name for name in QUERIES if has_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if not has_sql(name)]
 
+# The awkward tables are queried with settings that a cluster might have and a laptop would not.
+UNUSUAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Santiago",
+}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_for(name), sample_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, running several at a time since each keeps only one core busy."""
+    unusual = spark.newSession()
+    for key, value in UNUSUAL_SETTINGS.items():
+        unusual.conf.set(key, value)
+    setups = {"sample": (spark, sample_dir), "odd": (unusual, odd_dir), "empty": (spark, empty_dir)}
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_on_odd_rows_in_an_unusual_session(spark, odd_dir, settings, name):
-    settings({"spark.sql.session.timeZone": "America/Santiago", "spark.sql.ansi.enabled": "false"})
-    assert_matches_sql(QUERIES[name](spark, odd_dir), sql_for(name), odd_dir)
+    def compare(name, tables):
+        session, data_dir = setups[tables]
+        assert_matches_sql(QUERIES[name](session, data_dir), sql_for(name), data_dir)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = (item.callspec.params for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_for(name), empty_dir)
+def test_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
