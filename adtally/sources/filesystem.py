@@ -39,11 +39,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small UTF-8 file, failing if it exists."""
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
+    """Create a small file, failing if it exists. Text is written as UTF-8."""
     storage, location = _locate(spark, path)
     with closing(storage.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 class TemporaryFolder:

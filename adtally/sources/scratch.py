@@ -34,6 +34,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def application_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``scratch_folder``, but it always lasts as long as the application."""
+    return TemporaryFolder(spark, _shared_root(spark), purpose).path
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that this thread makes in the block as soon as the block ends.
@@ -45,7 +50,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame now, store it as Parquet and return a scan of the files.
 
     For results that are read more than once. Unlike a cache it holds no executor memory and is not
@@ -53,5 +58,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
