@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators import rollup
 from adtally.operators.cleaning import clean_ads, clean_conversions
 from adtally.sources import schemas
-from adtally.sources.versioned import SnapshotTable
+from adtally.sources.versioned import LogTable
 
 _PARTIALS = schemas.record(
     campaign_id=schemas.TEXT,
@@ -18,7 +18,7 @@ class RollupStore:
     """Stored partial totals. A load and the record of it are committed together."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = SnapshotTable(spark, root, _PARTIALS)
+        self._table = LogTable(spark, root, _PARTIALS, rollup.merge_partials)
 
     def applied_loads(self) -> list[str]:
         """The names of the loads merged so far, in order."""
@@ -29,8 +29,7 @@ class RollupStore:
         if load_name in self.applied_loads():
             return False
         activity = rollup.stack_activity(clean_ads(ads), clean_conversions(conversions))
-        partials = self._table.read().unionByName(rollup.as_partials(activity))
-        self._table.replace(rollup.merge_partials(partials), load_name)
+        self._table.add(rollup.merge_partials(rollup.as_partials(activity)), load_name)
         return True
 
     def read(self) -> DataFrame:

@@ -9,6 +9,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,6 +23,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, rather than a folder or nothing, is there."""
+    storage, location = _locate(spark, path)
+    return storage.isFile(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use, on the same storage."""
+    storage, location = _locate(spark, target)
+    storage.mkdirs(location.getParent())
+    if storage.exists(location) or not storage.rename(_locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     storage, location = _locate(spark, folder)
@@ -46,6 +62,21 @@ def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> No
         stream.write(content.encode() if isinstance(content, str) else content)
 
 
+def unique_folder(parent: str, prefix: str, suffix: str) -> str:
+    """The path for a new folder, which ``remove_if_own`` will know as this process's own."""
+    path = f"{parent}/{prefix}-{uuid4().hex[:12]}-{suffix}"
+    _own_folders.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, folder: str, entry: str = "") -> None:
+    """Remove a ``unique_folder`` of this process, or one entry in it; leave any other alone."""
+    if folder in _own_folders:
+        storage, location = _locate(spark, f"{folder}/{entry}")
+        storage.delete(location, True)
+        _own_folders.remove(folder)
+
+
 class TemporaryFolder:
     """A newly made folder with a unique name, removed when the application ends at the latest."""
 

@@ -7,21 +7,28 @@ empty marker file of the same name appears, which is atomic on object stores too
     <root>/00000001-<token>-<label>/...
     <root>/_commits/00000001-<token>-<label>
 
-Nothing is ever deleted or changed in place. Each root takes one writer at a time.
+Nothing is changed in place, or removed unless asked for. Each root takes one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.functions.numeric import or_zero
-from adtally.sources.filesystem import create_file, exists, list_names, read_text
+from adtally.sources.filesystem import (
+    create_file,
+    exists,
+    list_names,
+    read_text,
+    remove_if_own,
+    unique_folder,
+)
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]+")
 _MONTH_INDEX = "_months.json"
@@ -34,6 +41,9 @@ class ConcurrentWriteError(RuntimeError):
 class VersionedFolder:
     """A folder whose contents change only by whole, labelled versions."""
 
+    # The entry of a version that may go once the version is obsolete; by default, all of it.
+    _EXPIRING = ""
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -69,11 +79,33 @@ class VersionedFolder:
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
         earlier = self._commits()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-        name = f"{number:08d}-{uuid4().hex[:12]}-{label}"
-        yield f"{self.root}/{name}"
+        path = unique_folder(self.root, f"{number:08d}", label)
+        yield path
         if self._commits() != earlier:
             raise ConcurrentWriteError(f"{self.root} changed during the write")
-        create_file(self.spark, f"{self.root}/_commits/{name}")
+        create_file(self.spark, f"{self.root}/_commits/{path.rpartition('/')[2]}")
+
+    def _needed(self, versions: list[str]) -> list[str]:
+        """The versions whose files a reader of the last one opens."""
+        return versions[-1:]
+
+    def _superseded(self, keep: int) -> list[str]:
+        if keep < 1:
+            raise ValueError("at least the current version must be kept")
+        versions = self.versions()
+        kept = range(len(versions))[-keep:]
+        needed = {path for last in kept for path in self._needed(versions[: last + 1])}
+        return [path for path in versions if path not in needed]
+
+    def obsolete(self, keep: int = 2) -> list[str]:
+        """The folders that no reader of the ``keep`` newest versions needs: safe to remove."""
+        paths = (f"{version}/{self._EXPIRING}".rstrip("/") for version in self._superseded(keep))
+        return [path for path in paths if exists(self.spark, path)]
+
+    def expire(self, keep: int = 2) -> None:
+        """Remove those ``obsolete`` folders that this process wrote. Earlier runs' are left."""
+        for version in self._superseded(keep):
+            remove_if_own(self.spark, version, self._EXPIRING)
 
 
 class _Table(VersionedFolder):
@@ -102,6 +134,53 @@ def publish_snapshot(rows: DataFrame, root: str) -> DataFrame:
     return table.read()
 
 
+class LogTable(_Table):
+    """A Parquet table to which a write adds only its changes, however large the table is.
+
+    ``fold`` reduces stacked changes, numbered by ``change_no``, to the current rows. After
+    ``max_changes`` writes the folded rows are stored instead, so reads never stack more than that.
+    """
+
+    _EXPIRING = "rows"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame],
+        max_changes: int = 20,
+    ) -> None:
+        super().__init__(spark, root, schema)
+        self._fold, self._max_changes = fold, max_changes
+
+    def _needed(self, versions: list[str]) -> list[str]:
+        newest_first = reversed(range(len(versions)))
+        folded = (at for at in newest_first if exists(self.spark, f"{versions[at]}/_folded"))
+        return versions[next(folded, 0) :]
+
+    def _folded(self, versions: list[str], newest: DataFrame) -> DataFrame:
+        stored = (read_parquet(self.spark, self.schema, [f"{path}/rows"]) for path in versions)
+        numbered = enumerate([*stored, newest])
+        changes = (rows.withColumn("change_no", F.lit(number)) for number, rows in numbered)
+        return self._fold(reduce(DataFrame.unionByName, changes)).select(self.schema.names)
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first write."""
+        nothing = read_parquet(self.spark, self.schema, [])
+        return self._folded(self._needed(self.versions()), nothing)
+
+    def add(self, changes: DataFrame, label: str = "run", **beside: DataFrame) -> None:
+        """Commit changes, together with any other frames, which ``parts`` finds by their names."""
+        rows, unfolded = changes.select(self.schema.names), self._needed(self.versions())
+        with self.new_version(label) as path:
+            if len(unfolded) >= self._max_changes:
+                rows = self._folded(unfolded, rows)
+                create_file(self.spark, f"{path}/_folded")
+            for name, frame in {"rows": rows, **beside}.items():
+                frame.write.parquet(f"{path}/{name}")
+
+
 class MonthlyTable(_Table):
     """A Parquet table of rows with a ``date``, in which a write touches only the months it holds.
 
@@ -109,34 +188,42 @@ class MonthlyTable(_Table):
     Each version's ``_months.json`` names the folders, old and new, that make up each month.
     """
 
-    def _folders(self) -> dict[int, list[str]]:
-        index = self.parts(_MONTH_INDEX, newest_only=True)
-        folders = json.loads(read_text(self.spark, index[0])) if index else {}
-        return {int(month): names for month, names in folders.items()}
+    def _folders(self, versions: list[str]) -> dict[int, list[str]]:
+        index = read_text(self.spark, f"{versions[-1]}/{_MONTH_INDEX}") if versions else "{}"
+        return {int(month): names for month, names in json.loads(index).items()}
+
+    def _needed(self, versions: list[str]) -> list[str]:
+        months = (name for names in self._folders(versions).values() for name in names)
+        return [*versions[-1:], *(f"{self.root}/{name.partition('/')[0]}" for name in months)]
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows of all months, or of those given as by ``months_of``."""
         paths = [
             f"{self.root}/{name}"
-            for month, names in self._folders().items()
+            for month, names in self._folders(self.versions()).items()
             if months is None or month in months
             for name in names
         ]
         return read_parquet(self.spark, self.schema, paths)
 
-    def replace_months(self, rows: DataFrame, label: str = "run") -> None:
-        """Make ``rows`` the contents of every month that occurs in them."""
-        self._write(rows, label, keep_earlier=False)
+    def replace_months(
+        self, rows: DataFrame, label: str = "run", also: Collection[int] = ()
+    ) -> None:
+        """Make ``rows`` the contents of every month that occurs in them, and ``also`` of these."""
+        self._write(rows, label, keep_earlier=False, emptied=also)
 
     def append(self, rows: DataFrame, label: str = "run") -> None:
         """Add the rows to their months."""
-        self._write(rows, label, keep_earlier=True)
+        self._write(rows, label, keep_earlier=True, emptied=())
 
-    def _write(self, rows: DataFrame, label: str, *, keep_earlier: bool) -> None:
+    def _write(
+        self, rows: DataFrame, label: str, *, keep_earlier: bool, emptied: Collection[int]
+    ) -> None:
         by_month = rows.select(*self.schema.names, _month_number().alias("month"))
         with self.new_version(label) as path:
             by_month.write.partitionBy("month").parquet(path)
-            folders, version = self._folders(), path.removeprefix(f"{self.root}/")
+            folders = self._folders(self.versions()) | {month: [] for month in emptied}
+            version = path.removeprefix(f"{self.root}/")
             for name in list_names(self.spark, path):
                 if name.startswith("month="):
                     month = int(name.removeprefix("month="))
