@@ -112,10 +112,12 @@ def run_master_job(
     return build_and_publish(sources, VersionedFolder(spark, output_dir), strict=strict)
 
 
-def strict_run_report(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+def strict_run_report(
+    spark: SparkSession, source_dir: str, output_dir: str, **options
+) -> DataFrame:
     """Run the strict job and report its six checks, passed or failed, with the ``rows_written``."""
     try:
-        run = run_master_job(spark, source_dir, output_dir, strict=True)
+        run = run_master_job(spark, source_dir, output_dir, strict=True, **options)
         checks, written = run.checks, run.shapes["master"].rows
     except ValidationError as failure:
         log.warning("the master was not replaced; %s", failure)

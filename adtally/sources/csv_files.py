@@ -1,7 +1,7 @@
 """Headed CSV files with a declared schema, read strictly and written without loss."""
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
@@ -33,7 +33,14 @@ _DIALECT = {
 _READING = {**_DIALECT, "nullValue": "\uffff"}
 
 # Every file's header must match the schema, and every record must be well-formed.
-_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+
+# RFC 4180 fields, quoted or bare. Possessive matching keeps long ones off the stack.
+QUOTED_TEXT, BARE_TEXT = '[^"]*+(?:""[^"]*+)*+', '[^",]*+'
+_FIELD = f'(?:"{QUOTED_TEXT}"|{BARE_TEXT})'
+WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
+ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 class SourceError(ValueError):
@@ -55,6 +62,9 @@ def _parse(field: StructField, date_format: str | None) -> Column:
     text, declared = f"`{field.name}`", field.dataType.simpleString()
     if isinstance(field.dataType, DateType) and date_format:
         value = F.try_to_date(text, date_format)
+    elif isinstance(field.dataType, DateType):
+        # A cast alone would take a bare number for a year, and overlook text after the day.
+        value = F.when(F.col(text).rlike(ISO_DATE), F.col(text).try_cast(declared))
     elif isinstance(field.dataType, IntegralType):
         # Tools without nullable integers write a count of seven as 7.0.
         digits = f"if(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
@@ -65,36 +75,46 @@ def _parse(field: StructField, date_format: str | None) -> Column:
     return F.when(holds_value(text), F.coalesce(value, refusal))
 
 
+def _strict_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).options(**_READING, **_STRICT)
+
+
+def _read_fields(spark: SparkSession, path: str | list[str], header: list[str]) -> DataFrame:
+    """All fields as text, with every file shared among tasks unless a record in it spans lines.
+
+    A task that starts in mid-file cannot tell whether it is inside quotes, so such a file must be
+    read from its beginning. A parallel scan of the raw lines finds them.
+    """
+    line, file = F.col("value"), F.col("_metadata.file_path")
+    partial = spark.read.text(path).where(line.contains('"') & ~line.rlike(WHOLE_RECORD))
+    # No more names than Spark has already listed in order to plan the scan.
+    unsplittable = [name for (name,) in partial.select(file).distinct().collect()]
+    as_text = schemas.record(**dict.fromkeys(header, schemas.TEXT))
+    in_splits = _strict_reader(spark, as_text).csv(path)
+    if not unsplittable:
+        return in_splits
+    whole = _strict_reader(spark, as_text).csv(path, multiLine=True).where(file.isin(unsplittable))
+    return in_splits.where(~file.isin(unsplittable)).union(whole)
+
+
 def read_csv(
-    spark: SparkSession,
-    path: str | list[str],
-    schema: StructType,
-    *,
-    multiline: bool = True,
-    date_format: str | None = None,
+    spark: SparkSession, path: str | list[str], schema: StructType, date_format: str | None = None
 ) -> DataFrame:
     """Read the declared columns, by header name, from files that share one header.
 
     A missing file or column raises ``SourceError`` at once; a malformed record or an unreadable
-    date or number fails the job that reads it. Text is returned as written, ``NA`` included.
-
-    Args:
-        multiline: Allow line breaks inside quoted values. Spark then reads each file in one task,
-            so turn it off for very large single files that hold none.
-        date_format: A Spark datetime pattern, for dates that are not in ISO form.
+    date or number fails the job that reads it. Text is returned as written, ``NA`` and quoted line
+    breaks included. Dates must be ``yyyy-MM-dd``, unless ``date_format`` gives a Spark pattern.
     """
-    options = {**_READING, "multiLine": multiline}
     try:
-        header = spark.read.csv(path, **options).columns
+        header = spark.read.csv(path, multiLine=True, **_READING).columns
     except AnalysisException as error:
         raise SourceError(f"no readable CSV at {path}") from error
     absent = [name for name in schema.names if name not in header]
     if absent:
         raise SourceError(f"{path} lacks the column(s) {', '.join(absent)}")
-    as_text = schemas.record(**dict.fromkeys(header, schemas.TEXT))
-    fields = spark.read.csv(path, schema=as_text, **options, **_STRICT)
     typed = {field.name: _parse(field, date_format) for field in schema if _is_typed(field)}
-    return fields.select(schema.names).withColumns(typed)
+    return _read_fields(spark, path, header).select(schema.names).withColumns(typed)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, **options) -> DataFrame:
@@ -106,22 +126,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str, **options) -> D
     return read_csv(spark, paths, schemas.SOURCES[name], **options)
 
 
-def read_sources(
-    spark: SparkSession,
-    source_dir: str,
-    *,
-    split_daily_files: bool = False,
-    date_format: str | None = None,
-) -> dict[str, DataFrame]:
-    """Read all four sources.
-
-    ``split_daily_files`` declares that no value in the two daily sources holds a line break, which
-    lets many tasks share one large file.
-    """
-    splittable = ("ad_performance", "daily_conversions") if split_daily_files else ()
+def read_sources(spark: SparkSession, source_dir: str, **options) -> dict[str, DataFrame]:
+    """Read all four sources, with the options of ``read_csv``."""
 
     def read(name: str) -> tuple[str, DataFrame]:
-        options = {"multiline": name not in splittable, "date_format": date_format}
         return name, read_source(spark, source_dir, name, **options)
 
     return dict(run_concurrently(spark, read, schemas.SOURCES))
@@ -138,4 +146,4 @@ def write_csv(frame: DataFrame, path: str, rows_per_file: int = 500_000) -> None
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``write_csv`` wrote: faster than ``read_csv``, but without its leniency."""
-    return spark.read.csv(path, schema=schema, multiLine=True, **_READING, **_STRICT)
+    return _strict_reader(spark, schema).csv(path, multiLine=True)

@@ -6,13 +6,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from adtally.sources import schemas
+from adtally.sources import filesystem, schemas
 from adtally.sources.csv_files import SourceError, read_csv, read_written_csv, write_csv
 from adtally.sources.filesystem import exists
 from adtally.sources.scratch import materialize, scratch_folder, scratch_scope
 from adtally.sources.versioned import (
     ConcurrentWriteError,
+    LogTable,
     MonthlyTable,
     SnapshotTable,
     VersionedFolder,
@@ -37,13 +39,23 @@ def test_any_text_survives_a_round_trip(spark, make, tmp_path, reader):
     assert_same_rows(rows_of(read), rows_of(rows))
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_bind_by_name_and_numbers_may_come_from_pandas(spark, tmp_path, multiline):
-    text = "\ufeffspend_usd,note,clicks,impressions,date,campaign_id\r\n7.110000001,x,7.0,NA,,A\r\n"
-    rows = read_ads(spark, tmp_path, text, multiline=multiline)
+@pytest.mark.parametrize("note", ["x", '"two\r\nlines"'])
+def test_columns_bind_by_name_and_numbers_may_come_from_pandas(spark, tmp_path, note):
+    header = "\ufeffspend_usd,note,clicks,impressions,date,campaign_id\r\n"
+    rows = read_ads(spark, tmp_path, f"{header}7.110000001,{note},7.0,NA,,A\r\n")
     assert rows == [("A", None, None, 7, Decimal("7.11"))]
 
 
+def test_one_large_file_is_shared_among_tasks_and_line_breaks_survive(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4000"})
+    (tmp_path / "plain.csv").write_text(AD_HEADER + '"a,""b",,1,1,1\n' * 2000)
+    (tmp_path / "100% broken.csv").write_text(AD_HEADER + '"c\nd",,1,1,1\n' * 2000)
+    ads = read_csv(spark, str(tmp_path), schemas.ADS)
+    tasks = ads.selectExpr("campaign_id", "spark_partition_id() AS task").groupBy("campaign_id")
+    found = rows_of(tasks.agg(F.count("*"), F.count_distinct("task") > 5))
+    assert_same_rows(found, [('a,"b', 2000, True), ("c\nd", 2000, False)])
+
+
 def test_a_master_that_pandas_wrote_can_be_read(spark, make, tmp_path):
     master = make.master({"flag_low_ctr": True, "cpa": None}, {"total_clicks": None, "ctr": 1e-4})
     master.toArrow().to_pandas().to_csv(tmp_path / "master.csv", index=False)
@@ -60,6 +72,8 @@ def test_a_date_format_can_be_given(spark, tmp_path):
     [
         ("A,nope,1,1,1", "unreadable date: nope"),
         ("A,2025-02-30,1,1,1", "unreadable date"),
+        *((f"A,{day},1,1,1", "unreadable date") for day in ("45678", "250304", "2025", "2025-03")),
+        ("A,2025-03-04 garbage,1,1,1", "unreadable date"),
         ("A,2025-01-01,1,7.5,1", "unreadable clicks: 7.5"),
         ("A,2025-01-01,1,1,1,1", "MALFORMED"),
     ],
@@ -138,3 +152,29 @@ def test_a_monthly_table_rewrites_only_the_months_given(spark, make, tmp_path):
     assert [path.name for path in Path(table.current()).glob("month=*")] == ["month=202502"]
     table.append(make.ads({"date": "2025-02-09"}))
     assert column_of(table.read({202502}), "date") == [date(2025, 2, 9)] * 2
+
+
+def test_a_log_table_folds_now_and_then_and_expiry_spares_what_lies_beside_it(spark, tmp_path):
+    def total(changes):
+        return changes.agg(F.sum("id").alias("id"))
+
+    table = LogTable(spark, str(tmp_path), schemas.record(id=schemas.COUNT), total, max_changes=3)
+    for number in range(1, 6):
+        table.add(spark.range(number, number + 1), notes=spark.range(1))
+    assert table.obsolete(keep=3) == [] and len(table.obsolete(keep=2)) == 3
+    table.expire(keep=2)
+    assert rows_of(table.read()) == [(15,)]
+    assert (len(table.parts("rows")), len(table.parts("notes"))) == (2, 5)
+
+
+def test_expiry_keeps_what_is_needed_and_what_others_wrote(spark, make, tmp_path, monkeypatch):
+    table = MonthlyTable(spark, str(tmp_path), schemas.ADS)
+    with monkeypatch.context() as another_run:
+        another_run.setattr(filesystem, "_own_folders", set())
+        table.replace_months(make.ads({}))
+    for day in ("2025-01-02", "2025-02-01", "2025-02-02"):
+        table.replace_months(make.ads({"date": day}))
+    table.expire(keep=1)
+    assert [exists(spark, path) for path in table.versions()] == [True, True, False, True]
+    assert table.obsolete(keep=1) == table.versions()[:1]
+    assert set(column_of(table.read(), "date")) == {date(2025, 1, 2), date(2025, 2, 2)}
