@@ -10,6 +10,8 @@ from adtally.functions.numeric import or_zero
 
 RATES = ("ctr", "cvr")
 
+_THRESHOLDS = {"ctr_p25", "cvr_p25"}
+
 
 def rate_thresholds(
     kpis: DataFrame, *groups: str, quantile: float = rules.LOW_RATE_QUANTILE
@@ -32,7 +34,9 @@ def rate_thresholds(
 
 
 def with_thresholds(kpis: DataFrame, quantile: float = rules.LOW_RATE_QUANTILE) -> DataFrame:
-    """Work out the overall ``rate_thresholds`` now, and put them on every row as constants."""
+    """Put the overall ``rate_thresholds`` on every row, working them out now unless it has them."""
+    if _THRESHOLDS <= set(kpis.columns):
+        return kpis
     overall = rate_thresholds(kpis, quantile=quantile).first().asDict()
     return kpis.withColumns({name: F.lit(value).cast("double") for name, value in overall.items()})
 
@@ -57,7 +61,7 @@ def with_flags(
     return (
         with_thresholds(kpis, quantile)
         .withColumns({**flags, "underperforming_flags": count_flags(flags)})
-        .drop("ctr_p25", "cvr_p25")
+        .drop(*_THRESHOLDS.difference(kpis.columns))
     )
 
 

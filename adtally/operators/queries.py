@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators import classification, master, planning, profiling, rollup, validation
 from adtally.sources import schemas
+from adtally.sources.scratch import scratch_folder
 from adtally.warehouse import Warehouse
 
 
@@ -13,10 +14,10 @@ def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_shapes({name: warehouse.table(name) for name in schemas.TABLES})
 
 
-def clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Funded campaigns with their duration. Logs a warning if ids still repeat among them."""
+def clean_campaigns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Funded campaigns with their duration. Ids that still repeat are saved in a side folder."""
     campaigns = Warehouse(spark, data_dir).clean_campaigns()
-    validation.warn_of_duplicate_keys(campaigns)
+    validation.report_duplicate_keys(campaigns, output_dir or scratch_folder(spark, "repeated-ids"))
     return campaigns
 
 
@@ -78,7 +79,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-quartile rates below which campaigns are flagged."""
-    return classification.threshold_summary(Warehouse(spark, data_dir).master())
+    return classification.threshold_summary(Warehouse(spark, data_dir).stored_master())
 
 
 def campaign_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
+from adtally.sources.versioned import SnapshotTable
+
 log = logging.getLogger(__name__)
 
 
@@ -31,12 +33,15 @@ def duplicate_keys(frame: DataFrame, key: str = "campaign_id") -> DataFrame:
     return _copies(frame, key).where("copies > 1")
 
 
-def warn_of_duplicate_keys(frame: DataFrame, key: str = "campaign_id", shown: int = 20) -> None:
-    """Log the most repeated keys, if there are any. ``duplicate_keys`` lists them all."""
-    worst = duplicate_keys(frame, key).orderBy(F.desc("copies"), key).limit(shown).collect()
-    if worst:
-        listing = ", ".join(f"{value!r} x{copies}" for value, copies in worst)
-        log.warning("repeated values of %s (up to %d shown): %s", key, shown, listing)
+def report_duplicate_keys(frame: DataFrame, output_dir: str, key: str = "campaign_id") -> DataFrame:
+    """Save all ``duplicate_keys`` and read them back. If there are any, log how many and where."""
+    repeats = duplicate_keys(frame, key)
+    table = SnapshotTable(frame.sparkSession, output_dir, repeats.schema)
+    table.replace(repeats)
+    saved = table.read()
+    if found := saved.count():
+        log.warning("%d values of %s repeat; they are listed in %s", found, key, table.current())
+    return saved
 
 
 def require_primary_key(frame: DataFrame, key: str = "campaign_id") -> None:

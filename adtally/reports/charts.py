@@ -4,7 +4,8 @@ Each takes the master. Unlike the performance reports they leave out campaigns w
 null, and round as NumPy does, so that they agree with what a pandas notebook would show.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from adtally.operators.kpis import rounded_mean
 # The area of a campaign's bubble per unit of return, in the spend against revenue chart.
 BUBBLE_SCALE = 40
 
+# A heat map with more campaign types than this is refused; they all travel to every task.
+MAX_HEAT_MAP_TYPES = 10_000
+
 # The guide lines of that chart, and the return along each.
 GUIDE_LINES = {"break_even": rules.BREAK_EVEN_ROAS, "threshold": rules.MIN_ROAS}
 
@@ -130,7 +134,10 @@ def roas_pivot(master: DataFrame) -> DataFrame:
     Both axes are the labels found in the data. Reads ``master`` more than once.
     """
     cells = _roas_cells(master)
-    type_axis = cells.agg(F.collect_set("campaign_type")).scalar()
+    labels = cells.select("campaign_type").distinct().limit(MAX_HEAT_MAP_TYPES + 1)
+    refusal = F.raise_error(f"more than {MAX_HEAT_MAP_TYPES} campaign types")
+    checked = F.when(F.count("*") > MAX_HEAT_MAP_TYPES, refusal)
+    type_axis = labels.agg(checked.otherwise(F.collect_list("campaign_type"))).scalar()
     grid = (
         cells.select("channel")
         .distinct()
@@ -141,13 +148,23 @@ def roas_pivot(master: DataFrame) -> DataFrame:
     return filled.withColumn("campaigns", or_zero("campaigns"))
 
 
-def roas_heatmap(master: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-    """``roas_pivot`` in wide form: a row per channel and a column per campaign type.
+def _told_apart(labels: Iterable[str]) -> list[str]:
+    """Labels as column names, numbered where Spark, which ignores case, would confuse them."""
+    names = {}
+    for label in labels:
+        forms = chain([label], (f"{label} ({number})" for number in count(2)))
+        name = next(form for form in forms if form.lower() not in names)
+        names[name.lower()] = name
+    return [*names.values()]
+
+
+def roas_heatmap(master: DataFrame) -> DataFrame:
+    """``roas_pivot`` in wide form: a row per channel and a column per campaign type, by name.
 
-    Without ``types``, Spark runs a job to find them and orders the columns by name.
+    Reads ``master`` twice. More types than ``spark.sql.pivotMaxValues`` are an error.
     """
-    by_type = _roas_cells(master).groupBy("channel").pivot("campaign_type", types and list(types))
-    return by_type.agg(F.first("avg_roas")).orderBy("channel")
+    wide = _roas_cells(master).groupBy("channel").pivot("campaign_type").agg(F.first("avg_roas"))
+    return wide.toDF(*_told_apart(wide.columns)).orderBy("channel")
 
 
 def monthly_totals(master: DataFrame) -> DataFrame:

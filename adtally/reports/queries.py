@@ -2,14 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.operators.classification import with_flags, with_thresholds
 from adtally.reports import breakdowns, charts, competition, executive, performance, standings
 from adtally.sources.scratch import scratch_folder
 from adtally.sources.versioned import publish_snapshot
 from adtally.warehouse import Warehouse
 
-# The five standard campaign types, in the order of the heat map's columns.
-CAMPAIGN_TYPES = ("Awareness", "Conversion", "Loyalty", "Retargeting", "Upsell")
-
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, revenue, return and mean rates over all campaigns."""
@@ -23,7 +21,8 @@ def channel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underperformer_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns to pause or review, with the spend at risk."""
-    return performance.underperformer_actions(Warehouse(spark, data_dir).master())
+    campaigns = with_thresholds(Warehouse(spark, data_dir).stored_master())
+    return performance.underperformer_actions(with_flags(campaigns))
 
 
 def type_channel_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +96,8 @@ def roas_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roas_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat map in wide form, with a column for each standard campaign type."""
-    return charts.roas_heatmap(Warehouse(spark, data_dir).unflagged_master(), CAMPAIGN_TYPES)
+    """The heat map in wide form, with a column for each campaign type."""
+    return charts.roas_heatmap(Warehouse(spark, data_dir).stored_master())
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

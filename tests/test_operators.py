@@ -157,11 +157,12 @@ def test_a_return_stored_as_text_fails_validation(make):
         validation.require_valid(make.master({}).withColumn("roas", F.lit("2.0")))
 
 
-def test_repeated_ids_are_logged(make, caplog):
+def test_all_repeated_ids_are_saved_and_their_number_logged(make, tmp_path, caplog):
+    repeated = [{"campaign_id": str(number)} for number in range(41)]
     with caplog.at_level(logging.WARNING):
-        validation.warn_of_duplicate_keys(make.campaigns({}, {}, {"campaign_id": "B"}))
-    assert "'A' x2" in caplog.text
-    assert "'B'" not in caplog.text
+        saved = validation.report_duplicate_keys(make.campaigns({}, *repeated * 2), str(tmp_path))
+    assert dict(rows_of(saved)) == {row["campaign_id"]: 2 for row in repeated}
+    assert f"41 values of campaign_id repeat; they are listed in {tmp_path}" in caplog.text
 
 
 def test_standard_ids_are_padded_but_never_cut(make):

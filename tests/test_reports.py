@@ -1,7 +1,11 @@
 """Ties, nulls and row order in the reports, on masters worked out by hand."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from adtally.catalog import QUERIES
+from adtally.operators import classification
 from adtally.reports import breakdowns, charts, competition, executive, performance, standings
 from adtally.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, column_of, rows_of
@@ -144,3 +148,27 @@ def test_flights_that_only_touch_are_no_rivals(make):
         (2, 2000, 2),
         (0, 0, 0),
     ]
+
+
+def test_the_heat_map_has_a_column_for_every_type_in_the_data(spark, sample_dir):
+    cells = rows_of(QUERIES["roas_pivot"](spark, sample_dir).drop("campaigns"))
+    types = sorted({label for _, label, _ in cells})
+    wide = rows_of(QUERIES["roas_heatmap"](spark, sample_dir))
+    assert len(types) > 5
+    found = [(row[0], *cell) for row in wide for cell in zip(types, row[1:], strict=True)]
+    assert_same_rows(found, cells)
+
+
+def test_types_that_differ_only_in_case_get_columns_that_can_be_saved(make, tmp_path):
+    types = ("Upsell", "upsell", "Channel", "v1.5")
+    heatmap = charts.roas_heatmap(make.master(*({"campaign_type": name} for name in types)))
+    heatmap.write.parquet(str(tmp_path / "map"))
+    assert heatmap.columns == ["channel", "Channel (2)", "Upsell", "upsell (2)", "v1.5"]
+
+
+@pytest.mark.parametrize("name", ["underperformer_actions", "kpi_thresholds"])
+def test_the_quartiles_are_worked_out_once(spark, odd_dir, monkeypatch, name):
+    spy = Mock(wraps=classification.rate_thresholds)
+    monkeypatch.setattr(classification, "rate_thresholds", spy)
+    QUERIES[name](spark, odd_dir)
+    spy.assert_called_once()
