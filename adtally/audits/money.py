@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_cents, to_dollars
 from adtally.functions.text import loose_id
-from adtally.operators.cleaning import ad_drop_reason, is_funded
+from adtally.operators.cleaning import ad_drop_reason, clean_campaigns, is_funded
+from adtally.operators.master import publishable_kpis
+from adtally.operators.rollup import lifetime_totals
+from adtally.sources.scratch import materialize
+
+_COUNTS = ("impressions", "clicks", "conversions")
 
 
 def stack_money(ads: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -22,17 +27,28 @@ def stack_money(ads: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def money_reconciliation(
-    campaigns: DataFrame, ads: DataFrame, conversions: DataFrame, master: DataFrame
-) -> DataFrame:
-    """Account for every raw row and dollar: the rule that removed it, or ``published``."""
+def money_reconciliation(campaigns: DataFrame, ads: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Account for every raw row and dollar: the rule that removed it, or ``published``.
+
+    The same sums decide which campaigns reach the master, so each feed is read once.
+    """
     rows = stack_money(ads.withColumn("drop_reason", ad_drop_reason()), conversions)
-    survives = F.isnull("drop_reason") & (F.col("cents") > 0)
-    booked = rows.groupBy("campaign_id", "source_name", "drop_reason").agg(
-        F.count("*").alias("row_count"),
-        F.sum("cents").alias("raw_cents"),
-        sum_where(survives, "cents").alias("clean_cents"),
+    kept = F.isnull("drop_reason")
+    booked = materialize(
+        rows.groupBy("campaign_id", "source_name", "drop_reason").agg(
+            F.count("*").alias("row_count"),
+            F.sum("cents").alias("raw_cents"),
+            sum_where(kept & (F.col("cents") > 0), "cents").alias("clean_cents"),
+            *(sum_where(kept, name).alias(name) for name in _COUNTS),
+        )
+    )
+    activity = booked.withColumns(
+        {
+            "spend_cents": F.expr("if(source_name = 'ads', clean_cents, 0)"),
+            "revenue_cents": F.expr("if(source_name = 'ads', 0, clean_cents)"),
+        }
     )
+    master = publishable_kpis(clean_campaigns(campaigns), lifetime_totals(activity))
     listed = (
         campaigns.groupBy("campaign_id")
         .agg(F.count_if(is_funded()).alias("funded_rows"))

@@ -13,7 +13,6 @@ def money_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.table("campaigns"),
         warehouse.table("ad_performance"),
         warehouse.table("daily_conversions"),
-        warehouse.unflagged_master(),
     )
 
 
@@ -29,8 +28,8 @@ def unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_flight_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns that were billed before their start or after their end."""
-    warehouse = Warehouse(spark, data_dir)
-    return money.out_of_flight_spend(warehouse.unflagged_master(), warehouse.daily_ad_totals())
+    master, days = Warehouse(spark, data_dir).master_and_totals()
+    return money.out_of_flight_spend(master, days.where("impressions > 0"))
 
 
 def repeated_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

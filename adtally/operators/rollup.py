@@ -38,10 +38,11 @@ def ad_activity(clean_ads: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def conversion_activity(clean_conversions: DataFrame) -> DataFrame:
-    """Clean conversion rows as activity."""
+def conversion_activity(clean_conversions: DataFrame, *kept: str) -> DataFrame:
+    """Clean conversion rows as activity, with any ``kept`` columns."""
     return _as_activity(
         clean_conversions,
+        *kept,
         conversions="coalesce(conversions, 0)",
         revenue_cents=cents("coalesce(revenue_usd, 0)"),
         conversion_rows="1",
@@ -105,6 +106,16 @@ def merge_partials(partials: DataFrame, *apart: str) -> DataFrame:
     )
 
 
+def delivery_days(partials: DataFrame) -> DataFrame:
+    """The ``campaign_id`` and ``date`` of each day with ads, read from merged partials."""
+    return (
+        partials.where("day_mask != 0")
+        .withColumn("day", F.explode(F.expr("sequence(0, 63)")))
+        .where("getbit(day_mask, day) = 1")
+        .selectExpr("campaign_id", "date_from_unix_date(day_block * 64 + day) AS date")
+    )
+
+
 def finish_rollup(partials: DataFrame) -> DataFrame:
     """Turn merged partials into the eight lifetime measures of each campaign id that has ads."""
     active_days = or_zero(F.sum(F.bit_count("day_mask"))).cast("int")

@@ -1,7 +1,6 @@
 """Each campaign's own daily series. Every function takes ``rollup.daily_totals``."""
 
 from collections.abc import Sequence
-from math import floor, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,17 +80,17 @@ def spend_anomalies(
     )
 
 
-def _with_effective_spend(daily_totals: DataFrame, retention: float) -> DataFrame:
+def with_effective_spend(daily_totals: DataFrame) -> DataFrame:
     """Add the dollars that take effect on each day, out of all spend up to it.
 
-    Discounting spend back to the first day of a block turns the day-to-day recursion into an
-    ordinary running sum.
+    A campaign may have its days once for each of several values of ``retention``. Discounting spend
+    back to the first day of a block turns the day-to-day recursion into an ordinary running sum.
     """
-    span = floor(-_HALVINGS_PER_BLOCK / log2(retention))
-    day = F.unix_date("date")
-    decay, block_decay = F.pow(retention, F.pmod(day, span)), retention**span
-    by_block = Window.partitionBy("campaign_id").orderBy("block")
-    in_block = Window.partitionBy("campaign_id", "block").orderBy("date")
+    retention, day = F.col("retention"), F.unix_date("date")
+    span = F.floor(-_HALVINGS_PER_BLOCK / F.log2(retention))
+    decay, block_decay = F.pow(retention, F.pmod(day, span)), F.pow(retention, span)
+    by_block = Window.partitionBy("campaign_id", "retention").orderBy("block")
+    in_block = Window.partitionBy("campaign_id", "retention", "block").orderBy("date")
 
     def block_total(back: int) -> Column:
         return or_zero(F.sum("discounted").over(by_block.rangeBetween(-back, -back)))
@@ -115,7 +114,7 @@ def spend_carryover(daily_totals: DataFrame, retention: float = 0.5) -> DataFram
         raise ValueError("retention must lie strictly between 0 and 1")
     effective = F.col("effective_spend")
     roas = F.when(effective >= MIN_EFFECTIVE_SPEND, F.col("revenue_cents") / 100 / effective)
-    return _with_effective_spend(daily_totals, retention).select(
+    return with_effective_spend(daily_totals.withColumn("retention", F.lit(retention))).select(
         "campaign_id",
         "date",
         to_dollars("spend_cents").alias("spend"),

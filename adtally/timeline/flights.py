@@ -18,15 +18,15 @@ def _budget_for(days: Column) -> Column:
     return ratio(F.col("budget_usd").cast("double") * days, "duration_days")
 
 
-def delivery_gaps(master: DataFrame, clean_ads: DataFrame) -> DataFrame:
+def delivery_gaps(master: DataFrame, delivery_days: DataFrame) -> DataFrame:
     """Each run of flight days without ads, up to the latest day that any campaign has reported.
 
     Gaps are found between neighbouring days of delivery; flights are never expanded into days.
     """
-    horizon = clean_ads.agg(F.date_add(F.max("date"), 1)).scalar()
+    horizon = delivery_days.agg(F.date_add(F.max("date"), 1)).scalar()
     due_until = F.when(F.col("end_date") < horizon, F.col("end_date")).otherwise(horizon)
     flights = master.where("duration_days > 0").withColumn("due_until", due_until)
-    delivered = clean_ads.select(F.col("campaign_id").alias("delivered_for"), "date").distinct()
+    delivered = delivery_days.select(F.col("campaign_id").alias("delivered_for"), "date")
     in_flight = F.expr("campaign_id = delivered_for AND date >= start_date AND date < due_until")
 
     previous, following = F.lag("date").over(_day_by_day()), F.lead("date").over(_day_by_day())

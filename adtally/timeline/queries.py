@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.functions.dates import month_start, week_start
+from adtally.operators import rollup
+from adtally.sources.scratch import materialize
 from adtally.timeline import daily, flights, periods
 from adtally.warehouse import Warehouse
 
@@ -29,34 +32,31 @@ def spend_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each flight on which no ads were delivered."""
     warehouse = Warehouse(spark, data_dir)
-    return flights.delivery_gaps(warehouse.unflagged_master(), warehouse.clean_ads())
+    partials = materialize(rollup.merge_partials(rollup.as_partials(warehouse.activity())))
+    return flights.delivery_gaps(warehouse.master_of(partials), rollup.delivery_days(partials))
 
 
 def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's spend to date against an even use of its budget."""
-    warehouse = Warehouse(spark, data_dir)
-    return flights.budget_pacing(warehouse.unflagged_master(), warehouse.daily_ad_totals())
+    master, days = Warehouse(spark, data_dir).master_and_totals()
+    return flights.budget_pacing(master, days.where("impressions > 0"))
 
 
 def payback_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each campaign earned back its spend."""
-    warehouse = Warehouse(spark, data_dir)
-    return flights.payback_dates(warehouse.unflagged_master(), warehouse.daily_totals())
+    return flights.payback_dates(*Warehouse(spark, data_dir).master_and_totals())
 
 
 def activity_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel by the month in which money was spent and earned."""
-    warehouse = Warehouse(spark, data_dir)
-    return periods.activity_month_trend(warehouse.unflagged_master(), warehouse.activity())
+    return periods.activity_month_trend(*Warehouse(spark, data_dir).master_and_totals(month_start))
 
 
 def cohort_roas_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return of each start-month cohort, week by week after launch."""
-    warehouse = Warehouse(spark, data_dir)
-    return periods.cohort_roas_curve(warehouse.unflagged_master(), warehouse.daily_totals())
+    return periods.cohort_roas_curve(*Warehouse(spark, data_dir).master_and_totals())
 
 
 def weekly_flag_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting weakness told apart from one bad week."""
-    warehouse = Warehouse(spark, data_dir)
-    return periods.weekly_flag_streaks(warehouse.unflagged_master(), warehouse.activity())
+    return periods.weekly_flag_streaks(*Warehouse(spark, data_dir).master_and_totals(week_start))

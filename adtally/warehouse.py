@@ -1,9 +1,12 @@
 """A folder of Parquet tables, and the prepared frames that most analyses start from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.functions.numeric import sums
 from adtally.operators import cleaning, rollup
 from adtally.operators.classification import with_flags, with_tier
 from adtally.operators.master import classify, publishable_kpis
@@ -60,8 +63,24 @@ class Warehouse:
 
     def unflagged_master(self) -> DataFrame:
         """``master`` without flags, as a lazy plan: the cheapest input for a single pass."""
-        totals = rollup.lifetime_totals(self.activity())
-        return with_tier(publishable_kpis(self.clean_campaigns(), totals))
+        return self.master_of(self.activity())
+
+    def master_of(self, activity: DataFrame) -> DataFrame:
+        """``unflagged_master`` from all activity, which may already be summed in any way."""
+        return with_tier(publishable_kpis(self.clean_campaigns(), rollup.lifetime_totals(activity)))
+
+    def master_and_totals(
+        self, period: Callable[[str], Column] = F.col
+    ) -> tuple[DataFrame, DataFrame]:
+        """``unflagged_master`` and ``daily_totals`` from a single scan of the feeds.
+
+        ``period`` maps ``date`` to the first day of a longer span, for analyses that need no days.
+        Undated rows count towards the master only.
+        """
+        named = self.activity().where("campaign_id IS NOT NULL")
+        spans = named.groupBy("campaign_id", period("date").alias("date"))
+        totals = materialize(spans.agg(*sums(*rollup.FIGURES)))
+        return self.master_of(totals), totals.where("date IS NOT NULL")
 
     def stored_master(self) -> DataFrame:
         """``unflagged_master``, computed now and stored, so that it is cheap to read many times."""
