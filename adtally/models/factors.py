@@ -1,27 +1,35 @@
 """Return as the product of a channel, a campaign type and a region effect.
 
 Matching the revenue of every single label is Poisson regression with spend as the exposure. It is
-solved by Newton's method: each step is one aggregate over the cells, and only sums per pair of
-labels leave the cluster. Where there are too many labels for that, the cells are rescaled label by
-label instead, which needs more passes but holds nothing in one place.
+solved by Newton's method. Each step is one aggregate over the cells, from which only the sums per
+pair of labels leave the cluster, and conjugate gradients on those sparse sums. So the cost follows
+the pairs that occur, not the square of the number of labels.
 """
 
-from itertools import combinations, cycle, islice
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adtally.functions.literals import constant_array
 from adtally.functions.numeric import ratio, sum_money
+from adtally.operators.ordering import running_totals
 from adtally.sources.scratch import materialize
 
 DIMENSIONS = ("channel", "campaign_type", "region")
 
+_SLOTS = [f"{name}_slot" for name in DIMENSIONS]
+
 # The fit has settled when no effect moves by more than this fraction.
 _TOLERANCE = 1e-10
 _MAX_NEWTON_STEPS = 100
-_MAX_RESCALINGS = 3000
+
+# A label whose revenue is missed by less than this fraction is matched as well as doubles can tell.
+_ROUNDING = 1e-13
+
+# The sums of this many pairs of labels take about 250 MB.
+MAX_LABEL_PAIRS = 10_000_000
 
 # A Newton step changes no effect by more than e to this power; longer ones can overshoot.
 _MAX_STEP = 2.0
@@ -31,80 +39,69 @@ class ConvergenceError(RuntimeError):
     """The fit did not settle within the allowed number of passes."""
 
 
-def _label_slots(cells: DataFrame, max_labels: int) -> tuple[dict[str, Column], int] | None:
-    """Each cell's position in the effect vector per dimension, and the vector's length."""
+def _with_slots(cells: DataFrame) -> tuple[DataFrame, int]:
+    """Add each cell's position in the effect vector per dimension, and give the vector's length."""
     labels = cells.unpivot([], list(DIMENSIONS), "dimension", "label").distinct()
-    found = sorted(labels.limit(max_labels + 1).collect())
-    if not 0 < len(found) <= max_labels:
-        return None
-    keys = constant_array((f"{dimension}:{label}" for dimension, label in found), "string")
-    slots = {
-        f"{name}_slot": (F.array_position(keys, F.concat(F.lit(f"{name}:"), name)) - 1).cast("int")
-        for name in DIMENSIONS
-    }
-    return slots, len(found)
+    labels = materialize(running_totals(labels, ["dimension", "label"], {"number": F.lit(1)}))
+    for name, slot in zip(DIMENSIONS, _SLOTS, strict=True):
+        own = labels.where(F.col("dimension") == name)
+        cells = cells.join(own.selectExpr(f"label AS {name}", f"int(number - 1) AS {slot}"), name)
+    return materialize(cells), labels.count()
+
+
+def _by_label_pair(cells: DataFrame) -> GroupedData:
+    pairs = (f"struct({a} AS left, {b} AS right)" for a, b in combinations(_SLOTS, 2))
+    return cells.selectExpr("*", f"inline(array({', '.join(pairs)}))").groupBy("left", "right")
 
 
 def _least_squares(cells: DataFrame, size: int, weight: Column, residual: Column) -> np.ndarray:
     """The effects whose sums best fit ``residual / weight`` over the cells, under those weights."""
-    pairs = [F.array(f"{a}_slot", f"{b}_slot") for a, b in combinations(DIMENSIONS, 2)]
-    margins = (
-        cells.withColumns({"weight": weight, "residual": residual})
-        .withColumn("pair", F.explode(F.array(pairs)))
-        .groupBy("pair")
-        .sum("weight", "residual")
-        .collect()
-    )
-    normal, target = np.zeros((size, size)), np.zeros(size)
-    for pair, pair_weight, pair_residual in margins:
-        # Every cell lies in two pairs of each of its labels, so each pair brings half of its own.
-        normal[np.ix_(pair, pair)] += pair_weight * np.array([[0.5, 1.0], [1.0, 0.5]])
-        target[pair] += pair_residual / 2
-    # The effects are fixed only up to shifts between dimensions, hence the pseudo-inverse.
-    scale = np.diag(normal) ** -0.5
-    inverse = np.linalg.pinv(normal * np.outer(scale, scale), rcond=1e-12, hermitian=True)
-    return scale * (inverse @ (scale * target))
-
-
-def _fit_by_newton(cells: DataFrame, slots: dict[str, Column], size: int) -> DataFrame:
-    cells = materialize(cells.withColumns(slots))
+    margins = _by_label_pair(cells).agg(F.sum(weight).alias("w"), F.sum(residual).alias("r"))
+    left, right, weights, residuals = (column.to_numpy() for column in margins.toArrow().columns)
+
+    def per_label(for_left: np.ndarray, for_right: np.ndarray) -> np.ndarray:
+        return np.bincount(left, for_left, size) + np.bincount(right, for_right, size)
+
+    # Every cell lies in two pairs of each of its labels, so each pair brings half of its own.
+    diagonal, unmet = per_label(weights, weights) / 2, per_label(residuals, residuals) / 2
+    effects, direction, earlier = np.zeros(size), np.zeros(size), np.inf
+    good_enough = max(_ROUNDING, _TOLERANCE * np.abs(unmet / diagonal).max(initial=0))
+    for _ in range(50 * size):
+        relative = unmet / diagonal
+        if np.abs(relative).max() <= good_enough:
+            break
+        remaining = unmet @ relative
+        direction, earlier = relative + direction * (remaining / earlier), remaining
+        image = per_label(weights * direction[right], weights * direction[left])
+        image += diagonal * direction
+        stride = remaining / (direction @ image)
+        effects, unmet = effects + stride * direction, unmet - stride * image
+    return effects
+
+
+def _fit(cells: DataFrame) -> DataFrame:
+    cells, size = _with_slots(cells)
+    if _by_label_pair(cells).count().count() > MAX_LABEL_PAIRS:
+        raise ValueError(f"the labels form more than {MAX_LABEL_PAIRS} pairs")
     revenue = F.col("revenue").cast("double")
 
     def expected_roas(effects: np.ndarray) -> Column:
         table = constant_array(effects, "double")
-        return F.exp(sum(F.get(table, slot) for slot in slots))
+        return F.exp(sum(F.get(table, slot) for slot in _SLOTS))
 
     effects = _least_squares(cells, size, revenue, revenue * F.log(ratio("revenue", "spend")))
     for _ in range(_MAX_NEWTON_STEPS):
         fitted = F.col("spend") * expected_roas(effects)
         step = _least_squares(cells, size, fitted, revenue - fitted)
-        length = np.abs(step).max()
+        length = np.abs(step).max(initial=0)
         effects += step / max(1.0, length / _MAX_STEP)
         # Newton's method squares the error with each step.
         if length**2 < _TOLERANCE:
-            return cells.withColumn("expected_roas", expected_roas(effects)).drop(*slots)
+            return cells.withColumn("expected_roas", expected_roas(effects))
     raise ConvergenceError(f"no fit after {_MAX_NEWTON_STEPS} Newton steps")
 
 
-def _fit_by_rescaling(cells: DataFrame) -> DataFrame:
-    fit = cells.withColumn("expected_roas", F.lit(1.0))
-    correction = ratio(F.sum("revenue"), F.sum(F.col("spend") * F.col("expected_roas")))
-    settled = 0
-    for dimension in islice(cycle(DIMENSIONS), _MAX_RESCALINGS):
-        corrections = fit.groupBy(dimension).agg(correction.alias("correction"))
-        if corrections.where(F.abs(F.col("correction") - 1) > _TOLERANCE).isEmpty():
-            settled += 1
-            if settled == len(DIMENSIONS):
-                return fit
-            continue
-        rescaled = fit.join(corrections, dimension).withColumn(
-            "expected_roas", F.col("expected_roas") * F.col("correction")
-        )
-        fit, settled = materialize(rescaled.select(fit.columns)), 1
-    raise ConvergenceError(f"no fit after {_MAX_RESCALINGS} rescalings")
-
-
-def roas_factor_fit(master: DataFrame, max_newton_labels: int = 1000) -> DataFrame:
+def roas_factor_fit(master: DataFrame) -> DataFrame:
     """Per channel, type and region with revenue: ``expected_roas`` and the ``lift`` over it."""
     cells = materialize(
         master.dropna(subset=DIMENSIONS)
@@ -112,6 +109,5 @@ def roas_factor_fit(master: DataFrame, max_newton_labels: int = 1000) -> DataFra
         .agg(sum_money("total_spend").alias("spend"), sum_money("total_revenue").alias("revenue"))
         .where("revenue > 0")
     )
-    slots = _label_slots(cells, max_newton_labels)
-    fit = _fit_by_newton(cells, *slots) if slots else _fit_by_rescaling(cells)
-    return fit.withColumn("lift", ratio("revenue", F.col("spend") * F.col("expected_roas")))
+    lift = ratio("revenue", F.col("spend") * F.col("expected_roas"))
+    return _fit(cells).select(*cells.columns, "expected_roas", lift.alias("lift"))
