@@ -7,6 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant_array(values: Iterable[float | str], element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal. Unlike ``F.lit`` it takes one call into the JVM, whatever its length."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -1,72 +1,101 @@
-"""Performance profiles: k-means on the campaigns' standardised rates, click cost and return."""
+"""Performance profiles: k-means on the campaigns' standardised rates, click cost and return.
 
-from math import ceil
+Nothing depends on how the rows are laid out. Starting centres are drawn by hashes of campaign ids,
+and the rounded KPIs are added as whole numbers, so every sum is exact.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from math import sqrt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.formulas import units
+from adtally.functions.literals import constant_array
+from adtally.rules import KPI_PLACES
+
 FEATURES = ("ctr", "cvr", "cpc", "roas")
 
-_ROWS_PER_TASK = 25_000
-_ATTEMPTS = 5
+Centre = tuple[float, ...]
+
+_AXES = [units(name, KPI_PLACES[name]) for name in FEATURES]
 
+# The groups have settled when no more than this share of the campaigns would still change group.
+_SETTLED = 0.005
+_MAX_PASSES = 300
 
-def _describe(campaigns: DataFrame) -> Row:
-    def moments(name: str) -> Column:
-        spread = F.when(F.min(name) < F.max(name), F.stddev_pop(name))
-        return F.struct(F.avg(name).alias("mean"), spread.alias("spread")).alias(name)
 
-    return campaigns.agg(F.count("*").alias("rows"), *map(moments, FEATURES)).first()
+def _scales(campaigns: DataFrame) -> list[float]:
+    """Per axis, one over its standard deviation; 0 if it is constant."""
+    moments = (f"sum(({axis})::DECIMAL(19) * {factor})" for axis in _AXES for factor in (1, axis))
+    n, *sums = (int(value or 0) for value in campaigns.selectExpr("count(*)", *moments).first())
+    spreads = (n * squares - total**2 for total, squares in zip(sums[::2], sums[1::2], strict=True))
+    return [n / sqrt(spread) if spread else 0.0 for spread in spreads]
 
 
-def _standardised(name: str, moments: Row) -> Column:
-    return (F.col(name) - moments.mean) / moments.spread if moments.spread else F.lit(0.0)
+def _with_nearest(
+    rows: DataFrame, name: str, centres: list[Centre], scales: list[float]
+) -> DataFrame:
+    """Add the number of the nearest centre, from 1, and its squared distance as ``gap``."""
 
+    def gap(centre: int) -> str:
+        return " + ".join(
+            f"pow(({axis} - centres[{centre}][{place}]) * {scale}D, 2)"
+            for place, (axis, scale) in enumerate(zip(_AXES, scales, strict=True))
+        )
+
+    gaps = ", ".join(map(gap, range(len(centres)))) or "1D"
+    return (
+        rows.withColumn("centres", constant_array(centres, "array<double>"))
+        .withColumn("gaps", F.expr(f"array({gaps})"))
+        .withColumn("gap", F.array_min("gaps"))
+        .withColumn(name, F.expr("int(array_position(gaps, gap))"))
+    )
 
-def _fit(vectors: DataFrame, rows: int, clusters: int, seed: int) -> KMeansModel:
-    """A model that uses every cluster; further seeds are tried if one is left empty."""
-    # The seeded start samples rows by position, so their layout must follow from their ids alone.
-    widest = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(widest, ceil(rows / _ROWS_PER_TASK))
-    laid_out = vectors.repartition(tasks, "campaign_id").sortWithinPartitions("campaign_id")
-    # A step of the start may find only the farthest outlier, so there is one step per cluster.
-    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=100, tol=0.005)
-    for attempt in range(_ATTEMPTS):
-        model = kmeans.setSeed(seed + attempt).fit(laid_out)
-        if all(model.summary.clusterSizes):
-            return model
-    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
 
+def _luck(*salts: int) -> Column:
+    """An exponential random number that follows from the campaign's id alone."""
+    bits = F.shiftrightunsigned(F.xxhash64("campaign_id", *map(F.lit, salts)), 11)
+    return -F.log((bits + 0.5) / 2.0**53)
 
-def _assign(points: DataFrame, rows: int, clusters: int, seed: int) -> DataFrame:
-    """Add ``cluster_no``. With no more distinct points than clusters, each is its own."""
-    few = points.select("point").distinct().limit(clusters + 1).collect()
-    if len(few) <= clusters:
-        known = F.lit(sorted(row.point for row in few))
-        return points.withColumn("cluster_no", F.array_position(known, F.col("point")).cast("int"))
-    vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    predicted = _fit(vectors, rows, clusters, seed).transform(vectors)
-    return predicted.withColumn("cluster_no", F.col("prediction") + 1)
+
+def _topped_up(
+    campaigns: DataFrame, centres: list[Centre], scales: list[float], clusters: int, seed: int
+) -> list[Centre]:
+    """Draw further centres as k-means++ does, for as long as some campaign lies on none."""
+    while len(centres) < clusters:
+        apart = _with_nearest(campaigns, "nearest", centres, scales).where("gap > 0")
+        race = apart.orderBy(_luck(seed, len(centres)) / F.col("gap"), "campaign_id")
+        if (winner := race.selectExpr(*_AXES).first()) is None:
+            break
+        centres = [*centres, tuple(winner)]
+    return centres
 
 
 def campaign_clusters(master: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Each campaign's profile and its distance from the profile's mean.
 
-    Campaigns that lack one of the four KPIs are left out. Reads ``master`` several times.
+    Campaigns that lack one of the four KPIs are left out. Reads ``master`` once per pass, and only
+    one row of sums per cluster comes back from each.
     """
     campaigns = master.select("campaign_id", *FEATURES).dropna()
-    summary = _describe(campaigns)
-    point = F.array(*(_standardised(name, summary[name]) for name in FEATURES))
-    assigned = _assign(campaigns.withColumn("point", point), summary.rows, clusters, seed)
-
-    axes = range(len(FEATURES))
-    centres = assigned.groupBy("cluster_no").agg(
-        F.array(*(F.avg(F.col("point")[axis]) for axis in axes)).alias("centre")
-    )
-    distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
-    # One centre per cluster.
-    return assigned.join(F.broadcast(centres), "cluster_no").select(
-        "campaign_id", *FEATURES, "cluster_no", distance.alias("centre_distance")
-    )
+    scales, centres, means = _scales(campaigns), [], []
+    for _ in range(_MAX_PASSES):
+        following = _topped_up(campaigns, means, scales, clusters, seed)
+        assigned = _with_nearest(campaigns, "cluster_no", centres, scales)
+        reassigned = _with_nearest(assigned, "next_no", following, scales)
+        groups = sorted(
+            reassigned.groupBy("next_no")
+            .agg(
+                F.count("*").alias("size"),
+                F.expr("count_if(next_no != cluster_no) AS moved"),
+                F.array(*(F.expr(f"sum({axis})") for axis in _AXES)).alias("sums"),
+            )
+            .collect()
+        )
+        moved, size = sum(group.moved for group in groups), sum(group.size for group in groups)
+        if following == means and moved <= _SETTLED * size:
+            distance = F.sqrt(F.element_at("gaps", F.col("cluster_no"))).alias("centre_distance")
+            return reassigned.select(*campaigns.columns, "cluster_no", distance)
+        centres = following
+        means = [tuple(total / group.size for total in group.sums) for group in groups]
+    raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
