@@ -15,7 +15,8 @@ from adtally.functions.numeric import clamp, or_zero, ratio, sum_where, sums, to
 from adtally.operators.joins import join_null_safe
 from adtally.sources.scratch import materialize
 
-TRAINING_DAYS = 84
+# All earlier days shape the factors that campaigns share, each half as much as one this much later.
+MEMORY_DAYS = 28
 
 # Orders trail the ads: revenue takes this many days to ramp up, and as many to die down.
 _LAG_DAYS = 2
@@ -60,13 +61,17 @@ def _planned_days(campaigns: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def _weighted(name: str) -> Column:
+    return F.col(name) * F.col("weight")
+
+
 def _budgeted_sums(days: DataFrame, *keys: str) -> DataFrame:
-    """Revenue, budget and number of past days with a known budget, per group of all ``days``."""
+    """Per group of all ``days``: weighted revenue, budget and number of budgeted past days."""
     known = F.col("is_past") & F.isnotnull("daily_budget")
     return days.groupBy(*keys).agg(
-        sum_where(known, "revenue").alias("revenue"),
-        sum_where(known, "daily_budget").alias("budget"),
-        F.count_if(known).alias("evidence"),
+        sum_where(known, _weighted("revenue")).alias("revenue"),
+        sum_where(known, _weighted("daily_budget")).alias("budget"),
+        sum_where(known, "weight").alias("evidence"),
     )
 
 
@@ -89,13 +94,16 @@ def _usual_yield_and_fatigue(days: DataFrame) -> tuple[float, float]:
         days.where("is_past AND daily_budget IS NOT NULL")
         .groupBy("campaign_id")
         .agg(
-            *sums("revenue", "daily_budget"),
-            F.regr_sxy(daily_yield, progress).alias("trend"),
-            spread.alias("spread"),
-            F.count(progress).alias("evidence"),
+            *(F.sum(_weighted(name)).alias(name) for name in ("revenue", "daily_budget")),
+            (F.regr_sxy(daily_yield, progress) * F.avg("weight")).alias("trend"),
+            (spread * F.avg("weight")).alias("spread"),
+            (F.count(progress) * F.avg("weight")).alias("evidence"),
+            F.avg("weight").alias("weight"),
         )
     )
-    trust = ratio(F.sum("evidence"), F.sum("evidence") + _FATIGUE_PRIOR_DAYS)
+    # So many days of equal weight would give an estimate as precise as the weighted ones do.
+    effective_days = ratio(F.sum("evidence") ** 2, F.sum(_weighted("evidence")))
+    trust = ratio(effective_days, effective_days + _FATIGUE_PRIOR_DAYS)
     usual_yield, fatigue = campaigns.agg(
         ratio(F.sum("revenue"), F.sum("daily_budget")),
         clamp(or_zero(ratio(F.sum("trend"), F.sum("spread")) * trust), -1.0, 1.0),
@@ -130,19 +138,19 @@ def _with_factors(days: DataFrame) -> DataFrame:
 
 
 def _campaign_forecasts(
-    campaigns: DataFrame, daily_totals: DataFrame, start: date, last: date
+    campaigns: DataFrame, daily_totals: DataFrame, start: date, last: date, memory_days: float
 ) -> DataFrame:
-    first = start - timedelta(TRAINING_DAYS)
-    is_past = F.col("date") < start
-    history = daily_totals.where(is_past & (F.col("date") >= first)).select(
+    (first,) = daily_totals.agg(F.least(F.min("date"), F.lit(start))).first()
+    is_past, age = F.col("date") < start, F.datediff(F.lit(start), "date")
+    history = daily_totals.where(is_past).select(
         "campaign_id", "date", (F.col("revenue_cents") / 100).alias("revenue")
     )
     days = materialize(
         _planned_days(campaigns, first, last)
         .join(history, ["campaign_id", "date"], "left")
-        .withColumn("is_past", is_past)
+        .withColumns({"is_past": is_past, "weight": F.pow(0.5, age / memory_days)})
     )
-    recency = F.when(is_past, F.pow(0.5, F.datediff(F.lit(start), "date") / _HALF_LIFE_DAYS))
+    recency = F.when(is_past, F.pow(0.5, age / _HALF_LIFE_DAYS))
 
     def recent(value: str) -> Column:
         return or_zero(F.sum(recency * F.col(value)).over(Window.partitionBy("campaign_id")))
@@ -155,9 +163,13 @@ def _campaign_forecasts(
 
 
 def channel_revenue_forecast(
-    master: DataFrame, daily_totals: DataFrame, start: date, horizon_days: int = 14
+    master: DataFrame,
+    daily_totals: DataFrame,
+    start: date,
+    horizon_days: int = 14,
+    memory_days: float = MEMORY_DAYS,
 ) -> DataFrame:
-    """Forecast from ``start`` on, learning only from earlier days. Reads ``master`` three times.
+    """Forecast from ``start`` on, learning from all earlier days. Reads its inputs several times.
 
     Beside each forecast stand what happened and a baseline: the same weekday of the week before
     ``start``.
@@ -171,7 +183,7 @@ def channel_revenue_forecast(
         .join(campaigns, "campaign_id")
         .select("channel", "date", "revenue_cents")
     )
-    forecasts = _campaign_forecasts(campaigns, daily_totals, start, last)
+    forecasts = _campaign_forecasts(campaigns, daily_totals, start, last, memory_days)
     same_weekday = Window.partitionBy("channel", F.weekday("date")).orderBy("date")
     return (
         grid.unionByName(actuals, allowMissingColumns=True)
