@@ -10,28 +10,28 @@ from pyspark.sql import functions as F
 
 from adtally.changes.history import midnight_states
 from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_dollars
+from adtally.operators.joins import join_null_safe
 from adtally.sources.scratch import materialize
 
-_CHANGE = ("campaign_id", "channel", "changed_on", "old_budget", "new_budget")
 _MEASURES = ("spend", "revenue")
 
+# Controls are dealt into this many folds; how the folds differ shows the noise in a pool.
+_FOLDS = 16
 
-def _first_budget_changes(states: DataFrame) -> DataFrame:
-    """Per campaign whose budget ever changed or vanished, the first change and the next's day."""
+
+def _budget_changes(states: DataFrame) -> DataFrame:
+    """Each day on which a campaign's budget changed, and the days to its nearest other change."""
     in_order = Window.partitionBy("campaign_id").orderBy("date")
+    since = F.datediff("date", F.lag("date").over(in_order))
+    until = F.datediff(F.lead("date").over(in_order), "date")
     return (
         midnight_states(states)
         .withColumns({"new_budget": F.col("state.budget_usd"), "changed_on": F.date_sub("date", 1)})
         .withColumn("old_budget", F.lag("new_budget").over(in_order))
-        .where("date IS NOT NULL AND new_budget IS DISTINCT FROM old_budget")
-        .withColumns(
-            {
-                "change_no": F.row_number().over(in_order),
-                "changed_again_on": F.lead("changed_on").over(in_order),
-            }
-        )
-        .where("change_no = 1")
-        .select("campaign_id", "changed_on", "old_budget", "new_budget", "changed_again_on")
+        .withColumn("state_no", F.row_number().over(in_order))
+        .where("state_no > 1 AND new_budget IS DISTINCT FROM old_budget")
+        .withColumn("quiet_days", F.least(since, until))
+        .select("campaign_id", "changed_on", "old_budget", "new_budget", "quiet_days")
     )
 
 
@@ -45,17 +45,13 @@ def _before_and_after(prefix: str) -> list[Column]:
     ]
 
 
-def _changed_campaigns(campaigns: DataFrame, days: DataFrame, window_days: int) -> DataFrame:
-    """The changes that can be measured, with the campaign's own figures around each."""
-    undisturbed = F.datediff("changed_again_on", "changed_on") > window_days
-    measurable = campaigns.where(
-        F.expr("new_budget > 0 AND changed_on BETWEEN earliest_change AND latest_change")
-        & F.coalesce(undisturbed, F.lit(True))
-    )
+def _own_figures(changes: DataFrame, days: DataFrame, window_days: int) -> DataFrame:
+    """The campaign's own spend and revenue around each change."""
+    around = F.sequence(F.col("changed_on") - window_days, F.col("changed_on") + window_days)
     return (
-        days.join(measurable, "campaign_id")
-        .where(F.abs(F.datediff("date", "changed_on")) <= window_days)
-        .groupBy(*_CHANGE)
+        changes.select("campaign_id", "changed_on", F.explode(around).alias("date"))
+        .join(days, ["campaign_id", "date"])
+        .groupBy("campaign_id", "changed_on")
         .agg(*_before_and_after(""))
     )
 
@@ -64,65 +60,111 @@ def _control_pools(days: DataFrame, window_days: int) -> DataFrame:
     """Per channel and possible day of change, the unchanged campaigns in flight around it."""
     first = F.greatest("earliest_change", F.date_sub("date", window_days)).alias("first")
     last = F.least("latest_change", F.date_add("date", window_days)).alias("last")
-    return (
-        days.groupBy("channel", "date", first, last)
+    fold = F.pmod(F.xxhash64("campaign_id"), F.lit(_FOLDS)).alias("fold")
+    folds = (
+        days.groupBy("channel", "date", first, last, fold)
         .agg(F.count("*").alias("control_days"), *sums("spend_cents", "revenue_cents"))
         .where("first <= last")
         .withColumn("changed_on", F.explode(F.sequence("first", "last")))
-        .groupBy("channel", "changed_on")
+        .groupBy("channel", "changed_on", "fold")
         .agg(*sums("control_days"), *_before_and_after("control_"))
     )
+    revenues = F.struct("fold", "control_revenue_before", "control_revenue_after")
+    return folds.groupBy("channel", "changed_on").agg(
+        *sums(*folds.columns[3:]), F.collect_list(revenues).alias("folds")
+    )
 
 
 def budget_change_uplift(
     master: DataFrame, daily_totals: DataFrame, states: DataFrame, window_days: int = 7
 ) -> DataFrame:
-    """The extra spend and revenue in the ``window_days`` after each campaign's first budget change.
+    """The extra spend and revenue in the ``window_days`` after every change of a budget.
 
-    Takes ``history.campaign_states``. A change counts if the windows on both sides lie inside the
-    flight, the campaign was active in them and no second change falls into them. Estimates are
-    null where no unchanged campaign of the channel was there to compare with.
+    Takes ``history.campaign_states``. Where a change cannot be measured its estimates are null, and
+    ``unmeasured`` gives the first reason. ``control_errors`` holds, per fold of the controls, the
+    dollars by which that fold's own growth moves the estimate.
     """
-    campaigns = materialize(
-        master.where("channel IS NOT NULL AND duration_days > 0")
-        .select(
+    changes = materialize(_budget_changes(states))
+    flights = materialize(
+        master.select(
             "campaign_id",
             "channel",
+            F.lit(True).alias("published"),
             F.date_add("start_date", window_days).alias("earliest_change"),
             F.date_sub("end_date", window_days + 1).alias("latest_change"),
         )
-        .join(_first_budget_changes(states), "campaign_id", "left")
     )
-    changes = _changed_campaigns(campaigns, daily_totals, window_days)
-    unchanged = daily_totals.join(campaigns.where("changed_on IS NULL"), "campaign_id")
+    long_enough = flights.where("earliest_change <= latest_change")
+    unchanged = long_enough.join(changes, "campaign_id", "left_anti")
+    pools = _control_pools(daily_totals.join(unchanged, "campaign_id"), window_days)
+    own = _own_figures(changes, daily_totals, window_days)
+    known = changes.join(own, ["campaign_id", "changed_on"], "left")
+    known = known.join(flights, "campaign_id", "left")
+    requirements = {
+        "not_in_master": "published",
+        "not_funded": "old_budget > 0 AND new_budget > 0",
+        "not_mid_flight": "changed_on BETWEEN earliest_change AND latest_change",
+        "other_change_nearby": f"quiet_days IS NULL OR quiet_days > {window_days}",
+        "no_activity": "spend_before IS NOT NULL",
+        "no_controls": "control_spend_before > 0 AND control_revenue_before > 0",
+    }
+    unmet = (F.when(F.expr(f"({rule}) IS NOT TRUE"), name) for name, rule in requirements.items())
+
+    def growth(measure: str) -> Column:
+        return ratio(f"control_{measure}_after", f"control_{measure}_before")
 
     def extra(measure: str) -> Column:
-        growth = ratio(f"control_{measure}_after", f"control_{measure}_before")
-        cents = F.col(f"{measure}_after") - F.col(f"{measure}_before") * growth
-        return (cents / 100).alias(f"extra_{measure}")
-
-    direction = F.when(F.col("new_budget") > F.col("old_budget"), "raised").otherwise("cut")
-    pools = _control_pools(unchanged, window_days)
-    return changes.join(pools, ["channel", "changed_on"], "left").select(
-        *_CHANGE,
-        direction.alias("direction"),
-        or_zero("control_days").alias("control_days"),
-        to_dollars("revenue_before").alias("revenue_before"),
-        to_dollars("revenue_after").alias("revenue_after"),
-        *map(extra, _MEASURES),
+        cents = F.col(f"{measure}_after") - F.col(f"{measure}_before") * growth(measure)
+        return F.when(F.isnull("unmeasured"), cents / 100).alias(f"extra_{measure}")
+
+    def control_error(fold: Column) -> Column:
+        expected = fold["control_revenue_before"] * growth("revenue")
+        surprise = fold["control_revenue_after"] - expected
+        dollars = surprise * ratio("revenue_before", "control_revenue_before") / 100
+        return F.struct(fold["fold"].alias("fold"), dollars.alias("error"))
+
+    raised = or_zero("new_budget") > or_zero("old_budget")
+    return (
+        join_null_safe(known, pools, ["channel", "changed_on"], "left")
+        .withColumn("unmeasured", F.coalesce(*unmet))
+        .withColumn("control_errors", F.transform("folds", control_error))
+        .select(
+            "campaign_id",
+            "channel",
+            "changed_on",
+            "old_budget",
+            "new_budget",
+            F.when(raised, "raised").otherwise("cut").alias("direction"),
+            or_zero("control_days").alias("control_days"),
+            to_dollars("revenue_before").alias("revenue_before"),
+            to_dollars("revenue_after").alias("revenue_after"),
+            *map(extra, _MEASURES),
+            "unmeasured",
+            "control_errors",
+        )
     )
 
 
 def budget_change_summary(uplift: DataFrame) -> DataFrame:
-    """``budget_change_uplift`` pooled per channel and direction, where the noise averages out."""
-    changes = F.count("*")
+    """The measured changes pooled per channel and direction, where their own noise averages out.
+
+    Noise in the controls does not: changes on nearby days share it. So the standard error adds the
+    errors that each fold of the controls causes over all changes together, before squaring them.
+    """
+
+    def shared(fold: int) -> str:
+        error = f"get(filter(control_errors, e -> e.fold = {fold}), 0).error"
+        return f"pow(coalesce(sum({error}), 0), 2)"
+
+    from_controls = F.expr(" + ".join(map(shared, range(_FOLDS)))) * _FOLDS / (_FOLDS - 1)
+    variance = F.variance("extra_revenue") * F.count("*") + from_controls
     return (
-        uplift.dropna(subset=["extra_spend", "extra_revenue"])
+        uplift.where("unmeasured IS NULL")
         .groupBy("channel", "direction")
         .agg(
-            changes.alias("changes"),
+            F.count("*").alias("changes"),
             *sums("extra_spend", "extra_revenue"),
-            (F.stddev("extra_revenue") * F.sqrt(changes)).alias("extra_revenue_stderr"),
+            F.sqrt(variance).alias("extra_revenue_stderr"),
         )
         .withColumn("incremental_roas", ratio("extra_revenue", "extra_spend"))
     )
