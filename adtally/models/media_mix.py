@@ -1,106 +1,108 @@
-"""A media mix model: ``revenue = scale * effective_spend ** saturation``, day by day.
+"""A media mix model of each campaign's daily revenue::
 
-Carry-over and saturation belong to the channel, the scale to each campaign. So the curve says what
-happens when running campaigns get more money, not when more campaigns run. All candidate curves are
-scored from sums in a single pass over the days, and each channel takes its likeliest.
+    revenue = scale * (baseline + (1 - baseline) * (effective_spend / usual_spend) ** saturation)
+
+``baseline`` is the part of a usual day's revenue that needs no spend. It, the carry-over behind
+effective spend and the saturation belong to the channel; the scale belongs to each campaign. So the
+curve says what happens when running campaigns get more money, not when more campaigns run. All
+candidate curves are scored from sums in one pass over the days, and each channel takes its best.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.dates import by_calendar_day
-from adtally.functions.numeric import or_zero, ratio, sum_where, sums, to_dollars
+from adtally.functions.literals import constant_array
+from adtally.functions.numeric import or_zero, ratio, sum_where, to_dollars
+from adtally.operators.joins import join_null_safe
 from adtally.sources.schemas import MARKET
+from adtally.sources.scratch import materialize
+from adtally.timeline.daily import with_effective_spend
 
 # The candidate curves of the media mix model. Retention is how strongly spend still works one day
 # later; saturation is the power of effective spend with which revenue grows, so 1 means none.
-RETENTIONS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7)
+RETENTIONS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.95)
 SATURATIONS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
+BASELINES = tuple(step / 20 for step in range(21))
 
-# In that model spend works on its own day and on this many days after.
-CARRY_OVER_DAYS = 6
-
-
-def _with_effective_spend(days: DataFrame, retentions: Sequence[float]) -> DataFrame:
-    """Each campaign-day once per retention, with the weighted mean of its recent spend."""
-    calendar = by_calendar_day("campaign_id")
-    lags = range(CARRY_OVER_DAYS + 1)
-    recent = {
-        f"spend_{lag}": or_zero(F.sum("spend_cents").over(calendar.rangeBetween(-lag, -lag)))
-        for lag in lags
-    }
-
-    def candidate(retention: float) -> str:
-        total = sum(retention**lag for lag in lags)
-        mean = " + ".join(f"spend_{lag} * {retention**lag / total}D" for lag in lags)
-        return f"struct({retention}D AS retention, {mean} AS effective)"
 
-    candidates = ", ".join(map(candidate, retentions))
-    return days.withColumns(recent).selectExpr("*", f"inline(array({candidates}))")
+def _with_pressure(days: DataFrame) -> DataFrame:
+    """Add effective spend as a multiple of the campaign's usual daily spend."""
+    pressure = or_zero(ratio("effective_spend", "usual_spend"))
+    return with_effective_spend(days).withColumn("pressure", pressure)
 
 
-def _campaign_fits(days: DataFrame, saturations: Sequence[float]) -> DataFrame:
-    """Per campaign and candidate curve, the Poisson fit of the campaign's own scale.
-
-    That scale is its revenue over its response, so it needs no search, and what remains of the
-    log-likelihood can be added up over campaigns.
-    """
-    held_out, revenue, log_spend = F.col("held_out"), F.col("revenue_cents"), F.col("log_spend")
-    training = ~held_out & log_spend.isNotNull()
-
-    def responses(saturation: float) -> Column:
-        response = F.exp(log_spend * saturation)
-        return F.struct(
-            F.lit(saturation).alias("saturation"),
-            sum_where(training, response).alias("response"),
-            sum_where(held_out, response).alias("later_response"),
-        )
-
+def _campaign_sums(
+    days: DataFrame, retentions: Sequence[float], saturations: Sequence[float]
+) -> DataFrame:
+    """Per campaign, retention and saturation: sums over revenue ``y`` and response ``x``."""
+    candidates = days.withColumn("retention", F.explode(constant_array(retentions, "double")))
+    responses = [f"pow(pressure, {power}D) AS x{place}" for place, power in enumerate(saturations)]
+    moments = ", ".join(
+        f"struct({power}D AS saturation, sum(x{place}) AS x, sum(x{place} * x{place}) AS xx, "
+        f"sum(x{place} * revenue_cents) AS xy)"
+        for place, power in enumerate(saturations)
+    )
     return (
-        days.withColumn("log_spend", F.log("effective"))
+        _with_pressure(candidates)
+        .selectExpr("campaign_id", "retention", "revenue_cents", *responses)
         .groupBy("campaign_id", "retention")
         .agg(
-            *sums("spend_cents", "revenue_cents"),
-            sum_where(training, revenue).alias("earned"),
-            sum_where(training, revenue * log_spend).alias("earned_log_spend"),
-            sum_where(held_out, revenue).alias("earned_later"),
-            F.array(*map(responses, saturations)).alias("responses"),
+            F.count("*").alias("n"),
+            F.sum("revenue_cents").alias("y"),
+            F.expr(f"array({moments}) AS moments"),
         )
-        .select("*", F.inline("responses"))
-        .withColumn("scale", ratio("earned", "response"))
-        .drop("responses")
+        .select("campaign_id", "retention", "n", "y", F.inline("moments"))
     )
 
 
-def _market_fits(fits: DataFrame, master: DataFrame) -> DataFrame:
-    """``_campaign_fits`` added up per region, channel and candidate curve."""
-    fitted = F.isnotnull("scale")
+def _best_curves(sums: DataFrame, baselines: Sequence[float]) -> DataFrame:
+    """Each channel's curve by least squares, with a campaign's variance taken to be its mean.
+
+    A campaign's best scale has a closed form, and what the curve then explains adds up over
+    campaigns. Among equal fits the one that credits the ads with least wins.
+    """
+
+    def fit(baseline: float) -> str:
+        organic, paid = f"{baseline}D", f"{1 - baseline}D"
+        match = f"{organic} * y + {paid} * xy"
+        size = f"{organic} * {organic} * n + 2 * {organic} * {paid} * x + {paid} * {paid} * xx"
+        explained = f"sum(try_divide(pow({match}, 2) * n, ({size}) * y))"
+        return f"struct(round({explained}) AS fit, {organic} AS baseline)"
+
+    best = F.expr(f"greatest(NULL, {', '.join(map(fit, baselines))}) AS best")
+    curve = F.struct("retention", "saturation", "best.baseline")
     return (
-        fits.join(master.dropna(subset=MARKET).select("campaign_id", *MARKET), "campaign_id")
-        .groupBy(*MARKET, "retention", "saturation")
-        .agg(
-            F.count("*").alias("campaigns"),
-            *sums("spend_cents", "revenue_cents"),
-            F.expr("sum(saturation * earned_log_spend - earned * ln(response)) AS likelihood"),
-            F.expr("sum(scale * (response + later_response)) AS explained"),
-            F.expr("sum(abs(scale * later_response - earned_later)) AS missed"),
-            sum_where(fitted, "earned_later").alias("tested"),
-            sum_where(fitted, "spend_cents").alias("fitted_spend"),
-        )
+        sums.groupBy("channel", "retention", "saturation")
+        .agg(best)
+        .groupBy("channel")
+        .agg(F.max_by(curve, F.struct("best", "saturation", -F.col("retention"))).alias("curve"))
+        .select("channel", "curve.*")
     )
 
 
-def _likeliest(candidates: DataFrame) -> DataFrame:
-    """Keep each channel's best curve; among equals, the least saturation and carry-over."""
-    curve = Window.partitionBy("channel", "retention", "saturation")
-    best = Window.partitionBy("channel").orderBy(F.desc("fit"), F.desc("saturation"), "retention")
+def _campaign_outcomes(days: DataFrame) -> DataFrame:
+    """Per campaign under its channel's curve: the ads' contribution, and the held-out errors."""
+    revenue, held_out = F.col("revenue_cents"), F.col("held_out")
+    paid = (1 - F.col("baseline")) * F.pow("pressure", "saturation")
+    shape = F.col("baseline") + paid
+    own = Window.partitionBy("campaign_id")
+    level, usual_shape = (F.avg(F.when(~held_out, value)).over(own) for value in (revenue, shape))
+    tested = held_out & F.isnotnull("predicted")
     return (
-        candidates.withColumn("fit", F.round(F.sum("likelihood").over(curve)))
-        .withColumn("place", F.rank().over(best))
-        .where("place = 1")
+        _with_pressure(days)
+        .withColumns({"level": level, "predicted": ratio(level * shape, usual_shape)})
+        .groupBy("campaign_id", *MARKET, "retention", "saturation", "baseline")
+        .agg(
+            F.sum("spend_cents").alias("spent"),
+            F.sum(revenue).alias("earned"),
+            or_zero(F.sum(revenue) * ratio(F.sum(paid), F.sum(shape))).alias("credited"),
+            sum_where(tested, revenue).alias("tested"),
+            sum_where(tested, F.abs(F.col("predicted") - revenue)).alias("missed"),
+            sum_where(tested, F.abs(F.col("level") - revenue)).alias("missed_by_level"),
+        )
     )
 
 
@@ -110,27 +112,40 @@ def media_mix_model(
     holdout_start: date,
     retentions: Sequence[float] = RETENTIONS,
     saturations: Sequence[float] = SATURATIONS,
+    baselines: Sequence[float] = BASELINES,
 ) -> DataFrame:
-    """Each channel's curve, and what it means for each region.
-
-    ``contribution`` is the revenue that the curve explains, and ``contribution_share`` its part of
-    all the region's revenue. ``marginal_roas`` is what one more dollar would earn if the market's
-    spend were raised evenly: budget should move towards the highest. Days from ``holdout_start``
-    on are not learned from; ``holdout_error`` is the absolute error in the campaigns' revenue over
-    those days, as a fraction of it.
+    """Each channel's curve, and what it means for each region. A null label is a group of its own.
+
+    ``contribution`` is the revenue that the ads brought beyond the baseline, and
+    ``contribution_share`` its part of all the region's revenue. ``marginal_roas`` is what one more
+    dollar would earn if the market's spend were raised evenly: budget should move towards the
+    highest. Curves are learned before ``holdout_start``. ``holdout_error`` is the absolute error in
+    the campaigns' revenue from then on, as a fraction of it, and ``no_spend_error`` is the same for
+    a model that ignores spend and expects each campaign's earlier mean. Reads the days twice.
     """
-    days = daily_totals.withColumn("held_out", F.col("date") >= holdout_start)
-    fits = _campaign_fits(_with_effective_spend(days, retentions), saturations)
-    regional_revenue = F.sum("revenue_cents").over(Window.partitionBy("region"))
-    return _likeliest(_market_fits(fits, master)).select(
-        *MARKET,
-        "campaigns",
-        to_dollars("spend_cents").alias("spend"),
-        to_dollars("revenue_cents").alias("revenue"),
-        "retention",
-        "saturation",
-        (F.col("explained") / 100).alias("contribution"),
-        ratio("explained", regional_revenue).alias("contribution_share"),
-        (F.col("saturation") * ratio("explained", "fitted_spend")).alias("marginal_roas"),
-        ratio("missed", "tested").alias("holdout_error"),
+    campaigns = materialize(master.select("campaign_id", *MARKET))
+    days = daily_totals.withColumns(
+        {
+            "usual_spend": F.avg("spend_cents").over(Window.partitionBy("campaign_id")) / 100,
+            "held_out": F.col("date") >= holdout_start,
+        }
+    )
+    sums = _campaign_sums(days.where("NOT held_out"), retentions, saturations)
+    curves = materialize(_best_curves(sums.join(campaigns, "campaign_id"), baselines))
+    curved = days.join(join_null_safe(campaigns, curves, ["channel"]), "campaign_id")
+    credited = F.sum("credited")
+    regional_revenue = F.sum(F.sum("earned")).over(Window.partitionBy("region"))
+    return (
+        _campaign_outcomes(curved)
+        .groupBy(*MARKET, "retention", "saturation", "baseline")
+        .agg(
+            F.count("*").alias("campaigns"),
+            to_dollars(F.sum("spent")).alias("spend"),
+            to_dollars(F.sum("earned")).alias("revenue"),
+            (credited / 100).alias("contribution"),
+            ratio(credited, regional_revenue).alias("contribution_share"),
+            (F.col("saturation") * ratio(credited, F.sum("spent"))).alias("marginal_roas"),
+            ratio(F.sum("missed"), F.sum("tested")).alias("holdout_error"),
+            ratio(F.sum("missed_by_level"), F.sum("tested")).alias("no_spend_error"),
+        )
     )

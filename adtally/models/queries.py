@@ -18,6 +18,7 @@ from adtally.models import (
     media_mix,
     uplift,
 )
+from adtally.operators.classification import with_flags
 from adtally.reports.breakdowns import segment_shares
 from adtally.sources.scratch import materialize
 from adtally.warehouse import Warehouse
@@ -54,16 +55,14 @@ def segment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly daily revenue follows daily spend, per channel."""
-    warehouse = Warehouse(spark, data_dir)
-    return elasticity.spend_elasticity(warehouse.unflagged_master(), warehouse.daily_totals())
+    return elasticity.spend_elasticity(*Warehouse(spark, data_dir).master_and_totals())
 
 
 def media_mix_model(
     spark: SparkSession, data_dir: str, holdout_start: date = MIX_HOLDOUT_START
 ) -> DataFrame:
     """Each channel's carry-over, saturation and contribution to each region's revenue."""
-    warehouse = Warehouse(spark, data_dir)
-    master, daily_totals = warehouse.unflagged_master(), warehouse.daily_totals()
+    master, daily_totals = Warehouse(spark, data_dir).master_and_totals()
     return media_mix.media_mix_model(master, daily_totals, holdout_start)
 
 
@@ -76,9 +75,9 @@ def underperformer_early_warning(
     spark: SparkSession, data_dir: str, cutoff: date = WARNING_CUTOFF
 ) -> DataFrame:
     """The risk of each campaign that starts on or after ``cutoff``. Logs the quality reached."""
-    warehouse = Warehouse(spark, data_dir)
+    master, daily_totals = Warehouse(spark, data_dir).master_and_totals()
     scored = early_warning.underperformer_early_warning(
-        warehouse.master(), warehouse.daily_totals(), cutoff
+        with_flags(materialize(master)), daily_totals, cutoff
     )
     log.info("early warning quality: %s", early_warning.warning_quality(scored))
     return scored
@@ -88,22 +87,22 @@ def channel_revenue_forecast(
     spark: SparkSession, data_dir: str, start: date = FORECAST_START
 ) -> DataFrame:
     """Two weeks of daily revenue per channel from ``start``. Logs its error and the baseline's."""
-    warehouse = Warehouse(spark, data_dir)
-    master, daily_totals = warehouse.stored_master(), warehouse.daily_totals()
-    days = materialize(forecast.channel_revenue_forecast(master, daily_totals, start))
+    master, daily_totals = Warehouse(spark, data_dir).master_and_totals()
+    days = materialize(forecast.channel_revenue_forecast(materialize(master), daily_totals, start))
     log.info("revenue forecast: %s", forecast.forecast_errors(days))
     return days
 
 
-def budget_change_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra spend and revenue that followed each budget change in mid-flight."""
-    warehouse = Warehouse(spark, data_dir)
+def _uplift(warehouse: Warehouse) -> DataFrame:
     states = campaign_states(warehouse.unambiguous_campaigns(), warehouse.table("campaign_edits"))
-    return uplift.budget_change_uplift(
-        warehouse.unflagged_master(), warehouse.daily_totals(), states
-    )
+    return uplift.budget_change_uplift(*warehouse.master_and_totals(), states)
+
+
+def budget_change_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra spend and revenue that followed each budget change, or why they are unknown."""
+    return _uplift(Warehouse(spark, data_dir)).drop("control_errors")
 
 
 def budget_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return on raised budgets, and the loss from cut ones, per channel."""
-    return uplift.budget_change_summary(budget_change_uplift(spark, data_dir))
+    return uplift.budget_change_summary(materialize(_uplift(Warehouse(spark, data_dir))))

@@ -132,17 +132,17 @@ def test_the_factor_fit_settles_on_sparse_cells_of_wildly_different_size(make):
     check_margins(factors.roas_factor_fit(make.master(*rows)))
 
 
-def test_both_ways_of_fitting_the_factors_agree(make):
-    revenues = {("a", "x"): 100, ("a", "y"): 300, ("b", "x"): 400, ("b", "y"): 500, ("c", "x"): 0}
-    campaigns = make.master(
-        *({"channel": c, "region": r, "total_revenue": usd} for (c, r), usd in revenues.items()),
-        {"channel": "a", "region": "x", "total_spend": 5},
+def test_the_factor_fit_handles_over_a_thousand_labels(make):
+    random = np.random.default_rng(4)
+    rows = (
+        {name: str(random.integers(350)) for name in factors.DIMENSIONS}
+        | {name: round(10 ** random.uniform(2, 4), 2) for name in ("total_spend", "total_revenue")}
+        for _ in range(2500)
     )
-    by_rescaling = factors.roas_factor_fit(campaigns, max_newton_labels=0)
-    assert_same_rows(rows_of(by_rescaling), rows_of(factors.roas_factor_fit(campaigns)))
+    check_margins(factors.roas_factor_fit(make.master(*rows, {"total_revenue": 0})))
 
 
-@pytest.mark.parametrize(("passes", "max_vector_length"), [(20, 100), (3, 0)])
+@pytest.mark.parametrize(("passes", "max_vector_length"), [(20, 100), (20, 0)])
 def test_attribution_matches_a_plain_loop(spark, odd_dir, odd_master, passes, max_vector_length):
     shares = segment_shares(Warehouse(spark, odd_dir).table("audience_segments"), odd_master)
     rows = shares.toArrow().to_pandas().astype({"total_spend": float, "total_revenue": float})
@@ -168,32 +168,36 @@ def test_elasticity_ignores_each_campaigns_own_level(make):
     assert_same_rows(rows_of(found), [("Email", 2, 10, 0.5), (None, 1, 3, None)])
 
 
-def test_the_media_mix_model_recovers_planted_curves(make):
+def test_the_media_mix_model_recovers_planted_curves_and_organic_revenue(make):
     planted = [
-        ("North", "Email", 0.3, 0.7, 9.0),
-        ("South", "Email", 0.3, 0.7, 4.0),
-        ("North", "Display", 0.6, 0.5, 30.0),
+        ("North", "Email", 0.3, 0.7, 0.0, 900),
+        (None, "Email", 0.3, 0.7, 0.0, 400),
+        ("North", "Display", 0.85, 0.5, 0.4, 3000),
+        ("North", None, 0.6, 0.9, 0.4, 700),
     ]
-    random, days = np.random.default_rng(1), []
-    for number, (_, _, retention, saturation, scale) in enumerate(planted):
-        spends = random.integers(0, 900, 90) * (random.random(90) > 0.2)
-        weights = retention ** np.arange(media_mix.CARRY_OVER_DAYS + 1)
-        revenues = scale * np.convolve(spends, weights / weights.sum()) ** saturation
+    random, days, brought = np.random.default_rng(1), [], {}
+    for number, (region, channel, retention, saturation, baseline, scale) in enumerate(planted):
+        spends = random.integers(0, 900, 200) * (np.arange(200) % 50 < 35)
+        reported = np.flatnonzero((spends > 0) | (np.arange(200) % 2 == 1))
+        effective = np.convolve(spends, (1 - retention) * retention ** np.arange(200))
+        paid = scale * (1 - baseline) * (effective / spends[reported].mean()) ** saturation
+        brought[region, channel] = paid[reported].sum()
         days += [
-            {"campaign_id": f"C{number:03d}", "date": day(n)}
-            | {"spend_cents": 100 * spend, "revenue_cents": round(100 * revenues[n])}
-            for n, spend in enumerate(spends.tolist())
-            if spend or n % 2
+            {"campaign_id": f"C{number:03d}", "date": day(n), "spend_cents": 100 * spends[n]}
+            | {"revenue_cents": round(100 * (scale * baseline + paid[n]))}
+            for n in reported.tolist()
         ]
     campaigns = make.master(*({"region": row[0], "channel": row[1]} for row in planted))
-    fit = media_mix.media_mix_model(campaigns, make.daily_totals(*days), day(70)).collect()
-    curves = {(row.region, row.channel, row.retention, row.saturation) for row in fit}
-    assert curves == {row[:4] for row in planted}
-    assert all(row.holdout_error < 1e-4 for row in fit)
-    northern_shares = [row.contribution_share for row in fit if row.region == "North"]
-    assert sum(northern_shares) == pytest.approx(1, rel=1e-4)
+    fit = media_mix.media_mix_model(campaigns, make.daily_totals(*days), day(170)).collect()
+    assert {row[:5] for row in fit} == {row[:5] for row in planted}
+    northern_revenue = float(sum(row.revenue for row in fit if row.region))
     for row in fit:
-        average_return = float(row.revenue / row.spend)
+        assert row.holdout_error < 1e-4 < 0.05 < row.no_spend_error
+        assert row.contribution == pytest.approx(brought[row[:2]], rel=1e-4)
+        assert row.contribution / float(row.revenue) == pytest.approx(1 - row.baseline, abs=0.03)
+        whole = northern_revenue if row.region else float(row.revenue)
+        assert row.contribution_share == pytest.approx(row.contribution / whole)
+        average_return = brought[row[:2]] / float(row.spend)
         assert row.marginal_roas == pytest.approx(row.saturation * average_return, rel=1e-4)
 
 
@@ -218,6 +222,17 @@ def test_clusters_are_tight_settled_and_repeatable(master):
     assert column_of(again, "cluster_no") == found["cluster_no"].tolist()
 
 
+def test_many_campaigns_get_the_same_clusters_at_any_width(spark, settings):
+    kpis = [f"pmod(xxhash64(id, '{name}'), 90) / 100 AS {name}" for name in clusters.FEATURES]
+
+    def groups(width):
+        settings({"spark.sql.shuffle.partitions": str(width)})
+        rows = spark.range(0, 60_000, 1, width).selectExpr("string(id) AS campaign_id", *kpis)
+        return clusters.campaign_clusters(rows).toArrow().sort_by("campaign_id")
+
+    assert groups(2) == groups(8)
+
+
 @pytest.mark.parametrize("returns", [[1], [1, 1, 2], [1] * 50 + [2, 30, 1e3, 1e6]])
 def test_few_distinct_points_each_get_a_cluster(make, returns):
     found = clusters.campaign_clusters(make.master(*({"roas": r} for r in returns))).collect()
@@ -290,6 +305,13 @@ def test_the_forecast_follows_the_planned_end_of_a_flight(make):
     assert money[8:] == [(0, 100, 0)] * 6
 
 
+def test_the_forecast_learns_from_a_campaign_of_long_ago(make):
+    days = ({"campaign_id": "C000", "date": day(n), "revenue_cents": 10_000} for n in range(1, 31))
+    campaigns = make.master({}, {"start_date": day(300), "end_date": day(330)})
+    found = forecast.channel_revenue_forecast(campaigns, make.daily_totals(*days), day(300))
+    assert column_of(found, "forecast_revenue") == pytest.approx([100] * 14, rel=0.1)
+
+
 def test_the_forecast_expects_ads_to_keep_wearing_off(make):
     flight = {"end_date": day(61), "duration_days": 60}
     days = (
@@ -323,14 +345,52 @@ def test_uplift_takes_out_the_growth_that_unchanged_campaigns_had_too(make):
     ids = [{"campaign_id": name} for name in boosts]
     states = campaign_states(make.campaigns(*ids), edits)
     found = uplift.budget_change_uplift(make.master(*ids), make.daily_totals(*days), states)
-    assert rows_of(found) == [
+    assert rows_of(found.where("unmeasured IS NULL").drop("unmeasured", "control_errors")) == [
         ("raised", "Email", day(15), 1000, 3000, "raised", 30, 70, 420, 14, 280)
     ]
+    assert_same_rows(
+        rows_of(found.where("extra_revenue IS NULL"), "campaign_id", "unmeasured"),
+        [("too early", "not_mid_flight"), *[("twice", "other_change_nearby")] * 2],
+    )
     summary = uplift.budget_change_summary(found)
     assert rows_of(summary) == [("Email", "raised", 1, 14, 280, None, 20)]
 
 
+def test_separate_changes_of_one_campaign_are_each_measured(make):
+    days = (
+        {"campaign_id": name, "date": day(n), "spend_cents": 100}
+        | {"revenue_cents": 300 if name == "A" and 10 < n <= 20 else 100}
+        for name in "AB"
+        for n in range(1, 31)
+    )
+    ids = [{"campaign_id": name, "channel": None} for name in "AB"]
+    edits = make.edits(
+        {"edited_at": "2025-01-10 09:00", "budget_usd": 3000}, {"edited_at": "2025-01-20 09:00"}
+    )
+    states = campaign_states(make.campaigns(*ids), edits)
+    found = uplift.budget_change_uplift(make.master(*ids), make.daily_totals(*days), states)
+    assert dict(rows_of(found, "direction", "extra_revenue")) == {"raised": 14, "cut": -14}
+
+
+def test_the_standard_error_counts_the_noise_that_changes_share_through_their_controls(make):
+    later = [200] * 20 + [50, 150] * 40
+    ids = [{"campaign_id": str(number)} for number in range(len(later))]
+    days = (
+        own | {"date": day(n), "spend_cents": 100, "revenue_cents": cents if n > 15 else 100}
+        for own, cents in zip(ids, later, strict=True)
+        for n in range(1, 31)
+    )
+    change = {"edited_at": "2025-01-15 09:00", "budget_usd": 3000}
+    states = campaign_states(make.campaigns(*ids), make.edits(*(own | change for own in ids[:20])))
+    found = uplift.budget_change_uplift(make.master(*ids), make.daily_totals(*days), states)
+    # Growth is off by 0.5 in each of 80 controls, and applies to 20 times 7 dollars.
+    stderr = uplift.budget_change_summary(found).first().extra_revenue_stderr
+    assert stderr == pytest.approx(20 * 7 * 0.5 / 80**0.5, rel=0.4)
+
+
 def test_uplift_lists_each_change_in_odd_rows_once(spark, odd_dir):
     changes = queries.budget_change_uplift(spark, odd_dir).collect()
-    assert len({row.campaign_id for row in changes}) == len(changes) > 0
-    assert all(0 < row.new_budget != row.old_budget for row in changes)
+    assert len({(row.campaign_id, row.changed_on) for row in changes}) == len(changes)
+    assert all((row.extra_revenue is None) == bool(row.unmeasured) for row in changes)
+    eligible = [row for row in changes if row.unmeasured in (None, "no_controls")]
+    assert eligible and all(0 < row.new_budget != row.old_budget for row in eligible)
