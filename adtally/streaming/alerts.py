@@ -11,7 +11,7 @@ from adtally.functions.numeric import sums, to_cents, to_dollars
 from adtally.operators.cleaning import clean_ads
 from adtally.sources import schemas
 from adtally.sources.scratch import materialize
-from adtally.sources.versioned import VersionedFolder, read_parquet
+from adtally.sources.versioned import LogTable, read_parquet
 from adtally.streaming.job import StreamJob
 
 # The percentages of the budget at which an alert is raised.
@@ -19,6 +19,7 @@ ALERT_LEVELS = (80, 100)
 
 _WATCH = ("level_pct", "budget_usd", "before")
 _SPEND = schemas.record(campaign_id=schemas.TEXT, received_at=schemas.MOMENT, cents=schemas.COUNT)
+_SETTLED = schemas.record(campaign_id=schemas.TEXT, cents=schemas.COUNT)
 _ALERTS = schemas.record(
     campaign_id=schemas.TEXT,
     level_pct=schemas.SMALL_COUNT,
@@ -80,44 +81,53 @@ def budget_crossings(
     return alerts.withColumn("spend_at_alert", to_dollars("after")).select(_ALERTS.names)
 
 
+def _per_campaign(spend: DataFrame, *kept: str) -> DataFrame:
+    return spend.groupBy("campaign_id", *kept).agg(*sums("cents"))
+
+
 class BudgetAlerts(StreamJob):
     """Raises each campaign's alerts once, from an ad feed in ``received_at`` order.
 
-    A batch commits its alerts together with every campaign's spend so far. Rows with the same
-    ``received_at`` count together even if a batch ends among them: spend at the feed's newest
-    moment is stored apart, and an alert at that moment stays open until the feed has moved on.
+    An alert is appended once and never changes. Rows with the same ``received_at`` count together
+    even if a batch ends among them, so spend at the feed's newest moment stays pending until the
+    feed moves on, or until ``flush`` declares that moment complete.
     """
 
     @property
-    def _batches(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.table_dir)
+    def _settled(self) -> LogTable:
+        return LogTable(self.spark, self.table_dir, _SETTLED, _per_campaign)
+
+    def _pending(self) -> DataFrame:
+        return read_parquet(self.spark, _SPEND, self._settled.parts("pending", newest_only=True))
 
     def start(self, ads: DataFrame, campaigns: DataFrame) -> StreamingQuery:
         """Watch ``campaigns``, whose ids are unique, on the raw ad feed."""
         spend = clean_ads(ads).withColumn("cents", to_cents("spend_usd")).select(_SPEND.names)
         return self._commit_each_batch(
-            spend, self._batches, lambda batch, label: self._advance(batch, campaigns, label)
+            spend, self._settled, lambda batch, label: self._advance(batch, campaigns, label)
         )
 
     def _advance(self, batch: DataFrame, campaigns: DataFrame, label: str) -> None:
-        earlier = read_parquet(self.spark, _SPEND, self._batches.parts("spend", newest_only=True))
-        spend = earlier.unionByName(batch)
+        spend = self._pending().unionByName(batch)
         # As text, because a Python datetime would come back in the session's time zone.
         (latest,) = spend.agg(F.max("received_at").cast("string")).first()
-        newest = F.lit(latest).cast(schemas.MOMENT)
-        state = F.when(F.col("alert_at") < newest, "final").otherwise("open")
-        alerts = budget_crossings(spend, campaigns).withColumn("state", state)
-        so_far = (
-            spend.withColumn("received_at", F.when(F.col("received_at") == newest, newest))
-            .groupBy("campaign_id", "received_at")
-            .agg(*sums("cents"))
+        is_over = F.col("received_at") < F.lit(latest).cast(schemas.MOMENT)
+        self._settle(spend, is_over, campaigns, label)
+
+    def flush(self, campaigns: DataFrame) -> None:
+        """Raise the pending alerts. For a stopped job whose feed is complete up to its last row."""
+        self._settle(self._pending(), F.lit(True), campaigns, "flush")
+
+    def _settle(self, spend: DataFrame, is_over: Column, campaigns: DataFrame, label: str) -> None:
+        over = spend.where(is_over)
+        so_far = self._settled.read().unionByName(over, allowMissingColumns=True)
+        self._settled.add(
+            _per_campaign(over),
+            label,
+            alerts=budget_crossings(so_far, campaigns),
+            pending=_per_campaign(spend.where(~is_over), "received_at"),
         )
-        with self._batches.new_version(label) as path:
-            alerts.write.partitionBy("state").parquet(f"{path}/alerts")
-            so_far.write.parquet(f"{path}/spend")
 
     def read(self) -> DataFrame:
         """Every alert so far, once."""
-        final = self._batches.parts("alerts/state=final")
-        still_open = self._batches.parts("alerts/state=open", newest_only=True)
-        return read_parquet(self.spark, _ALERTS, final + still_open)
+        return read_parquet(self.spark, _ALERTS, self._settled.parts("alerts"))

@@ -54,6 +54,8 @@ class StreamJob:
             works off what has arrived and then ends.
         partitions: The shuffle width, if not the session's. A job with a state store keeps the
             width of its first start for good.
+        keep_versions: If given, each batch removes what this run wrote earlier and so many newest
+            versions no longer need. By default nothing is removed.
     """
 
     def __init__(
@@ -62,10 +64,12 @@ class StreamJob:
         output_dir: str,
         interval: str | None = None,
         partitions: int | None = None,
+        keep_versions: int | None = None,
     ) -> None:
         self.spark = spark
         self.table_dir = f"{output_dir}/table"
         self._checkpoint_dir = f"{output_dir}/checkpoint"
+        self._keep_versions = keep_versions
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if partitions:
@@ -90,10 +94,12 @@ class StreamJob:
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
             label = f"batch-{batch_id}"
-            if label in target.labels()[-1:]:
+            if label in target.labels():
                 # Stateful operators commit their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
             else:
                 commit(batch, label)
+            if self._keep_versions:
+                target.expire(self._keep_versions)
 
         return self._for_each_batch(rows, commit_once)

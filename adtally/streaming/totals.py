@@ -16,8 +16,7 @@ from adtally.operators.classification import flag_columns, with_tier
 from adtally.operators.cleaning import clean_ads, clean_conversions
 from adtally.operators.kpis import with_kpis
 from adtally.sources import schemas
-from adtally.sources.scratch import materialize
-from adtally.sources.versioned import MonthlyTable, SnapshotTable, months_of
+from adtally.sources.versioned import LogTable, MonthlyTable, SnapshotTable, months_of
 from adtally.streaming.job import StreamJob
 
 # A day or week stays open for this many days after its end.
@@ -64,28 +63,29 @@ def _added_up(schema: StructType, *names: str) -> list[Column]:
     return [F.sum(name).cast(schema[name].dataType).alias(name) for name in names]
 
 
+def _latest_per_campaign(changes: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*_LIVE_COLUMNS), "change_no").alias("latest")
+    return changes.groupBy("campaign_id").agg(latest).select("latest.*")
+
+
 class LiveCampaignKpis(StreamJob):
     """Keeps one current row of totals, KPIs and tier for every campaign id that has ads.
 
     The state is five sums per id, so conversions that come before the first ad are not lost.
+    A batch writes only the campaigns that it touched.
     """
 
     @property
-    def _table(self) -> SnapshotTable:
+    def _table(self) -> LogTable:
         schema = StructType([schemas.MASTER[name] for name in _LIVE_COLUMNS])
-        return SnapshotTable(self.spark, self.table_dir, schema)
+        return LogTable(self.spark, self.table_dir, schema, _latest_per_campaign)
 
     def start(self, ads: DataFrame, conversions: DataFrame) -> StreamingQuery:
         """Follow the two raw feeds."""
         activity = rollup.stack_activity(clean_ads(ads), clean_conversions(conversions))
         kpis = with_tier(with_kpis(rollup.lifetime_totals(activity), *_LIVE_KPIS))
         updates = kpis.withColumn("flag_low_roas", flag_columns()["flag_low_roas"])
-        return self._commit_each_batch(updates, self._table, self._upsert)
-
-    def _upsert(self, updates: DataFrame, label: str) -> None:
-        changed = materialize(updates)
-        unchanged = self._table.read().join(changed, "campaign_id", "left_anti")
-        self._table.replace(unchanged.unionByName(changed), label)
+        return self._commit_each_batch(updates, self._table, self._table.add)
 
     def read(self) -> DataFrame:
         """The current row of every campaign."""

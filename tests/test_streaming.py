@@ -5,7 +5,9 @@ from itertools import count
 
 import pytest
 
+from adtally.sources.versioned import VersionedFolder
 from adtally.streaming.alerts import BudgetAlerts, budget_crossings
+from adtally.streaming.change_log import CampaignChanges
 from adtally.streaming.ingest import AdDeduplication, ExportIngest
 from adtally.streaming.job import read_feed
 from adtally.streaming.totals import ChannelWeeks, LiveCampaignKpis, SpendRevenueMatch
@@ -82,6 +84,45 @@ def test_orders_before_the_first_ad_count(spark, ads, conversions, output_dir, c
     ]
 
 
+def test_a_batch_writes_only_its_own_campaigns(spark, ads, conversions, output_dir, crash_after):
+    job = LiveCampaignKpis(spark, output_dir)
+    ads.deliver(*({"campaign_id": name} for name in "ABCDE"))
+    crash_after(job.start(ads.stream, conversions.stream))
+    ads.deliver({})
+    job.start(ads.stream, conversions.stream).awaitTermination()
+    written = VersionedFolder(spark, job.table_dir).parts("rows")
+    assert [spark.read.parquet(path).count() for path in written] == [5, 1]
+    assert column_of(job.read().orderBy("campaign_id"), "total_spend") == [400, 200, 200, 200, 200]
+
+
+def test_each_edit_is_logged_once_with_its_effect(spark, make, tmp_path, output_dir, crash_after):
+    job, edits = CampaignChanges(spark, output_dir), Feed(spark, tmp_path, "campaign_edits")
+    deletion = {"edit_id": 3, "edited_at": "2025-01-20", "is_deleted": True}
+    edits.deliver({"edit_id": 1}, {"edit_id": 2, "budget_usd": 5}, deletion, deletion)
+    crash_after(job.start(edits.stream, make.campaigns({}, {"campaign_id": "B"})))
+    edits.deliver(deletion, {"edit_id": 4}, {"edit_id": 5, "edited_at": "2025-01-20"})
+    job.start(edits.stream, make.campaigns()).awaitTermination()
+    assert rows_of(job.read().orderBy("edit_id"), "effect", "budget_before", "budget_after") == [
+        ("unchanged", 1000, 1000),
+        ("updated", 1000, 5),
+        ("deleted", 5, None),
+        ("stale", None, None),
+        ("inserted", None, 1000),
+    ]
+    assert_same_rows(rows_of(job.campaigns()), rows_of(make.campaigns({}, {"campaign_id": "B"})))
+
+
+def test_a_flushed_alert_never_changes_or_comes_again(spark, make, ads, output_dir, crash_after):
+    job, campaigns = BudgetAlerts(spark, output_dir, keep_versions=1), make.campaigns({})
+    ads.deliver({"spend_usd": 800})
+    crash_after(job.start(ads.stream, campaigns))
+    assert rows_of(job.read()) == []
+    job.flush(campaigns)
+    ads.deliver({"spend_usd": 50}, {"spend_usd": 50, "received_at": "2025-01-03"})
+    job.start(ads.stream, campaigns).awaitTermination()
+    assert rows_of(job.read(), "level_pct", "spend_at_alert") == [(80, 800)]
+
+
 def test_a_week_closes_fourteen_days_after_its_monday(spark, make, ads, output_dir, crash_after):
     job, campaigns = ChannelWeeks(spark, output_dir), make.campaigns({})
     ads.deliver({}, {"campaign_id": "unlisted"}, {"campaign_id": None}, {"date": None})
@@ -119,7 +160,7 @@ def test_each_alert_comes_once_even_if_a_moment_is_split(spark, make, ads, outpu
     noon, later = datetime(2025, 1, 2, 12), datetime(2025, 1, 2, 12, 30)
     ads.deliver({"spend_usd": 600}, {"campaign_id": "B"}, {"received_at": noon})
     crash_after(job.start(ads.stream, campaigns))
-    assert ("A", 80, noon, 800, 1000) in rows_of(job.read())
+    assert column_of(job.read(), "campaign_id") == ["B", "B"]
     ads.deliver({"received_at": noon, "spend_usd": 50}, {"received_at": later})
     ads.deliver({"received_at": "2025-02-01"}, {"campaign_id": "B", "received_at": "2025-02-01"})
     job.start(ads.stream, campaigns).awaitTermination()
