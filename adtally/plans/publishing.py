@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators.master import QUARANTINE_COLUMNS
 from adtally.operators.validation import require_valid
 from adtally.sources import schemas
-from adtally.sources.csv_files import read_written_csv, write_csv
+from adtally.sources.csv_files import read_csv, read_written_csv, write_csv
+from adtally.sources.filesystem import is_file
 from adtally.sources.versioned import VersionedFolder
 
 MASTER_FOLDER = "campaign_master.csv"
@@ -35,9 +36,16 @@ def publish_master(
     return report
 
 
-def read_master(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The master that was published last, with its declared types."""
-    current = VersionedFolder(spark, output_dir).current()
+def read_master(spark: SparkSession, location: str) -> DataFrame:
+    """The master that was published last in an output folder, with its declared types.
+
+    ``location`` may instead be a plain master that another tool wrote: a CSV file, or a ``.csv``
+    folder of parts. Its stored KPIs, flags and tiers are taken as they are.
+    """
+    output = VersionedFolder(spark, location)
+    if is_file(spark, location) or (output.root.endswith(".csv") and not output.versions()):
+        return read_csv(spark, location, schemas.MASTER)
+    current = output.current()
     return read_written_csv(spark, f"{current}/{MASTER_FOLDER}", schemas.MASTER)
 
 

@@ -45,6 +45,7 @@ ANALYSIS_REPORTS: dict[Report, str | None] = {
     executive.executive_summary: "total_waste",
     executive.recommendations: None,
 }
+REPORTS = {report.__name__: report for report in SQL_REPORTS | ANALYSIS_REPORTS}
 
 
 def publish_reports(
@@ -84,8 +85,36 @@ def run_sql_pack(master: DataFrame, table: ReportingTable, output_dir: str) -> D
     return publish_reports(table.read(), SQL_REPORTS, output_dir)
 
 
-def run_analysis_pack(spark: SparkSession, master_dir: str, output_dir: str) -> DataFrame:
-    """Read the published master once and publish the table behind every chart and printout."""
-    master = materialize(read_master(spark, master_dir))
+def _stored_master(spark: SparkSession, location: str) -> DataFrame:
+    master = materialize(read_master(spark, location))
     log.info("master: %d rows, %d columns", master.count(), len(master.columns))
-    return publish_reports(master, ANALYSIS_REPORTS, output_dir)
+    return master
+
+
+def run_analysis_pack(spark: SparkSession, master_location: str, output_dir: str) -> DataFrame:
+    """Read a master once and publish the table behind every chart and printout."""
+    return publish_reports(_stored_master(spark, master_location), ANALYSIS_REPORTS, output_dir)
+
+
+def run_both_packs(
+    spark: SparkSession, master_location: str, output_dir: str, table_name: str = "campaign_master"
+) -> DataFrame:
+    """Read a master once and publish both packs, under ``sql`` and ``analysis``.
+
+    Needs no raw source, so it suits a master that another tool wrote. Returns one manifest.
+    """
+    master = _stored_master(spark, master_location)
+    table = ReportingTable(spark, f"{output_dir}/table", table_name)
+    manifests = {
+        "sql": run_sql_pack(master, table, f"{output_dir}/sql"),
+        "analysis": publish_reports(master, ANALYSIS_REPORTS, f"{output_dir}/analysis"),
+    }
+    named = (rows.select(F.lit(pack).alias("pack"), "*") for pack, rows in manifests.items())
+    return reduce(DataFrame.unionByName, named)
+
+
+def run_report(spark: SparkSession, name: str, master_location: str) -> DataFrame:
+    """One report of either pack, over all rows of the master as it is published now."""
+    if name not in REPORTS:
+        raise ValueError(f"no report is called {name!r}; there are {', '.join(REPORTS)}")
+    return REPORTS[name](read_master(spark, master_location))

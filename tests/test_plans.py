@@ -4,12 +4,14 @@ from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from adtally.operators.validation import ValidationError
 from adtally.plans import publishing, report_packs
 from adtally.plans.master_job import run_master_job, strict_run_report
+from adtally.plans.master_runs import MasterRuns
 from adtally.plans.publishing import publish_master, read_master, read_quarantine
 from adtally.plans.reporting_table import ReportingTable
 from adtally.sources.versioned import VersionedFolder
@@ -62,7 +64,7 @@ def test_a_failed_check_leaves_the_earlier_master_alone(spark, make, tmp_path, o
 
 def test_the_default_run_sets_such_campaigns_aside(spark, tmp_path, output_dir):
     source_dir = write_sources(tmp_path / "in", campaigns=[*SOURCES["campaigns"], NEVER_RAN])
-    run_master_job(spark, source_dir, output_dir, split_daily_files=True)
+    run_master_job(spark, source_dir, output_dir)
     assert sorted(column_of(read_master(spark, output_dir), "campaign_id")) == ["A", "B"]
     set_aside = read_quarantine(spark, output_dir)
     assert rows_of(set_aside, "campaign_id", "reason") == [("C", "no_clean_ads")]
@@ -89,6 +91,14 @@ def test_a_bad_date_stops_the_run_even_on_a_row_that_cleaning_drops(spark, tmp_p
         read_master(spark, output_dir)
 
 
+def test_a_serial_number_for_a_date_leaves_the_earlier_master(spark, make, tmp_path, output_dir):
+    publish_master(make.master({}), VersionedFolder(spark, output_dir))
+    source_dir = write_sources(tmp_path / "in", campaigns=["A,Sale,Email,Upsell,North,45678,,500"])
+    with pytest.raises(Exception, match="unreadable start_date: 45678"):
+        strict_run_report(spark, source_dir, output_dir)
+    assert column_of(read_master(spark, output_dir), "campaign_id") == ["C000"]
+
+
 def test_a_run_stopped_between_its_writes_needs_no_clean_up(spark, make, output_dir, monkeypatch):
     output = VersionedFolder(spark, output_dir)
     publish_master(make.master({"campaign_id": "old"}), output)
@@ -158,3 +168,35 @@ def test_a_rerun_of_the_analysis_replaces_its_tables(spark, make, tmp_path, outp
         publish_master(make.master(*[{}] * campaigns), masters)
         report_packs.run_analysis_pack(spark, masters.root, output_dir)
         assert report_packs.read_report(spark, output_dir, "spend_vs_revenue").count() == campaigns
+
+
+def test_one_address_holds_the_last_good_master_and_every_run_is_logged(spark, make, output_dir):
+    runs = MasterRuns(spark, output_dir)
+    ads, conversions = make.ads({}, {"campaign_id": "B"}), make.conversions()
+
+    def run(campaign):
+        campaigns = make.campaigns({"campaign_id": campaign})
+        sources = {"campaigns": campaigns, "ad_performance": ads, "daily_conversions": conversions}
+        runs.run(campaign, sources, strict=True)
+
+    def found():
+        parts = map(pd.read_csv, Path(output_dir, "campaign_master.csv").glob("*.csv"))
+        return pd.concat(parts)["campaign_id"].tolist()
+
+    run("A")
+    with pytest.raises(ValidationError):
+        run("never ran")
+    assert found() == ["A"]
+    run("B")
+    assert found() == ["B"]
+    logged = runs.history().groupBy("run_no", "run_name", "published").count().orderBy("run_no")
+    assert rows_of(logged) == [(1, "A", True, 6), (2, "never ran", False, 6), (3, "B", True, 6)]
+
+
+def test_a_report_runs_by_name_on_a_plain_master_file(spark, make, tmp_path):
+    path = str(tmp_path / "master.csv")
+    master = make.master({"underperforming_flags": 3, "campaign_name": 'a,\n"b"'}, {})
+    master.toArrow().to_pandas().to_csv(path, index=False)
+    assert rows_of(report_packs.run_report(spark, "flag_distribution", path)) == [(0, 1), (3, 1)]
+    with pytest.raises(ValueError, match="no report is called 'clean_ads'"):
+        report_packs.run_report(spark, "clean_ads", path)
