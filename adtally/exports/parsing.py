@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from adtally.operators.joins import lookup
 from adtally.sources import schemas
-from adtally.sources.csv_files import holds_value
+from adtally.sources.csv_files import BARE_TEXT, ISO_DATE, QUOTED_TEXT, WHOLE_RECORD, holds_value
 
 KINDS = {
     "campaigns": schemas.CAMPAIGNS,
@@ -24,15 +24,11 @@ KINDS = {
     "segments": schemas.SEGMENTS,
 }
 
-# RFC 4180 fields, quoted or bare. Possessive matching keeps long ones off the stack.
-_QUOTED_TEXT, _BARE_TEXT = '[^"]*+(?:""[^"]*+)*+', '[^",]*+'
-_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEXT_TEXT = f',"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})'
+_NEXT_TEXT = f',"?+((?<="){QUOTED_TEXT}|{BARE_TEXT})'
 
 # What a date, a count and an amount must look like.
 _FORMATS = {
-    schemas.DAY: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    schemas.DAY: ISO_DATE,
     schemas.COUNT: r"\A-?[0-9]{1,15}(?:\.0)?\z",
     schemas.AMOUNT: r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z",
 }
@@ -68,7 +64,7 @@ def _fields() -> Column:
     """The fields of a line without their enclosing quotes; null if its quoting is broken."""
     text = F.col("content")
     unquoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_TEXT))
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(_RECORD), unquoted)
+    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(WHOLE_RECORD), unquoted)
 
 
 def _field_text(column: str) -> Column:
@@ -106,16 +102,26 @@ def _reason(kinds: Sequence[str], types: dict[str, DataType]) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, kind: str | None = None, skipped_files: DataFrame | None = None
+) -> DataFrame:
     """Judge every line, or every line of one kind, in a single pass.
 
     Adds ``is_record``, false for headers and blank lines; ``reason``, the first fault of a record
     or null; and the typed columns of the kinds, which count only on records without a fault.
+    Lines whose ``file_name`` is among ``skipped_files`` are left out.
     """
     kinds = [kind] if kind else list(KINDS)
     types = {field.name: field.dataType for name in kinds for field in KINDS[name]}
     wanted = lines.where(F.col("source_kind") == kind) if kind else lines
-    rows = lookup(wanted, _headers(lines, kinds, list(types)), "file_name")
+    files = _headers(lines, kinds, list(types))
+    if skipped_files is None:
+        rows = lookup(wanted, files, "file_name")
+    else:
+        # A second join of the lines by file would keep Spark from splitting a dominant file.
+        marks = skipped_files.select("file_name", F.lit(True).alias("skipped"))
+        files = files.join(marks, "file_name", "full")
+        rows = lookup(wanted, files, "file_name").where("skipped IS NULL")
     rows = rows.withColumns({"is_record": _is_record(), "content": _content()})
     rows = _computed_once(rows, {"fields": _fields()})
     rows = _computed_once(rows, {f"{name}_text": _field_text(name) for name in types})

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.exports import parsing
+from adtally.exports.onboarding import onboard_exports
 from adtally.exports.store import ExportStore
+from adtally.sources import schemas
 from adtally.sources.scratch import scratch_folder
 from adtally.warehouse import Warehouse
 
@@ -25,3 +27,13 @@ def export_file_load(
     store = ExportStore(spark, output_dir or scratch_folder(spark, "exports"))
     store.load(Warehouse(spark, data_dir).table("export_lines"))
     return store.ledger()
+
+
+def agency_export_onboarding(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish one master from the sources and the exports, and show what it owes to the exports."""
+    warehouse = Warehouse(spark, data_dir)
+    sources = {name: warehouse.table(name) for name in schemas.SOURCES}
+    output_dir = output_dir or scratch_folder(spark, "onboarding")
+    return onboard_exports(sources, warehouse.table("export_lines"), output_dir)

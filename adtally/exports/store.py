@@ -62,7 +62,7 @@ class ExportStore:
         The lines are parsed once, and a single write sorts them into a folder per table.
         """
         ledger = self.ledger()
-        routed = _route(parse_lines(lines.join(ledger, "file_name", "left_anti"), kind))
+        routed = _route(parse_lines(lines, kind, skipped_files=ledger))
         with self._loads.new_version("load") as path:
             routed.write.partitionBy("table").parquet(f"{path}/lines")
             written = self._spark.read.schema(routed.schema).parquet(f"{path}/lines")

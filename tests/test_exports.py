@@ -8,10 +8,12 @@ from itertools import product
 import pytest
 
 from adtally.exports import parsing, queries
+from adtally.exports.onboarding import onboard_exports
 from adtally.exports.store import ExportStore
 from adtally.exports.text_files import read_export_lines
 from adtally.warehouse import Warehouse
-from tests.support.compare import assert_same_rows, rows_of
+from adtally.plans.publishing import read_quarantine
+from tests.support.compare import assert_same_rows, column_of, rows_of
 from tests.support.export_rules import judge_lines
 from tests.support.frames import export_file
 
@@ -94,3 +96,31 @@ def test_lines_of_a_file_split_over_many_tasks_keep_their_numbers(spark, tmp_pat
         rows_of(lines, "source_kind", "line_no", "line_text"),
         [("", 1, "name"), *(("ads", number, text) for number, text in enumerate(texts, start=1))],
     )
+
+
+def test_exports_join_the_sources_in_one_master_and_count_once(spark, make, tmp_path):
+    sources = {
+        "campaigns": make.campaigns({}, {"campaign_id": "both"}),
+        "ad_performance": make.ads({}, {"campaign_id": "both"}),
+        "daily_conversions": make.conversions({}),
+    }
+    listed = (f"{name},,Email,,,,,{usd}" for name, usd in [("A", 0), ("new", 9), ("both", 9)])
+    # The last ad line is corrupted on purpose.
+    files = {
+        "campaigns": listed,
+        "ads": ["A,,1000,50,100", "new,,100,5,10", "new,,100,5,10", "new,,100,5,$10"],
+        "conversions": ["new,,1,80,80", "A,,0,-5,0"],
+    }
+    lines = [
+        line
+        for kind, rows in files.items()
+        for line in export_file(f"{kind}.csv", kind, ",".join(parsing.KINDS[kind].names), *rows)
+    ]
+    for _ in range(2):
+        published = onboard_exports(sources, make.lines(*lines), str(tmp_path))
+        assert rows_of(published.orderBy("campaign_id")) == [
+            ("A", None, "Email", 300, 300, 100, 0, 1, 2, "Below Average"),
+            ("new", "campaigns.csv", "Email", 20, 80, 20, 80, 4, 0, "Excellent"),
+        ]
+    assert column_of(read_quarantine(spark, f"{tmp_path}/master"), "campaign_id") == ["both"] * 2
+    assert ExportStore(spark, f"{tmp_path}/exports").quarantine().count() == 1
