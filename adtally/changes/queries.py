@@ -5,7 +5,7 @@ Functions that store a table keep it in ``output_dir``, or else in a scratch fol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.changes import history, restatements
+from adtally.changes import hindsight, history, restatements
 from adtally.changes.campaign_table import CampaignTable
 from adtally.sources.scratch import scratch_folder
 from adtally.sources.versioned import publish_snapshot
@@ -62,3 +62,23 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.clean_conversions(),
         warehouse.table("ad_restatements"),
     )
+
+
+def _feeds(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return warehouse.table("ad_performance"), warehouse.table("daily_conversions")
+
+
+def master_month_end_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, month: str | None = None
+) -> DataFrame:
+    """Store the master as it stood at every month's end, or rebuild one month, and read all."""
+    warehouse = Warehouse(spark, data_dir)
+    table = hindsight.MasterHistory(spark, output_dir or scratch_folder(spark, "master-history"))
+    table.backfill(_states(warehouse), *_feeds(warehouse), month)
+    return table.read()
+
+
+def pause_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend saved and the revenue lost, had flagged campaigns been paused week by week."""
+    warehouse = Warehouse(spark, data_dir)
+    return hindsight.pause_rule_backtest(warehouse.unambiguous_campaigns(), *_feeds(warehouse))

@@ -50,13 +50,17 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NULL").drop("reason")
 
 
+def with_possible_kpis(totals: DataFrame) -> DataFrame:
+    """Add the KPIs, and leave out the rows that have an impossible rate."""
+    return with_kpis(totals).where(_rate_fault().isNull())
+
+
 def publishable_kpis(campaigns: DataFrame, totals: DataFrame) -> DataFrame:
     """The rows that screening accepts, for callers that have no use for the others.
 
     Both sides of the join are already aggregated by campaign, so it needs no further shuffle.
     """
-    joined = unambiguous_campaigns(campaigns).join(totals, "campaign_id")
-    return with_kpis(joined).where(_rate_fault().isNull())
+    return with_possible_kpis(unambiguous_campaigns(campaigns).join(totals, "campaign_id"))
 
 
 def classify(kpis: DataFrame) -> DataFrame:

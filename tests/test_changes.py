@@ -9,6 +9,7 @@ import pytest
 
 from adtally.changes import history, queries
 from adtally.changes.campaign_table import CampaignTable
+from adtally.changes.hindsight import MasterHistory
 from adtally.changes.restatements import AdTable
 from adtally.changes.rollup_store import RollupStore
 from adtally.crosscheck import sql_for, standalone
@@ -119,3 +120,20 @@ def test_the_impact_is_the_difference_between_two_whole_masters(spark, odd_dir,
             expected.append((name, kind, *(value for pair in pairs for value in pair)))
     assert {row[1] for row in expected} == {"added", "changed", "removed"}
     assert_same_rows(rows_of(queries.restatement_impact(spark, odd_dir)), expected)
+
+
+def test_one_month_of_history_is_rebuilt_without_touching_the_others(spark, make, tmp_path):
+    table = MasterHistory(spark, str(tmp_path))
+    ads = make.ads({}, {"received_at": "2025-02-01"}, {"received_at": "2025-03-31", "spend_usd": 0})
+
+    def backfill(*edits, month=None):
+        states = history.campaign_states(make.campaigns({}), make.edits(*edits))
+        table.backfill(states, ads, make.conversions({}), month)
+        return rows_of(table.read().orderBy("month"), "month", "budget_usd", "total_spend")
+
+    months = [("2025-01", 1000, 200), ("2025-02", 1000, 400), ("2025-03", 1000, 400)]
+    assert backfill() == backfill() == months
+    rebuilt = backfill({"budget_usd": 7}, month="2025-02")
+    assert rebuilt == [months[0], ("2025-02", 7, 400), months[2]]
+    assert rows_of(table.read("2025-02"), "active_days", "previous_tier") == [(1, "Below Average")]
+    assert backfill({"is_deleted": True}, month="2025-02") == [months[0], months[2]]

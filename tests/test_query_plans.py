@@ -3,20 +3,50 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adtally.catalog import QUERIES
+from adtally.exports.store import ExportStore
 from adtally.operators.joins import lookup
+from adtally.warehouse import Warehouse
+from tests.support.frames import export_file
 
 
 def final_plan(frame):
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.finalPhysicalPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, settings, as_on_a_cluster):
+def written_plans(monkeypatch):
+    """The plans of all frames that are written as Parquet during a test, stored steps included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.fixture
+def plan_of(spark, odd_dir, settings, as_on_a_cluster, written_plans):
+    """The plans of a query and of every step that it stores on the way."""
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    return lambda name: final_plan(QUERIES[name](spark, odd_dir))
+    return lambda name: "\n".join([final_plan(QUERIES[name](spark, odd_dir)), *written_plans])
+
+
+@pytest.fixture
+def eager_skew_splits(settings, as_on_a_cluster):
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
 
 
 def test_a_report_scans_each_feed_once_and_only_the_columns_it_needs(plan_of):
@@ -69,14 +99,48 @@ def test_each_export_line_is_split_once(plan_of):
     assert plan_of("export_line_rejects").count("regexp_extract_all") == 1
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_lookup_spreads_a_hot_key_over_several_tasks(spark, settings):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        }
-    )
+def test_a_lookup_spreads_a_hot_key_over_several_tasks(spark, eager_skew_splits):
     rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), "key"))
+
+
+def test_a_later_load_spreads_a_dominant_file(
+    spark, make, tmp_path, eager_skew_splits, written_plans
+):
+    store = ExportStore(spark, str(tmp_path))
+    headless = make.lines(*export_file("old", "ads", "", "A,,1,1,1")[1:])
+    store.load(headless, "ads")
+    lines = spark.range(0, 30_000, numPartitions=6).selectExpr(
+        "string(if(id % 2 = 0, 0, id % 199)) AS file_name",
+        "id + 1 AS line_no",
+        "'ads' AS source_kind",
+        "string(id) AS line_text",
+    )
+    store.load(lines.union(headless), "ads")
+    assert "skew=true" in "".join(written_plans)
+    assert store.quarantine().where("file_name = 'old'").count() == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    "delivery_gaps budget_pacing payback_dates out_of_flight_spend activity_month_trend "
+    "cohort_roas_curve weekly_flag_streaks money_reconciliation spend_elasticity media_mix_model "
+    "budget_change_uplift channel_revenue_forecast pause_rule_backtest".split(),
+)
+def test_each_feed_is_read_once_over_all_jobs_of_a_query(spark, odd_dir, monkeypatch, name):
+    feeds, read = ("ad_performance", "daily_conversions"), Warehouse.table
+    tallies = {feed: spark.sparkContext.accumulator(0) for feed in feeds}
+
+    def tallied(warehouse, table):
+        def count(batches):
+            for batch in batches:
+                tallies[table].add(batch.num_rows)
+                yield batch
+
+        rows = read(warehouse, table)
+        return rows.mapInArrow(count, rows.schema) if table in feeds else rows
+
+    sizes = {feed: Warehouse(spark, odd_dir).table(feed).count() for feed in feeds}
+    monkeypatch.setattr(Warehouse, "table", tallied)
+    QUERIES[name](spark, odd_dir).collect()
+    assert {feed: tally.value for feed, tally in tallies.items()} == sizes
