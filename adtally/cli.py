@@ -8,15 +8,19 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.catalog import QUERIES
+from adtally.changes.queries import master_month_end_backfill
+from adtally.exports.onboarding import onboard_exports
+from adtally.exports.text_files import read_export_lines
 from adtally.operators.validation import ValidationError
-from adtally.plans.master_job import run_master_job
+from adtally.plans import report_packs
+from adtally.plans.master_runs import MasterRuns
 from adtally.plans.publishing import read_master
-from adtally.plans.report_packs import run_analysis_pack, run_sql_pack
 from adtally.plans.reporting_table import ReportingTable
 from adtally.session import build_session
-from adtally.sources.csv_files import SourceError
+from adtally.sources.csv_files import SourceError, read_sources
 from adtally.sources.scratch import materialize
 from adtally.streaming.alerts import BudgetAlerts
+from adtally.streaming.change_log import CampaignChanges
 from adtally.streaming.ingest import AdDeduplication, ExportIngest
 from adtally.streaming.job import read_feed
 from adtally.streaming.totals import ChannelWeeks, LiveCampaignKpis, SpendRevenueMatch
@@ -31,38 +35,57 @@ _STREAMS = {
     "channel-weeks": (ChannelWeeks, ["ad_performance", "campaigns"]),
     "spend-revenue": (SpendRevenueMatch, ["ad_performance", "daily_conversions"]),
     "budget-alerts": (BudgetAlerts, ["ad_performance", "campaigns"]),
+    "campaign-changes": (CampaignChanges, ["campaign_edits", "campaigns"]),
 }
 
 
 def _master(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the campaign master from the four CSV sources and publish it."""
-    run = run_master_job(
-        spark,
-        args.source_dir,
-        args.master_dir,
-        strict=args.strict,
-        split_daily_files=args.split_daily_files,
-        date_format=args.date_format,
-    )
-    run.checks.show(truncate=False)
+    runs = MasterRuns(spark, args.output_dir)
+    sources = read_sources(spark, args.source_dir, date_format=args.date_format)
+    runs.run(args.run_name, sources, args.strict)
+    log.info("the current master is at %s", runs.address)
 
 
 def _sql_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the published master into a typed table and save the eight performance reports."""
     table = ReportingTable(spark, f"{args.output_dir}/table", args.table)
-    master = materialize(read_master(spark, args.master_dir))
-    run_sql_pack(master, table, args.output_dir).show(truncate=False)
+    master = materialize(read_master(spark, args.master))
+    report_packs.run_sql_pack(master, table, args.output_dir).show(truncate=False)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement in which campaign_master stands for the published master."""
-    read_master(spark, args.master_dir).createOrReplaceTempView("campaign_master")
+    read_master(spark, args.master).createOrReplaceTempView("campaign_master")
     _deliver(spark.sql(args.statement), args.output)
 
 
 def _analysis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Save the thirteen analysis tables of the published master."""
-    run_analysis_pack(spark, args.master_dir, args.output_dir).show(truncate=False)
+    report_packs.run_analysis_pack(spark, args.master, args.output_dir).show(truncate=False)
+
+
+def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save all 21 reports of a published master, or of a plain master CSV."""
+    manifest = report_packs.run_both_packs(spark, args.master, args.output_dir, args.table)
+    manifest.show(len(report_packs.REPORTS), truncate=False)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one report on a published master, or on a plain master CSV."""
+    _deliver(report_packs.run_report(spark, args.name, args.master), args.output)
+
+
+def _onboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish one master from the four CSV sources and a folder of raw agency files."""
+    lines = read_export_lines(spark, args.export_dir)
+    onboard_exports(read_sources(spark, args.source_dir), lines, args.output_dir).show()
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the master as it stood at every month's end."""
+    history = master_month_end_backfill(spark, args.data_dir, args.output_dir, args.month)
+    history.groupBy("month").count().orderBy("month", ascending=False).show()
 
 
 def _exports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,14 +97,17 @@ def _exports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run or resume a streaming job on a warehouse whose feeds are folders of Parquet files."""
-    job, tables = _STREAMS[args.job]
+    kind, tables = _STREAMS[args.job]
     inputs = [
         Warehouse(spark, args.data_dir).unambiguous_campaigns()
         if table == "campaigns"
         else read_feed(spark, f"{args.data_dir}/{table}.parquet", table)
         for table in tables
     ]
-    job(spark, args.output_dir, args.interval).start(*inputs).awaitTermination()
+    job = kind(spark, args.output_dir, args.interval, keep_versions=args.keep_versions)
+    job.start(*inputs).awaitTermination()
+    if args.flush and isinstance(job, BudgetAlerts):
+        job.flush(inputs[-1])
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,25 +133,29 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    master = command("master", _master, "source_dir", "master_dir")
+    master = command("master", _master, "source_dir", "output_dir")
     master.add_argument("--strict", action="store_true", help="fail instead of quarantining")
     master.add_argument("--date-format", help="a Spark pattern for dates not in ISO form")
-    master.add_argument(
-        "--split-daily-files",
-        action="store_true",
-        help="share each daily file among tasks; no value in them may hold a line break",
-    )
-    reports = command("sql-reports", _sql_reports, "master_dir", "output_dir")
-    reports.add_argument("--table", default="campaign_master", help="the catalog table to load")
-    command("analysis", _analysis, "master_dir", "output_dir")
+    master.add_argument("--run-name", default="run", help="this run's name in the log of checks")
+    for name, pack in (("sql-reports", _sql_reports), ("reports", _reports)):
+        loading = command(name, pack, "master", "output_dir")
+        loading.add_argument("--table", default="campaign_master", help="the catalog table to load")
+    command("analysis", _analysis, "master", "output_dir")
+    report = command("report", _report, "master")
+    report.add_argument("name", choices=report_packs.REPORTS)
+    command("onboard", _onboard, "source_dir", "export_dir", "output_dir")
+    backfill = command("backfill", _backfill, "data_dir", "output_dir")
+    backfill.add_argument("--month", help="rebuild only this month: 2025-03")
     exports = command("exports", _exports, "export_dir", "output_dir")
     stream = command("stream", _stream, "data_dir", "output_dir")
     stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--keep-versions", type=int, help="remove this run's older versions")
+    stream.add_argument("--flush", action="store_true", help="raise pending alerts at the end")
     for streaming in (exports, stream):
         streaming.add_argument("--interval", help="keep running and look this often: '1 minute'")
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    for asking in (query, command("sql", _sql, "master_dir", "statement")):
+    for asking in (query, report, command("sql", _sql, "master", "statement")):
         asking.add_argument("--output", help="a new folder for the result, as Parquet")
     commands.add_parser("list", help="Name and describe every query.")
     return parser

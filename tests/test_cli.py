@@ -26,6 +26,17 @@ def test_a_failed_check_is_named_and_gives_a_failing_status(spark, tmp_path, cap
     source_dir = write_sources(tmp_path / "in", campaigns=[NEVER_RAN])
     assert main(["master", source_dir, str(tmp_path / "master"), "--strict"]) == 1
     assert "No negative spend" in caplog.text
+    assert (caplog.text.count("FAIL: "), caplog.text.count("PASS: ")) == (2, 4)
+
+
+def test_reports_run_on_a_master_that_pandas_wrote(spark, make, tmp_path, capsys):
+    master, output_dir = str(tmp_path / "master.csv"), str(tmp_path / "out")
+    make.master({}, {"channel": "Radio"}).toArrow().to_pandas().to_csv(master, index=False)
+    assert main(["reports", master, output_dir, "--table", "foreign_master"]) == 0
+    assert read_report(spark, f"{output_dir}/sql", "channel_ranking").count() == 2
+    assert read_report(spark, f"{output_dir}/analysis", "kpi_dashboard").count() == 8
+    assert main(["report", master, "channel_ranking"]) == 0
+    assert "Radio" in capsys.readouterr().out
 
 
 def test_a_query_is_saved(spark, odd_dir, tmp_path):
