@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.bloom import membership_test
 from adtally.llm.tasks import map_tiles, ship_library
 from adtally.operators.joins import lookup
 from adtally.sources.scratch import materialize
@@ -93,7 +94,13 @@ def _first_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
     blocks = F.col("blocks")
     is_anchor = (_block(blocks * _ANCHOR_SHARE) == 0) | (F.col("node") == F.col("first_node"))
     own = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    placed = members.join(groups, "group").select("group", "node", F.explode(own).alias("block"))
+    # Most members are alone in their group, and need not be shuffled to find that out again.
+    is_shared = membership_test(groups.select(F.xxhash64("group")), groups.count())
+    placed = (
+        members.where(is_shared(F.xxhash64("group")))
+        .join(groups, "group")
+        .select("group", "node", F.explode(own).alias("block"))
+    )
     return placed.select("node", F.xxhash64("group", "block").alias("tile"))
 
 

@@ -10,7 +10,7 @@ shingle. A text without words, or null, has an empty set and is linked to no oth
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.bloom import membership_test
@@ -18,7 +18,7 @@ from adtally.llm.linking import link_within_groups
 from adtally.llm.minhash import MinHash
 from adtally.llm.tasks import Batches, map_batches
 from adtally.llm.texts import document_key, whole_text
-from adtally.operators.joins import join_null_safe, lookup
+from adtally.operators.joins import lookup
 from adtally.sources.scratch import materialize
 
 BLOCK_ROWS = 512
@@ -26,8 +26,10 @@ BLOCK_ROWS = 512
 # When texts are compared, each weighs as many rows as it has stretches of this many bytes.
 _BYTES_PER_ROW = 4096
 
-# Together these find a document again in a second scan.
-_IDENTITY = ["doc_id", "key"]
+
+def _identity() -> Column:
+    """What finds a document again in a second scan. Inside a struct, null ids match each other."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), document_key().alias("key"))
 
 
 def _signed(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -50,23 +52,12 @@ def _signed(docs: DataFrame, minhash: MinHash) -> DataFrame:
         "signature binary, bands array<bigint>",
     )
     row_no = F.monotonically_increasing_id().alias("row_no")
-    itself = F.concat_ws(":", *_IDENTITY).cast("binary")
-    return materialize(
-        signed.withColumns(
-            {
-                "rank": F.struct(F.isnull("doc_id").alias("no_id"), *_IDENTITY, row_no),
-                "fingerprint": F.when(F.col("n_shingles") == 0, itself).otherwise(
-                    F.col("fingerprint")
-                ),
-            }
-        ).drop(*_IDENTITY)
-    )
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(
-        F.col("doc_id").cast("bigint"), document_key().alias("key"), F.struct("*").alias("row")
-    )
+    identity = F.struct("doc_id", "key").alias("identity")
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), identity, row_no)
+    itself = F.concat_ws(":", "doc_id", "key").cast("binary")
+    fingerprint = F.when(F.col("n_shingles") > 0, F.col("fingerprint")).otherwise(itself)
+    ranked = signed.withColumns({"rank": rank, "fingerprint": fingerprint})
+    return materialize(ranked.drop("doc_id", "key"))
 
 
 def _neighbourhoods(nodes: DataFrame, minhash: MinHash, block_rows: int) -> DataFrame:
@@ -78,7 +69,7 @@ def _neighbourhoods(nodes: DataFrame, minhash: MinHash, block_rows: int) -> Data
     likely = link_within_groups(buckets, signatures, minhash.likely_pairs, block_rows)
     centres = likely.select(F.col("component").alias("node"), "component").distinct()
     grouped = likely.union(centres).withColumnRenamed("component", "group")
-    return grouped.join(nodes.select("node", "weight", "rank.doc_id", "rank.key"), "node")
+    return grouped.join(nodes.select("node", "weight", "rank.identity"), "node")
 
 
 def _confirmed(
@@ -86,16 +77,16 @@ def _confirmed(
 ) -> DataFrame:
     """The components that remain when links are tested on the texts themselves."""
     members = materialize(neighbourhoods)
-    wanted = membership_test(members.select("key"), members.count())
-    texts = docs.where(wanted(document_key())).select(
-        F.col("doc_id").cast("bigint"),
-        document_key().alias("key"),
-        whole_text().cast("binary").alias("payload"),
+    wanted = membership_test(members.select("identity.key"), members.count())
+    texts = (
+        docs.where(wanted(document_key()))
+        .select(_identity().alias("identity"), whole_text().cast("binary").alias("payload"))
+        .dropDuplicates(["identity"])
+        .join(members, "identity")
     )
-    texts = join_null_safe(texts, members, _IDENTITY).select("node", "payload")
     return link_within_groups(
         members.select("group", "node", "weight"),
-        materialize(texts.dropDuplicates(["node"])),
+        materialize(texts.select("node", "payload")),
         minhash.alike_pairs,
         block_rows,
     )
@@ -137,7 +128,10 @@ def find_near_copies(
     about ``2 * block_rows`` documents at a time, fewer if they are long; the result is the same.
     """
     return _with_leaders(docs, minhash, block_rows).select(
-        "rank.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "kept"
+        "rank.identity.doc_id",
+        "n_shingles",
+        F.col("leader.identity.doc_id").alias("component_id"),
+        "kept",
     )
 
 
@@ -150,15 +144,16 @@ def drop_near_copies(
     """
     contested = materialize(
         _with_leaders(docs, minhash, block_rows)
-        .groupBy(F.col("rank.doc_id").alias("doc_id"), F.col("rank.key").alias("key"))
+        .groupBy("rank.identity")
         .agg(F.max("kept").alias("stays"), F.min("kept").alias("certain"))
         .where(~F.col("certain"))
     )
-    doubtful = membership_test(contested.select("key"), contested.count())(document_key())
-    losers = contested.where(~F.col("stays")).select(*_IDENTITY)
+    doubtful = membership_test(contested.select("identity.key"), contested.count())(document_key())
     cleared = (
-        join_null_safe(_keyed(docs.where(doubtful)), losers, _IDENTITY, "left_anti")
-        .groupBy(*_IDENTITY)
+        docs.where(doubtful)
+        .select(_identity().alias("identity"), F.struct("*").alias("row"))
+        .join(contested.where(~F.col("stays")), "identity", "left_anti")
+        .groupBy("identity")
         .agg(F.max_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     )
     return docs.where(~doubtful).union(cleared.select("row.*"))
