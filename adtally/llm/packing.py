@@ -101,8 +101,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_pieces: int = POOL_PIECES
         )
     )
     full = stored.where(~is_short).withColumns({"sequence_id": F.col("row_no"), "offset": F.lit(0)})
-    # Hashing the narrow side spares the pieces, which may carry their ids, a sort.
-    placed = short.join(places.hint("shuffle_hash"), "row_no").unionByName(full)
+    placed = short.join(places, "row_no").unionByName(full)
     return placed.select("row.*", "sequence_id", "offset")
 
 
