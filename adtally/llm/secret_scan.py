@@ -7,6 +7,7 @@ ever shuffled or stored in the clear.
 """
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,9 @@ BASE_KINDS = [detector.kind for detector in BASE_DETECTORS]
 # What authors of documentation put where a real value would go.
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your|x{5}|123456|(.)\1{7}"
 
+# A generated value uses at least this many different letters and digits.
 _MIN_DISTINCT_CHARS = 8
+_ALPHABET = ascii_letters + digits
 
 
 def _matches(detector: Detector) -> Column:
@@ -70,7 +73,8 @@ def _matches(detector: Detector) -> Column:
 
     def describe(part: Column, place: Column) -> Column:
         value = part["value"]
-        varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARS
+        unused = F.length(F.call_function("translate", F.lit(_ALPHABET), value, F.lit("")))
+        varied = len(_ALPHABET) - unused >= _MIN_DISTINCT_CHARS
         return F.struct(
             F.lit(DETECTORS.index(detector)).alias("detector"),
             place.alias("place"),
