@@ -69,9 +69,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED = re.compile(r"[A-Za-z]*\d+[A-Za-z]\w*")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Names that hold a furniture word without meaning it: generated ones, and an article's own header.
+_HARMLESS = re.compile(r"(?i)\b[a-z]*\d+[a-z]\w*|(?:article|entry|post|story)[-_]*header")
+
 
 @dataclass(slots=True)
 class Node:
@@ -100,7 +102,7 @@ def _read_attributes(markup: str) -> tuple[str, bool, bool]:
     # Numbers that stand alone, as in "post-123", change with the page.
     label = re.sub(r"(?<![A-Za-z\d])\d+", "", names[0]) if names else ""
     hidden = "hidden" in values or bool(_UNSEEN.search(values.get("style", "")))
-    words = _NAME_WORD.findall(_GENERATED.sub("", " ".join(names)))
+    words = _NAME_WORD.findall(_HARMLESS.sub("", " ".join(names)))
     return label, hidden, not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
 
@@ -150,7 +152,7 @@ class _TreeBuilder:
         _, block, muted, linked = self._open[-1]
         if tag in ("body", "main"):
             label, named = "", False
-        hidden = hidden or (tag == "header" and not self._depths["article"])
+        hidden = hidden or (tag == "header" and not self._depths["article"] + self._depths["main"])
         token = kind = _token(self.nodes[block].token, f"{tag}.{label}")
         if tag in CONTAINERS:
             self._siblings[block, kind] += 1

@@ -18,6 +18,9 @@ _REPEATED_WEIGHT = 0.02
 # The article is the first slot after the headline that has this share of the largest slot's size.
 _MIN_SLOT_SHARE = 0.25
 
+# A list is a menu if more than this share of its text is links.
+_MENU_LINK_SHARE = 0.9
+
 
 class Role(NamedTuple):
     """A token's part in a template.
@@ -153,6 +156,15 @@ class _Page:
         ]
         return min(following, default=largest)
 
+    def _is_inset(self, node: Node, captioned: bool) -> bool:
+        """Whether an element within the article is a menu, or a box that the template put there."""
+        if node.tag in ("ol", "ul"):
+            return node.link_chars > _MENU_LINK_SHARE * node.chars
+        if node.tag not in CONTAINERS or node.tag == "td":
+            return False
+        role = self.template.get(node.token)
+        return captioned or bool(role and role.stock) or 2 * node.link_chars > node.chars
+
     def blocks(self, main: list[int]) -> list[str]:
         """The text of the main slots, or of the article element around them, and the headline."""
         nodes, spine = self.nodes, self._ancestry(main[0])
@@ -162,11 +174,8 @@ class _Page:
         for place, node in enumerate(nodes):
             if node.parent not in scope or node.furniture or place in self.fixed:
                 continue
-            if place not in spine and node.tag in CONTAINERS and node.tag != "td":
-                role = self.template.get(node.token)
-                if place in captioned or (role and role.stock) or 2 * node.link_chars > node.chars:
-                    continue
-            scope.add(place)
+            if place in spine or not self._is_inset(node, place in captioned):
+                scope.add(place)
         scope.add(self.headline)
         return [nodes[place].text for place in self.texts if place in scope]
 

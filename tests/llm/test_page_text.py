@@ -92,8 +92,10 @@ def test_odd_rows_and_articles_that_repeat(spark):
         ("<nav>menu</nav><article></article><footer>foot</footer>", ""),
         ("<form><h1>Title</h1><p>All in a form</form>", "Title\nAll in a form"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<ul><li><a href=/>Home</a></ul><p>text<ul><li>see <a href=/>it</a>", "text\nsee it"),
+        ("<div class=entry-header><h1>Title</h1></div><div>Long enough", "Title\nLong enough"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(parse(html), {}) == (text, False)
