@@ -79,7 +79,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 85% of their five-word shingles in common."""
-    return find_near_copies(read_table(spark, data_dir, "documents"), MinHash(threshold=0.85))
+    groups = find_near_copies(read_table(spark, data_dir, "documents"), MinHash(threshold=0.85))
+    # The report goes by id, so rows that repeat a group's smallest id are all marked.
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +119,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     pieces = standard_pieces(read_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        page_texts,
+        secret_spans,
+        similar_vectors,
+        near_copies,
+        stored_tokens,
+        token_counts,
+        source_mix,
+        predicted_languages,
+        exact_copies,
+        packed_pieces,
+    )
+}

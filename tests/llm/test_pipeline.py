@@ -2,11 +2,14 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from zlib import crc32
 
 import numpy as np
+import pyarrow.parquet as pq
 
 import corpus_pipeline
 from adtally.llm import queries
+from adtally.llm.__main__ import main
 from tests.llm.corpus import SYLLABLES, documents, edited, odd_documents, prose, table, token_ids
 
 
@@ -38,18 +41,16 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         "embeddings": table(spark, [], "vec_id bigint, embedding array<float>"),
     }.items():
         frame.write.parquet(str(tmp_path / f"{name}.parquet"))
-    jobs = [
-        corpus_pipeline.run,
-        queries.near_copies,
-        queries.page_texts,
-        queries.secret_spans,
-        queries.similar_vectors,
-        queries.stored_tokens,
-        queries.token_counts,
-        queries.source_mix,
-        queries.predicted_languages,
-        queries.exact_copies,
-        queries.packed_pieces,
-    ]
+    jobs = [corpus_pipeline.run, *queries.QUERIES.values()]
     with ThreadPoolExecutor(4) as pool:
         assert not any(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs))
+
+
+def test_the_command_line_saves_the_digest_of_the_stored_tokens(spark, sample_dir, tmp_path):
+    main(["stored_tokens", sample_dir, str(tmp_path / "out")])
+    expected, start = [], 0
+    for doc in pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist():
+        ids = np.array([*token_ids(queries.WORD_TOKENIZER, doc["text"]), queries.END_ID], "<u4")
+        expected.append((doc["doc_id"], start, len(ids), crc32(ids)))
+        start += len(ids)
+    assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == expected
