@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return documents with the columns they were given. Null texts count as empty, ids
 may be null or repeat, other columns pass through whatever their names, and no documents give none.
+
+Run it as ``python corpus_pipeline.py <data_dir> <output_dir>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.llm.exact_dedup import drop_exact_copies
@@ -13,6 +17,7 @@ from adtally.llm.minhash import MinHash
 from adtally.llm.near_dedup import drop_near_copies
 from adtally.llm.packing import pack_pieces
 from adtally.llm.queries import SEQUENCE_TOKENS, read_table, standard_mix, standard_pieces
+from adtally.session import build_session
 from adtally.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -77,3 +82,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Save packed training pieces as Parquet.")
+    parser.add_argument("data_dir", help="holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output_dir)
