@@ -4,13 +4,13 @@ Nothing depends on how the rows are laid out. Starting centres are drawn by hash
 and the rounded KPIs are added as whole numbers, so every sum is exact.
 """
 
+import json
 from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.formulas import units
-from adtally.functions.literals import constant_array
 from adtally.rules import KPI_PLACES
 
 FEATURES = ("ctr", "cvr", "cpc", "roas")
@@ -20,7 +20,7 @@ Centre = tuple[float, ...]
 _AXES = [units(name, KPI_PLACES[name]) for name in FEATURES]
 
 # The groups have settled when no more than this share of the campaigns would still change group.
-_SETTLED = 0.005
+_SETTLED = 0.015
 _MAX_PASSES = 300
 
 
@@ -36,20 +36,16 @@ def _with_nearest(
     rows: DataFrame, name: str, centres: list[Centre], scales: list[float]
 ) -> DataFrame:
     """Add the number of the nearest centre, from 1, and its squared distance as ``gap``."""
-
-    def gap(centre: int) -> str:
-        return " + ".join(
-            f"pow(({axis} - centres[{centre}][{place}]) * {scale}D, 2)"
-            for place, (axis, scale) in enumerate(zip(_AXES, scales, strict=True))
-        )
-
-    gaps = ", ".join(map(gap, range(len(centres)))) or "1D"
-    return (
-        rows.withColumn("centres", constant_array(centres, "array<double>"))
-        .withColumn("gaps", F.expr(f"array({gaps})"))
-        .withColumn("gap", F.array_min("gaps"))
-        .withColumn(name, F.expr("int(array_position(gaps, gap))"))
+    gap = " + ".join(
+        f"pow(({axis} - centre[{place}]) * {scale}D, 2)"
+        for place, (axis, scale) in enumerate(zip(_AXES, scales, strict=True))
     )
+    # As one array the centres stay out of the generated code, so all passes share that code.
+    table = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    gaps = f"transform({table}, centre -> {gap})" if centres else "array(1D)"
+    measured = rows.withColumn("gaps", F.expr(gaps))
+    nearest = F.expr("int(array_position(gaps, array_min(gaps)))")
+    return measured.withColumns({"gap": F.array_min("gaps"), name: nearest})
 
 
 def _luck(*salts: int) -> Column:
