@@ -78,11 +78,15 @@ def build_and_publish(
     check are published in a quarantine list instead of the master. With ``strict`` they raise
     ``ValidationError``, and the earlier master stays in place.
     """
-    campaigns, shapes = _extract_campaigns(sources["campaigns"])
-    if "audience_segments" in sources:
-        shapes["audience_segments"] = measure(sources["audience_segments"])
-    totals, feed_shapes = _extract_totals(sources["ad_performance"], sources["daily_conversions"])
-    shapes |= feed_shapes
+    segments = [name for name in sources if name == "audience_segments"]
+    extractions = [
+        lambda: _extract_totals(sources["ad_performance"], sources["daily_conversions"]),
+        lambda: _extract_campaigns(sources["campaigns"]),
+        lambda: {name: measure(sources[name]) for name in segments},
+    ]
+    extracted = run_concurrently(output.spark, lambda extract: extract(), extractions)
+    (totals, feed_shapes), (campaigns, campaign_shapes), segment_shapes = extracted
+    shapes = campaign_shapes | segment_shapes | feed_shapes
     for name, shape in shapes.items():
         log.info("%s: %d rows, %d columns", name, *shape)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,9 +40,12 @@ def run_concurrently(
 ) -> list[Result]:
     """Run a job for each item, several at a time, so that small jobs do not leave cores idle.
 
-    The jobs keep the caller's job group and scheduler pool. All have ended when this returns or
-    raises the first error.
+    The jobs keep the caller's job group, scheduler pool and scratch scope. All have ended when
+    this returns or raises the first error.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [run.result() for run in runs]
