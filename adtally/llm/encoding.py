@@ -194,6 +194,8 @@ class Encoder:
             before = bounds_of(pc.list_value_length(self._ids).take(rows).to_numpy())
             yield rows, np.diff(before[cuts.searchsorted(np.minimum(ends, cuts[-1]))])
             start, width = start + cuts[-1], self._batch_bytes
+        # Arrow would hold on to its hash tables' memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text, without ever putting the ids together."""
