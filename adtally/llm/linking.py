@@ -19,6 +19,9 @@ from adtally.sources.scratch import materialize
 # Takes the payloads of several tiles and the tiles' bounds; yields the row numbers of linked rows.
 Matcher = Callable[[pa.ChunkedArray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray]]]
 
+# Takes members of groups; returns them without those that provably have no link.
+Screen = Callable[[DataFrame], DataFrame]
+
 POOL_LINKS = 1_000_000
 
 _LINKS = "node bigint, component bigint"
@@ -104,14 +107,21 @@ def _first_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.select("node", F.xxhash64("group", "block").alias("tile"))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
+def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, each with its ``component``, of the groups that are not yet all connected."""
+    labelled = members.join(components, "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    is_divided = (F.min("component") != F.max("component")).alias("is_divided")
+    divided = labelled.groupBy("group").agg(is_divided).where("is_divided")
+    return lookup(labelled, divided.select("group"), "group", "inner")
+
+
+def _remaining_tiles(labelled: DataFrame, capacity: int) -> DataFrame:
     """Tiles in which each member outside its group's largest component meets all other members.
 
     Such outsiders fill the first blocks of a group, and the largest component the rest. A tile is a
     pair of blocks of which at least one holds outsiders.
     """
-    labelled = members.join(components, "node", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     outer, inner = F.col("outer_blocks"), F.col("inner_blocks")
     layouts = (
         labelled.groupBy("group", "component")
@@ -139,7 +149,11 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int) -
 
 
 def link_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, capacity: int
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    capacity: int,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """The ``connected_components`` of all pairs that share a group and that ``matcher`` accepts.
 
@@ -147,6 +161,7 @@ def link_within_groups(
     ``node``. Both are read more than once. A group heavier than ``capacity`` is split into blocks.
     Comparing within the blocks connects most of a group of copies; whatever is left outside its
     largest component is then compared with the whole group, so no link that matters is skipped.
+    That step is quadratic, and ``screen`` may spare it the members that cannot have a link.
     """
     members = members.withColumn("weight", F.least("weight", F.lit(capacity)))
     groups = materialize(
@@ -162,5 +177,8 @@ def link_within_groups(
     split = materialize(groups.where("blocks > 1").select("group"))
     if split.isEmpty():
         return components
-    tiles = _remaining_tiles(members.join(split, "group"), components, capacity)
+    undecided = _undecided(members.join(split, "group"), components)
+    if undecided.isEmpty():
+        return components
+    tiles = _remaining_tiles(screen(undecided) if screen else undecided, capacity)
     return connected_components(components.union(_compare(tiles, payloads, matcher)))

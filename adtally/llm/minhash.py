@@ -6,6 +6,7 @@ from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate, pairwise
 from math import comb
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from adtally.llm.tasks import byte_slices, row_lists, run_bounds
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
+# An array or a Spark column.
+Counts = TypeVar("Counts")
+
 # Shingles are handled this many at a time, which bounds the matrices for texts of any length.
 _CHUNK = 1024
 
@@ -83,6 +87,11 @@ class MinHash:
                     return bands, rows
         return self.minima, 1
 
+    def reaches(self, common: Counts, either: Counts) -> Counts:
+        """Whether these sizes of intersection and union reach the threshold, without rounding."""
+        share = Fraction(self.threshold).limit_denominator(10_000)
+        return common * share.denominator >= either * share.numerator
+
     def estimate(self, differing: np.ndarray | int) -> np.ndarray | float:
         """Similarity from the number of minima whose kept bits differ, less chance agreement."""
         return 1 - differing / self.minima / (1 - 0.5**self.bits)
@@ -150,11 +159,9 @@ class MinHash:
 
     def alike_pairs(self, texts: pa.ChunkedArray, bounds: np.ndarray) -> Iterator[Pairs]:
         """The rows within each tile whose full shingle sets reach the threshold."""
-        share = Fraction(self.threshold).limit_denominator(10_000)
         for first, last in pairwise(bounds):
             sets = [self.shingles(text.as_py()) for text in texts[first:last]]
             sizes, common = np.array([*map(len, sets)]), _overlaps(sets)
-            either = sizes[:, None] + sizes - common
-            alike = common * share.denominator >= either * share.numerator
+            alike = self.reaches(common, sizes[:, None] + sizes - common)
             left, right = np.triu(alike, 1).nonzero()
             yield first + left, first + right

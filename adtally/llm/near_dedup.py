@@ -4,11 +4,13 @@
 2. Nodes that share a band are compared by their packed signatures: an XOR and a bit count. Those
    that might be alike form neighbourhoods.
 3. Only the texts of those nodes are fetched, once each, and their links confirmed on full sets.
+   In a large neighbourhood, texts with too many shingles of their own are ruled out by counting.
 
 A text's set is its distinct runs of words, after lower-casing A to Z; a shorter text is a single
 shingle. A text without words, or null, has an empty set and is linked to no other document.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ BLOCK_ROWS = 512
 # When texts are compared, each weighs as many rows as it has stretches of this many bytes.
 _BYTES_PER_ROW = 4096
 
+_SETS_PER_BATCH = 256
+
 
 def _identity() -> Column:
     """What finds a document again in a second scan. Inside a struct, null ids match each other."""
@@ -69,7 +73,41 @@ def _neighbourhoods(nodes: DataFrame, minhash: MinHash, block_rows: int) -> Data
     likely = link_within_groups(buckets, signatures, minhash.likely_pairs, block_rows)
     centres = likely.select(F.col("component").alias("node"), "component").distinct()
     grouped = likely.union(centres).withColumnRenamed("component", "group")
-    return grouped.join(nodes.select("node", "weight", "rank.identity"), "node")
+    return grouped.join(nodes.select("node", "weight", "n_shingles", "rank.identity"), "node")
+
+
+def possible_partners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``members`` that could reach the threshold with another one of their ``group``.
+
+    A shingle that a single text holds is in none of its intersections. At best a partner holds all
+    its other shingles and is as short as any text of the group; if even that falls short, the text
+    has no link. One count per shingle so clears a crowd of form letters that resemble each other
+    without being copies. ``members`` has ``node`` and ``n_shingles``, ``texts`` its ``payload``.
+    """
+
+    def shingle(batch: pa.RecordBatch) -> Batches:
+        for first in range(0, batch.num_rows, _SETS_PER_BATCH):
+            some = batch.slice(first, _SETS_PER_BATCH)
+            sets = [minhash.shingles(text.as_py()).view(np.int64) for text in some["payload"]]
+            yield some.select(["node"]).append_column("set", pa.array(sets, pa.list_(pa.int64())))
+
+    own_texts = texts.join(members, "node", "left_semi")
+    unique = (
+        map_batches(own_texts, shingle, "node bigint, set array<bigint>")
+        .select("node", F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_unique"))
+    )
+    size = F.col("n_shingles")
+    shared = size - F.coalesce("n_unique", F.lit(0))
+    hopeful = materialize(members.join(unique, "node", "left").where(minhash.reaches(shared, size)))
+    shortest = hopeful.groupBy("group").agg(F.min(size).alias("shortest"))
+    smallest_union = size + F.greatest("shortest", shared) - shared
+    partners = lookup(hopeful, shortest, "group").where(minhash.reaches(shared, smallest_union))
+    return partners.select(members.columns)
 
 
 def _confirmed(
@@ -84,11 +122,13 @@ def _confirmed(
         .dropDuplicates(["identity"])
         .join(members, "identity")
     )
+    texts = materialize(texts.select("node", "payload"))
     return link_within_groups(
-        members.select("group", "node", "weight"),
-        materialize(texts.select("node", "payload")),
+        members.drop("identity"),
+        texts,
         minhash.alike_pairs,
         block_rows,
+        screen=lambda undecided: possible_partners(undecided, texts, minhash),
     )
 
 

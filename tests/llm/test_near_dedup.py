@@ -8,7 +8,7 @@ import pytest
 
 from adtally.llm.linking import connected_components, link_within_groups
 from adtally.llm.minhash import MinHash
-from adtally.llm.near_dedup import drop_near_copies, find_near_copies
+from adtally.llm.near_dedup import drop_near_copies, find_near_copies, possible_partners
 from tests.llm.corpus import documents, edited, near_copy_groups, odd_documents, prose, shingles_of
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -48,6 +48,24 @@ def test_dropping_keeps_one_row_of_each_component(spark):
     assert_same_rows([(row[0], len(shingles_of(row[1]))) for row in rows_of(kept)], expected)
 
 
+def test_counting_rules_out_form_letters_but_no_text_with_a_link(spark):
+    letters = [f"{prose(5, 100)} {prose(seed, 12, 'bb')} no{seed}" for seed in range(200)]
+    copied = [letters[0] + " again"]
+    # 17 of 20 shingles, as a subset and as an overlap: exactly at the threshold.
+    borderline = [prose(3, 24), prose(3, 21)], [f"{prose(4, 21)} a b", f"{prose(4, 21)} c"]
+    groups = [letters + copied, *borderline]
+    placed = [(group, text) for group, texts in enumerate(groups) for text in texts]
+    rows = spark.createDataFrame(
+        [(node, group, len(shingles_of(t)), t.encode()) for node, (group, t) in enumerate(placed)],
+        "node bigint, group bigint, n_shingles bigint, payload binary",
+    )
+    members, texts = rows.drop("payload"), rows.select("node", "payload")
+    left = {row.node for row in possible_partners(members, texts, MinHash(0.85)).collect()}
+    components = near_copy_groups([text for _, text in placed], 85)
+    assert left == {node for node, component in enumerate(components) if len(component) > 1}
+    assert left == {0, *range(200, 205)}
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_the_corrected_estimate_is_unbiased(bits):
     minhash, errors = MinHash(bits=bits), []
