@@ -60,6 +60,12 @@ _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 _LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 
+# How sentencepiece spells a space.
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+
+# "normalizer_spec { add_dummy_prefix: false }" as a protocol buffer; appended fields prevail.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
+
 
 def tokenizer_path(name: str) -> str:
     """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
@@ -91,6 +97,8 @@ def _safe_cuts(settings: dict) -> np.ndarray:
 class _JsonTokenizer:
     """A ``tokenizers`` file, without truncation, padding or added special tokens."""
 
+    needs_leading_space = False
+
     def __init__(self, content: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
@@ -122,13 +130,33 @@ class _JsonTokenizer:
         ]
 
 
+def _keeps_words_apart(processor: SentencePieceProcessor) -> bool:
+    """Whether a model merges by rank, respells only spaces, and has no token that spans words."""
+    ids = [*range(processor.vocab_size())]
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x10000))))
+    probe = f"  {characters}  "
+    return (
+        all(score.is_integer() for score in processor.get_score(ids))
+        and processor.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+        and processor.piece_to_id(_SPACE_MARK) != processor.unk_id()
+        and all(_SPACE_MARK not in own.lstrip(_SPACE_MARK) for own in processor.id_to_piece(ids))
+    )
+
+
 class _PieceTokenizer:
     """A ``sentencepiece`` file, without begin and end tokens."""
 
     def __init__(self, content: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=content)
         self.vocabulary_size = self._processor.vocab_size()
-        self.safe_cuts = np.zeros(256 * 256, bool)
+        self.needs_leading_space = _keeps_words_apart(self._processor)
+        safe = np.zeros((256, 256), bool)
+        if self.needs_leading_space:
+            # The library would put its space before every piece, not just before every text.
+            self._processor = SentencePieceProcessor(model_proto=content + _NO_DUMMY_PREFIX)
+            safe[:, ord(" ")] = True
+            safe[[ord(" "), _SPACE_MARK.encode()[-1]], ord(" ")] = False
+        self.safe_cuts = safe.ravel()
 
     def encode(self, pieces: list[str]) -> list[list[int]]:
         return self._processor.encode(pieces, num_threads=1)
@@ -178,6 +206,9 @@ class Encoder:
     def _batches(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Per batch of bytes: its pieces' rows in ``_ids``, and the ids it adds to each text."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
+        if self._tokenizer.needs_leading_space:
+            spaced = pc.binary_replace_slice(texts, 0, 0, b" ")
+            texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, spaced)
         bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         start, width = bounds[0], self._batch_bytes

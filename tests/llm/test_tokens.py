@@ -19,10 +19,12 @@ from adtally.llm.wavelet import WaveletMatrix
 from tests.llm.corpus import documents, odd_documents, prose, token_ids
 from tests.support.compare import assert_same_rows, rows_of
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
 # Made-up scraps that meet at every kind of boundary.
 SCRAPS = [
     *"a The ÉTÉ ÿ ß İ ΟΣ 漢字 😀 's 'LL ' . ,. !? - _ 12 ½ ×".split(),
-    *"<|endoftext|> <|startoftext|> <|".split(),
+    *"<|endoftext|> <|startoftext|> <| </s> \N{LOWER ONE EIGHTH BLOCK}".split(),
     *(chr(point) for point in range(0x3001) if chr(point).isspace()),
     *("\N{COMBINING ACUTE ACCENT}", "=\N{COMBINING LONG SOLIDUS OVERLAY}", "\0", "\r\n"),
     *[" "] * 20,
@@ -48,9 +50,25 @@ def test_pieces_give_the_ids_of_the_whole_text(monkeypatch, name, batch_bytes):
     assert (encoder.lengths(column) == lengths - 1).all()
 
 
+def test_sentencepiece_gets_words_and_gives_the_ids_of_the_whole_text(monkeypatch):
+    texts, model = awkward_texts(), Path(tokenizer_path(PIECE_TOKENIZER)).read_bytes()
+    expected = SentencePieceProcessor(model_proto=model).encode([text or "" for text in texts])
+    encode, seen = SentencePieceProcessor.encode, []
+
+    def recording(processor, pieces, **options):
+        seen.extend(pieces)
+        return encode(processor, pieces, **options)
+
+    monkeypatch.setattr(SentencePieceProcessor, "encode", recording)
+    ids, lengths = Encoder(model, 500).encode(pa.array(["cut off", *texts])[1:], 2)
+    assert [part[:-1].tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+    assert max(seen, key=len) == " " + "x" * 5000
+
+
 def test_tokenizers_without_known_safe_boundaries_get_whole_texts():
     texts = [text or "" for text in awkward_texts()]
-    model = Path(tokenizer_path("piece_bpe_32k.model")).read_bytes()
+    remove_extra_whitespaces = b"\x1a\x02\x20\x01"
+    model = Path(tokenizer_path(PIECE_TOKENIZER)).read_bytes() + remove_extra_whitespaces
     expected = SentencePieceProcessor(model_proto=model).encode(texts)
     assert Encoder(model, 500).lengths(pa.array(texts)).tolist() == [*map(len, expected)]
     settings = json.loads(Path(tokenizer_path(BYTE_TOKENIZER)).read_bytes())
