@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from adtally.llm.tasks import bounds_of, byte_slices
+from adtally.llm.tasks import bounds_of, byte_slices, run_bounds
 
 BATCH_BYTES = 8 << 20
 
@@ -183,9 +183,9 @@ class Encoder:
 
     def _learn(self, pieces: pa.Array) -> Iterator[pa.Array]:
         calls = bounds_of(pc.binary_length(pieces).to_numpy())[:-1] // _CALL_BYTES
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
-        for some in np.split(texts, np.flatnonzero(np.diff(calls)) + 1):
-            ids = self._tokenizer.encode(some.tolist())
+        for first, last in pairwise(run_bounds(calls)):
+            texts = pieces[first:last].cast(pa.string()).to_numpy(zero_copy_only=False)
+            ids = self._tokenizer.encode(texts.tolist())
             offsets = pa.array(bounds_of([*map(len, ids)]), pa.int32())
             yield pa.ListArray.from_arrays(offsets, np.fromiter(chain(*ids), self._id_type))
 
@@ -196,12 +196,20 @@ class Encoder:
             sizes = np.cumsum(pc.binary_length(self._pieces).to_numpy())
             kept = min(_REMEMBERED_PIECES * 7 // 8, sizes.searchsorted(_REMEMBERED_BYTES // 2))
             self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            ids = pa.concat_arrays([self._ids, *self._learn(coded.dictionary[known:])])
-            self._pieces, self._ids = coded.dictionary, ids
-        return coded.indices[known:]
+        coded = pieces.dictionary_encode()
+        # A hash table of the remembered pieces would be several times that of the batch's own.
+        places = pc.index_in(self._pieces, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1, np.int32)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        if len(unseen := coded.dictionary.filter(rows < 0)):
+            rows[rows < 0] = len(self._pieces) + np.arange(len(unseen))
+            ids = pa.concat_arrays([self._ids, *self._learn(unseen)])
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, unseen]), ids
+        return pa.array(rows).take(coded.indices)
+
+    def _ids_between(self, rows: pa.Array, bounds: np.ndarray) -> np.ndarray:
+        """How many ids the pieces from each bound up to the next have."""
+        return np.diff(bounds_of(pc.list_value_length(self._ids).take(rows).to_numpy())[bounds])
 
     def _batches(self, texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Per batch of bytes: its pieces' rows in ``_ids``, and the ids it adds to each text."""
@@ -222,11 +230,10 @@ class Encoder:
                 width *= 2
                 continue
             rows = self._look_up(byte_slices(window, cuts))
-            before = bounds_of(pc.list_value_length(self._ids).take(rows).to_numpy())
-            yield rows, np.diff(before[cuts.searchsorted(np.minimum(ends, cuts[-1]))])
+            # Arrow would hold on to its hash tables' memory for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+            yield rows, self._ids_between(rows, cuts.searchsorted(np.minimum(ends, cuts[-1])))
             start, width = start + cuts[-1], self._batch_bytes
-        # Arrow would hold on to its hash tables' memory for as long as the worker lives.
-        pa.default_memory_pool().release_unused()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text, without ever putting the ids together."""

@@ -1,6 +1,7 @@
 """What Arrow functions share: getting their code to the executors, and moving data in and out."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path
 from threading import Lock
@@ -37,6 +38,23 @@ def ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give the memory that a task has freed back to the system when the task ends.
+
+    A Python worker serves stage after stage, and Arrow's own allocator keeps much of what it was
+    ever given. The system's allocator is shared with NumPy, and can be made to let go.
+    """
+    usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(system)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        system.release_unused()
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -44,9 +62,10 @@ def map_batches(
     ship_library(frame.sparkSession)
 
     def task(batches: Batches) -> Batches:
-        for batch in batches:
-            if batch.num_rows:
-                yield from function(batch)
+        with returning_memory():
+            for batch in batches:
+                if batch.num_rows:
+                    yield from function(batch)
 
     return frame.mapInArrow(task, schema)
 
@@ -63,15 +82,16 @@ def map_tiles(
 
     def task(batches: Batches) -> Batches:
         pending = []
-        for batch in batches:
-            rows = pa.Table.from_batches([*pending, batch])
-            bounds = run_bounds(rows["tile"].to_numpy())[:-1]
-            if len(bounds) > 1:
-                yield function(rows.slice(0, bounds[-1]), bounds)
-            pending = rows.slice(bounds[-1]).to_batches()
-        if pending:
-            rows = pa.Table.from_batches(pending)
-            yield function(rows, np.array([0, rows.num_rows]))
+        with returning_memory():
+            for batch in batches:
+                rows = pa.Table.from_batches([*pending, batch])
+                bounds = run_bounds(rows["tile"].to_numpy())[:-1]
+                if len(bounds) > 1:
+                    yield function(rows.slice(0, bounds[-1]), bounds)
+                pending = rows.slice(bounds[-1]).to_batches()
+            if pending:
+                rows = pa.Table.from_batches(pending)
+                yield function(rows, np.array([0, rows.num_rows]))
 
     return frame.repartition("tile").sortWithinPartitions("tile").mapInArrow(task, schema)
 
