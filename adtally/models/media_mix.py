@@ -6,20 +6,23 @@
 effective spend and the saturation belong to the channel; the scale belongs to each campaign. So the
 curve says what happens when running campaigns get more money, not when more campaigns run. All
 candidate curves are scored from sums in one pass over the days, and each channel takes its best.
+A campaign's days travel as one row, so they are shuffled once, however many curves are tried.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.literals import constant_array
-from adtally.functions.numeric import or_zero, ratio, sum_where, to_dollars
+from adtally.functions.numeric import or_zero, ratio, to_dollars
 from adtally.operators.joins import join_null_safe
 from adtally.sources.schemas import MARKET
 from adtally.sources.scratch import materialize
-from adtally.timeline.daily import with_effective_spend
+from adtally.timeline.daily import SERIES, campaign_series, with_effective_spend
 
 # The candidate curves of the media mix model. Retention is how strongly spend still works one day
 # later; saturation is the power of effective spend with which revenue grows, so 1 means none.
@@ -28,33 +31,48 @@ SATURATIONS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 BASELINES = tuple(step / 20 for step in range(21))
 
 
-def _with_pressure(days: DataFrame) -> DataFrame:
+def _total(values: Column | str, kind: str = "double") -> Column:
+    """The sum of an array, 0 if it is empty."""
+    return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
+
+
+def _before_holdout(values: str) -> Column:
+    """The start of a daily array: the days from which the curves are learned."""
+    return F.slice(values, 1, "learning_days")
+
+
+def _with_pressure(series: DataFrame) -> DataFrame:
     """Add effective spend as a multiple of the campaign's usual daily spend."""
-    pressure = or_zero(ratio("effective_spend", "usual_spend"))
-    return with_effective_spend(days).withColumn("pressure", pressure)
+    pressure = F.transform("effective_spend", lambda spend: or_zero(ratio(spend, "usual_spend")))
+    return with_effective_spend(series).withColumn("pressure", pressure)
 
 
 def _campaign_sums(
-    days: DataFrame, retentions: Sequence[float], saturations: Sequence[float]
+    series: DataFrame, retentions: Sequence[float], saturations: Sequence[float]
 ) -> DataFrame:
     """Per campaign, retention and saturation: sums over revenue ``y`` and response ``x``."""
-    candidates = days.withColumn("retention", F.explode(constant_array(retentions, "double")))
-    responses = [f"pow(pressure, {power}D) AS x{place}" for place, power in enumerate(saturations)]
-    moments = ", ".join(
-        f"struct({power}D AS saturation, sum(x{place}) AS x, sum(x{place} * x{place}) AS xx, "
-        f"sum(x{place} * revenue_cents) AS xy)"
-        for place, power in enumerate(saturations)
+
+    @F.arrow_udf("array<struct<saturation: double, x: double, xx: double, xy: double>>")
+    def moments(pressures: pa.Array, revenues: pa.Array) -> pa.Array:
+        lengths = pressures.value_lengths().to_numpy()
+        starts = lengths.cumsum() - lengths
+        pressure, y = pressures.flatten().to_numpy(), revenues.flatten().to_numpy()
+        sums = np.empty((4, len(starts), len(saturations)))
+        for place, power in enumerate(saturations):
+            x = pressure**power
+            sums[0, :, place] = power
+            sums[1:, :, place] = [np.add.reduceat(terms, starts) for terms in (x, x * x, x * y)]
+        rows = pa.StructArray.from_arrays(sums.reshape(4, -1), ["saturation", "x", "xx", "xy"])
+        return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * len(saturations), rows)
+
+    candidates = (
+        series.where("learning_days > 0")
+        .withColumns({name: _before_holdout(name) for name in SERIES})
+        .withColumns({"n": F.col("learning_days"), "y": _total("revenue_cents", "bigint")})
+        .withColumn("retention", F.explode(constant_array(retentions, "double")))
     )
-    return (
-        _with_pressure(candidates)
-        .selectExpr("campaign_id", "retention", "revenue_cents", *responses)
-        .groupBy("campaign_id", "retention")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("revenue_cents").alias("y"),
-            F.expr(f"array({moments}) AS moments"),
-        )
-        .select("campaign_id", "retention", "n", "y", F.inline("moments"))
+    return _with_pressure(candidates).select(
+        "channel", "retention", "n", "y", F.inline(moments("pressure", "revenue_cents"))
     )
 
 
@@ -83,25 +101,40 @@ def _best_curves(sums: DataFrame, baselines: Sequence[float]) -> DataFrame:
     )
 
 
-def _campaign_outcomes(days: DataFrame) -> DataFrame:
+def _campaign_outcomes(series: DataFrame) -> DataFrame:
     """Per campaign under its channel's curve: the ads' contribution, and the held-out errors."""
-    revenue, held_out = F.col("revenue_cents"), F.col("held_out")
-    paid = (1 - F.col("baseline")) * F.pow("pressure", "saturation")
-    shape = F.col("baseline") + paid
-    own = Window.partitionBy("campaign_id")
-    level, usual_shape = (F.avg(F.when(~held_out, value)).over(own) for value in (revenue, shape))
-    tested = held_out & F.isnotnull("predicted")
+    baseline, level, usual_shape = F.col("baseline"), F.col("level"), F.col("usual_shape")
+    paid = F.transform("pressure", lambda pressure: (1 - baseline) * F.pow(pressure, "saturation"))
+    means = {
+        mean: ratio(_total(_before_holdout(values)), "learning_days")
+        for mean, values in (("level", "revenue_cents"), ("usual_shape", "shape"))
+    }
+    tested_days = F.filter(
+        F.arrays_zip("revenue_cents", "shape"),
+        lambda _, place: (place >= F.col("learning_days")) & (usual_shape != 0),
+    )
+    missed = F.transform(
+        "tested_days", lambda day: F.abs(ratio(level * day.shape, usual_shape) - day.revenue_cents)
+    )
+    missed_by_level = F.transform("tested_days", lambda day: F.abs(level - day.revenue_cents))
+    earned = _total("revenue_cents", "bigint")
     return (
-        _with_pressure(days)
-        .withColumns({"level": level, "predicted": ratio(level * shape, usual_shape)})
-        .groupBy("campaign_id", *MARKET, "retention", "saturation", "baseline")
-        .agg(
-            F.sum("spend_cents").alias("spent"),
-            F.sum(revenue).alias("earned"),
-            or_zero(F.sum(revenue) * ratio(F.sum(paid), F.sum(shape))).alias("credited"),
-            sum_where(tested, revenue).alias("tested"),
-            sum_where(tested, F.abs(F.col("predicted") - revenue)).alias("missed"),
-            sum_where(tested, F.abs(F.col("level") - revenue)).alias("missed_by_level"),
+        _with_pressure(series)
+        .withColumn("paid", paid)
+        .withColumn("shape", F.transform("paid", lambda part: baseline + part))
+        .withColumns(means)
+        .withColumn("tested_days", tested_days)
+        .select(
+            *MARKET,
+            "retention",
+            "saturation",
+            "baseline",
+            _total("spend_cents", "bigint").alias("spent"),
+            earned.alias("earned"),
+            or_zero(earned * ratio(_total("paid"), _total("shape"))).alias("credited"),
+            _total("tested_days.revenue_cents", "bigint").alias("tested"),
+            _total(missed).alias("missed"),
+            _total(missed_by_level).alias("missed_by_level"),
         )
     )
 
@@ -124,15 +157,15 @@ def media_mix_model(
     a model that ignores spend and expects each campaign's earlier mean. Reads the days twice.
     """
     campaigns = materialize(master.select("campaign_id", *MARKET))
-    days = daily_totals.withColumns(
-        {
-            "usual_spend": F.avg("spend_cents").over(Window.partitionBy("campaign_id")) / 100,
-            "held_out": F.col("date") >= holdout_start,
-        }
+    own_figures = {
+        "usual_spend": ratio(_total("spend_cents", "bigint"), F.size("date")) / 100,
+        "learning_days": F.size(F.filter("date", lambda day: day < holdout_start)),
+    }
+    series = materialize(
+        campaign_series(daily_totals).join(campaigns, "campaign_id").withColumns(own_figures)
     )
-    sums = _campaign_sums(days.where("NOT held_out"), retentions, saturations)
-    curves = materialize(_best_curves(sums.join(campaigns, "campaign_id"), baselines))
-    curved = days.join(join_null_safe(campaigns, curves, ["channel"]), "campaign_id")
+    curves = materialize(_best_curves(_campaign_sums(series, retentions, saturations), baselines))
+    curved = join_null_safe(series, curves, ["channel"])
     credited = F.sum("credited")
     regional_revenue = F.sum(F.sum("earned")).over(Window.partitionBy("region"))
     return (

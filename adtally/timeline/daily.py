@@ -1,7 +1,9 @@
-"""Each campaign's own daily series. Every function takes ``rollup.daily_totals``."""
+"""Each campaign's own daily series. Every analysis takes ``rollup.daily_totals``."""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ MIN_EFFECTIVE_SPEND = 0.001
 # fits a double, and what is older than two blocks is too small for one.
 _HALVINGS_PER_BLOCK = 600
 
+# The columns that ``campaign_series`` turns into arrays.
+SERIES = ("date", "spend_cents", "revenue_cents")
+
 
 def campaign_daily_kpis(daily_totals: DataFrame) -> DataFrame:
     """Delivery, orders, money and rates per campaign and day. Days without rows stay absent."""
@@ -80,31 +85,53 @@ def spend_anomalies(
     )
 
 
-def with_effective_spend(daily_totals: DataFrame) -> DataFrame:
-    """Add the dollars that take effect on each day, out of all spend up to it.
+def campaign_series(daily_totals: DataFrame) -> DataFrame:
+    """One row per campaign, with each of ``SERIES`` as an array in the order of the days.
 
-    A campaign may have its days once for each of several values of ``retention``. Discounting spend
-    back to the first day of a block turns the day-to-day recursion into an ordinary running sum.
+    An array has at most one entry per calendar day, however many rows the campaign reports.
     """
-    retention, day = F.col("retention"), F.unix_date("date")
-    span = F.floor(-_HALVINGS_PER_BLOCK / F.log2(retention))
-    decay, block_decay = F.pow(retention, F.pmod(day, span)), F.pow(retention, span)
-    by_block = Window.partitionBy("campaign_id", "retention").orderBy("block")
-    in_block = Window.partitionBy("campaign_id", "retention", "block").orderBy("date")
-
-    def block_total(back: int) -> Column:
-        return or_zero(F.sum("discounted").over(by_block.rangeBetween(-back, -back)))
-
-    so_far = F.sum("discounted").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    # A campaign's days lie scattered, so gathering them before the shuffle would only add a sort.
     return (
-        daily_totals.withColumns(
-            {"block": F.floor(day / span), "discounted": F.col("spend_cents") / 100 / decay}
-        )
-        .withColumn("carried", (block_total(2) * block_decay + block_total(1)) * block_decay)
-        .withColumn("effective_spend", (F.col("carried") + so_far) * decay * (1 - retention))
+        daily_totals.repartition("campaign_id")
+        .groupBy("campaign_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*SERIES))).alias("days"))
+        .select("campaign_id", *(f"days.{name}" for name in SERIES))
     )
 
 
+def with_effective_spend(series: DataFrame) -> DataFrame:
+    """Add to ``campaign_series`` the dollars that take effect each day, out of all spend up to it.
+
+    A campaign may have a row for each of several values of ``retention``. Every row is worked out
+    on its own, so more values need no more sorting or shuffling. Discounting spend back to the
+    first day of a block turns the day-to-day recursion into an ordinary running sum.
+    """
+
+    @F.arrow_udf("array<double>")
+    def carry_over(dates: pa.Array, cents: pa.Array, retentions: pa.Array) -> pa.Array:
+        lengths, rates = dates.value_lengths().to_numpy(), retentions.to_numpy()
+        spans = np.floor(-_HALVINGS_PER_BLOCK / np.log2(rates)).astype(np.int64)
+        retention, block_decay = rates.repeat(lengths), (rates**spans).repeat(lengths)
+        block, day = np.divmod(dates.flatten().cast(pa.int32()).to_numpy(), spans.repeat(lengths))
+        decay = retention**day
+        so_far = cents.flatten().to_numpy() / 100 / decay
+        carried = np.zeros_like(so_far)
+        bounds = np.append(0, lengths.cumsum())
+        # All series of the batch advance together, each until its own end.
+        at, end = bounds[:-1], bounds[1:]
+        while (going := at + 1 < end).any():
+            at, end = at[going] + 1, end[going]
+            continues = block[at] == block[at - 1]
+            inner, first = at[continues], at[~continues]
+            so_far[inner] += so_far[inner - 1]
+            carried[inner] = carried[inner - 1]
+            left = (carried[first - 1] + so_far[first - 1]) * block_decay[first]
+            carried[first] = left * block_decay[first] ** (block[first] - block[first - 1] - 1)
+        return pa.ListArray.from_arrays(bounds, (carried + so_far) * decay * (1 - retention))
+
+    return series.withColumn("effective_spend", carry_over("date", "spend_cents", "retention"))
+
+
 def spend_carryover(daily_totals: DataFrame, retention: float = 0.5) -> DataFrame:
     """Daily return measured against spend that keeps working on later days, without end.
 
@@ -114,7 +141,10 @@ def spend_carryover(daily_totals: DataFrame, retention: float = 0.5) -> DataFram
         raise ValueError("retention must lie strictly between 0 and 1")
     effective = F.col("effective_spend")
     roas = F.when(effective >= MIN_EFFECTIVE_SPEND, F.col("revenue_cents") / 100 / effective)
-    return with_effective_spend(daily_totals.withColumn("retention", F.lit(retention))).select(
+    series = campaign_series(daily_totals).withColumn("retention", F.lit(float(retention)))
+    each_day = F.inline(F.arrays_zip(*SERIES, effective))
+    days = with_effective_spend(series).select("campaign_id", each_day)
+    return days.select(
         "campaign_id",
         "date",
         to_dollars("spend_cents").alias("spend"),

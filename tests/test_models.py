@@ -201,6 +201,27 @@ def test_the_media_mix_model_recovers_planted_curves_and_organic_revenue(make):
         assert row.marginal_roas == pytest.approx(row.saturation * average_return, rel=1e-4)
 
 
+def test_campaigns_without_earlier_spend_are_credited_but_not_predicted(make):
+    figures = {
+        "C000": [(1, 100, 100), (2, 100, 200)],
+        "C001": [(2, 100, 700)],
+        "C002": [(1, 0, 50), (2, 100, 30)],
+        "C003": [(1, 0, 20)],
+    }
+    days = make.daily_totals(
+        *(
+            {"campaign_id": name, "date": day(n), "spend_cents": spend, "revenue_cents": revenue}
+            for name, rows in figures.items()
+            for n, spend, revenue in rows
+        )
+    )
+    campaigns = make.master({}, {}, {}, {})
+    (row,) = media_mix.media_mix_model(campaigns, days, day(2), [0.5], [1.0], [0.0]).collect()
+    assert (row.campaigns, row.spend, row.revenue) == (4, 4, 11)
+    assert row.contribution == pytest.approx(10.8)
+    assert (row.holdout_error, row.no_spend_error) == pytest.approx((0.25, 0.5))
+
+
 def test_the_media_mix_model_gives_finite_figures_on_odd_rows(spark, odd_dir):
     fit = queries.media_mix_model(spark, odd_dir).collect()
     assert len({(row.region, row.channel) for row in fit}) == len(fit) > 5

@@ -69,6 +69,13 @@ def test_all_windows_over_a_campaigns_days_share_one_shuffle(plan_of, name):
     assert plan_of(name).count("Exchange") == 2
 
 
+def test_candidate_curves_are_summed_per_channel_before_any_sort_or_shuffle(plan_of):
+    plan = plan_of("media_mix_model")
+    above_candidates, _ = plan.split("Generate explode")
+    gathering = re.findall(r"(?:Sort|Window|Exchange|\w+Join|\w+Aggregate)\b.*", above_candidates)
+    assert gathering[-1].startswith("HashAggregate(keys=[channel#")
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -42,6 +42,13 @@ def test_carry_over_never_ends_and_never_overflows(make, retention):
     assert column_of(carried, "effective_spend") == pytest.approx(expected, rel=1e-9)
 
 
+def test_carry_over_follows_the_calendar_and_stays_within_its_campaign(make):
+    spends = [("A", 4, 0), ("B", 2, 400), ("C", 3, 0), ("A", 1, 1600), ("C", 2, 800), ("A", 2, 800)]
+    days = [{"campaign_id": name, "date": day(n), "spend_cents": c} for name, n, c in spends]
+    carried = daily.spend_carryover(make.daily_totals(*days)).orderBy("campaign_id", "date")
+    assert column_of(carried, "effective_spend") == [8, 8, 2, 2, 4, 2]
+
+
 def test_a_trace_of_old_spend_gives_no_return(make):
     carried = daily.spend_carryover(spending(make, {1: 100, 900: 0})).orderBy("date")
     assert rows_of(carried, "effective_spend", "carryover_roas") == [(0.5, 0), (0.5**900, None)]
